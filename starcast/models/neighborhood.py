@@ -25,6 +25,8 @@ from starcast.operators.similarity import Tiling, correlated_businesses, measure
 from starcast.operators.skew import lookup
 from starcast.sources.storage import Location, materialize
 
+CF_SCORE = "item_based_prediction"
+
 
 @dataclass(frozen=True)
 class Neighborhood:
@@ -85,7 +87,7 @@ class Neighborhood:
     def predict(self, requests: DataFrame, rule: ScoreRule = ScoreRule()) -> DataFrame:
         """Every request row with ``item_based_prediction``, its ``branch`` and the means behind it."""
         neighbor_means = weighted_neighbor_rating(self.neighbors(requests, rule.neighbors))
-        scores = {"branch": cf_branch(), "item_based_prediction": cf_score(rule)}
+        scores = {"branch": cf_branch(), CF_SCORE: cf_score(rule)}
         return self.with_means(requests, neighbor_means).withColumns(scores)
 
 

@@ -144,7 +144,11 @@ class FeatureTables:
         businesses = business_features(profiles.businesses, profiles.photos, vocabulary).drop("category")
         return cls(vocabulary, project_user_features(profiles.users, user_extras), materialize(businesses))
 
+    @property
+    def features(self) -> list[str]:
+        return [*self.users.drop("user_id").columns, *self.businesses.drop("business_id").columns]
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """The ratings or requests that have both profiles, followed by their features."""
         joined = lookup(rows, (self.users, "user_id"), (self.businesses, "business_id"))
-        return joined.select(*rows.columns, *self.users.columns[1:], *self.businesses.columns[1:])
+        return joined.select(*rows.columns, *self.features)

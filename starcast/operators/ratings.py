@@ -89,9 +89,9 @@ def _mean_rating(cells: DataFrame, key: str, partners: str, mean: str) -> DataFr
     )
 
 
-def rating_totals(ratings: DataFrame, key: str) -> DataFrame:
-    """``n_ratings`` and ``total_stars`` per ``key``, straight from rating rows."""
-    return ratings.groupBy(key).agg(F.count("*").alias("n_ratings"), F.sum("stars").alias("total_stars"))
+def rating_totals(ratings: DataFrame, *keys: str) -> DataFrame:
+    """``n_ratings`` and ``total_stars`` by ``keys``, straight from rating rows."""
+    return ratings.groupBy(*keys).agg(F.count("*").alias("n_ratings"), F.sum("stars").alias("total_stars"))
 
 
 def stack_entities(users: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def with_all_groups(report: DataFrame, key: str, groups: Sequence[str | int], counts: Sequence[str]) -> DataFrame:
@@ -12,6 +14,12 @@ def with_all_groups(report: DataFrame, key: str, groups: Sequence[str | int], co
     return expected.join(report, key, "left").fillna(0, list(counts))
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few finished figures as a DataFrame. Handed over as Arrow, it needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table([list(column) for column in zip(*rows)], fields.names), fields)
+
+
 def as_rows(records: Sequence[Mapping[str, Column]]) -> Column:
     """An array with one struct per record, for ``F.inline`` to turn one wide row into several."""
     return F.array(*[F.struct(*[value.alias(name) for name, value in record.items()]) for record in records])

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from starcast.functions.validity import finite_or_null
 
 
+def fill_value_aggregates(features: Sequence[str]) -> list[Column]:
+    """Each feature's mean over its finite values, or 0 without any."""
+    return [F.coalesce(F.avg(finite_or_null(name)), F.lit(0.0)).alias(name) for name in features]
+
+
 def fit_fill_values(training_rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
-    """Each feature's mean over its finite training values, or 0 without any, in feature order."""
-    means = [F.coalesce(F.avg(finite_or_null(name)), F.lit(0.0)).alias(name) for name in features]
-    return training_rows.agg(*means).first().asDict()
+    """What stands in for a missing value of each feature, in feature order."""
+    return training_rows.agg(*fill_value_aggregates(features)).first().asDict()
 
 
 def assemble_features(fill_values: Mapping[str, float]) -> Column:
