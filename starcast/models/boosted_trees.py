@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from starcast.models.settings import DEFAULT_SETTING, MAX_BINS, TreeSetting, min_leaf_rows
 from starcast.models.training_set import TrainingSet
+from starcast.operators.features import FeatureTables
 from starcast.operators.vectors import assemble_features
 from starcast.session import task_count
 from starcast.sources.storage import Location
@@ -66,5 +67,10 @@ class RatingModel:
         return cls(trees, TreeSetting(**inputs["setting"]), inputs["vocabulary"], inputs["fill_values"])
 
 
+def fit_model(ratings: DataFrame, tables: FeatureTables, setting: TreeSetting = DEFAULT_SETTING) -> RatingModel:
+    """Fit on the usable ``ratings`` that have both profiles in ``tables``."""
+    return RatingModel.fit(TrainingSet.of(tables.attach(ratings)), tables.vocabulary, setting)
+
+
 def _with_vector(rows: DataFrame, fill_values: dict[str, float]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(assemble_features(fill_values)))

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scores import comparable
 from starcast.operators.neighbors import LIST_LENGTH, best_per_user
+from starcast.operators.ratings import PAIR
 from starcast.operators.reports import with_all_groups
+from starcast.operators.skew import lookup
 
 ERROR_BUCKETS = range(5)
 
 
+def join_truth(predictions: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each true rating whose pair was predicted, with that ``prediction``, however often it was made."""
+    per_pair = predictions.dropna(subset="prediction").groupBy(PAIR).agg(F.avg("prediction").alias("prediction"))
+    return lookup(truth, (per_pair, PAIR))
+
+
 def error(prediction: Column | str) -> Column:
     return (F.col(prediction) if isinstance(prediction, str) else prediction) - F.col("stars")
 
