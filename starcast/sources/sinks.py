@@ -52,4 +52,6 @@ def write_predictions_csv(predictions: DataFrame, folder: Location, order: Seque
 
 def read_predictions_csv(folder: Location) -> DataFrame:
     reader = folder.spark.read.schema("user_id string, business_id string, prediction double")
-    return reader.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(folder.path)
+    rows = reader.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(folder.path)
+    # No null id is ever written, but the reader takes an empty one for null.
+    return rows.fillna("")

@@ -1,18 +1,26 @@
 import os
+import shutil
 
 import pytest
 
+from starcast.operators import skew
 from starcast.session import build_session
 from starcast.sources.storage import clear_scratch
+from tests.odd_rows import ODD_ROWS
+from tests.support import add_rows
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        # Far from UTC, to show that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     clear_scratch(session)
     session.stop()
@@ -27,3 +35,22 @@ def small_dir():
 def medium_dir():
     """Enough ratings for statements about a model's accuracy."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(small_dir, tmp_path_factory):
+    """The small sample tables plus ``ODD_ROWS``."""
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in ODD_ROWS.items():
+        add_rows(folder, table, rows)
+        shutil.copyfile(f"{small_dir}/{table}.parquet", folder / f"{table}.parquet" / "sample.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Take the paths of large inputs: no table passes the broadcast check, and many keys count as hot."""
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 5)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
