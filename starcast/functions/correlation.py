@@ -1,7 +1,5 @@
 """Pearson correlation from sums that can be added up, and subtracted again, in any order."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,20 +22,15 @@ def pearson_from_sums() -> Column:
     With whole or half stars every step up to the one division is exact, so equal correlations
     come out as the same double. ``F.corr`` gives neither that nor a value for a constant side.
     """
-    n, sum_a, sum_b, sum_aa, sum_bb, sum_ab = map(F.col, SUM_COLUMNS)
-    covariance = n * sum_ab - sum_a * sum_b
-    spread_a = n * sum_aa - sum_a * sum_a
-    spread_b = n * sum_bb - sum_b * sum_b
-    spreads = spread_a * spread_b
-    is_defined = (
-        (spread_a > _NOISE * n * sum_aa)
-        & (spread_b > _NOISE * n * sum_bb)
-        & (F.abs(covariance) > _NOISE * n * F.sqrt(sum_aa * sum_bb))
-        & (spreads > 0)
-        & (spreads < math.inf)
-    )
-    strength = F.sqrt(F.least(covariance * covariance / spreads, F.lit(1.0)))
-    return F.when(is_defined, F.signum(covariance) * strength).otherwise(0.0)
+    covariance = "(n_common * sum_ab - sum_a * sum_b)"
+    spread_a, spread_b = (f"(n_common * sum_{side}{side} - sum_{side} * sum_{side})" for side in "ab")
+    return F.expr(f"""
+        CASE WHEN {spread_a} > {_NOISE} * n_common * sum_aa
+              AND {spread_b} > {_NOISE} * n_common * sum_bb
+              AND abs({covariance}) > {_NOISE} * n_common * sqrt(sum_aa * sum_bb)
+              AND {spread_a} * {spread_b} > 0
+             THEN sign({covariance}) * sqrt(least({covariance} * {covariance} / ({spread_a} * {spread_b}), 1))
+             ELSE 0 END""")
 
 
 def most_similar_first() -> Column:

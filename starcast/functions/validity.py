@@ -1,32 +1,36 @@
-"""Which ratings and requests can be used."""
-
-import math
+"""Which ratings, requests and feature values can be used."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_finite(name: str) -> Column:
-    """True for an ordinary number, null for null. Spark orders NaN above infinity."""
-    return (F.col(name) > -math.inf) & (F.col(name) < math.inf)
+def finite_sql(name: str) -> str:
+    """SQL for the column as a double, with NaN and the infinities turned into null."""
+    return f"if({_is_finite(name)}, double(`{name}`), NULL)"
 
 
 def finite_or_null(name: str) -> Column:
-    """The column as a double, with NaN and the infinities turned into null."""
-    return F.when(is_finite(name), F.col(name).cast("double"))
+    return F.expr(finite_sql(name))
 
 
 def is_usable(with_stars: bool) -> Column:
     """The filter for rows without a ``reject_reason``, in a form that reaches the scan."""
-    has_ids = F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
-    return has_ids & is_finite("stars") if with_stars else has_ids
+    return F.expr(" AND ".join(_requirements(with_stars).values()))
 
 
 def reject_reason(with_stars: bool) -> Column:
     """Why a rating (``with_stars``) or a request cannot be used; null if it can."""
-    reason = F.when(F.col("user_id").isNull(), "null_user_id")
-    reason = reason.when(F.col("business_id").isNull(), "null_business_id")
-    if with_stars:
-        reason = reason.when(F.col("stars").isNull(), "null_stars")
-        reason = reason.when(~is_finite("stars"), "non_finite_stars")
-    return reason
+    cases = [f"WHEN NOT ({holds}) THEN '{reason}'" for reason, holds in _requirements(with_stars).items()]
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def _requirements(with_stars: bool) -> dict[str, str]:
+    """What must hold for a row, by the reason given if it does not."""
+    ids = {"null_user_id": "user_id IS NOT NULL", "null_business_id": "business_id IS NOT NULL"}
+    stars = {"null_stars": "stars IS NOT NULL", "non_finite_stars": _is_finite("stars")}
+    return {**ids, **stars} if with_stars else ids
+
+
+def _is_finite(name: str) -> str:
+    # Spark orders NaN above infinity, so the upper bound rules it out too.
+    return f"`{name}` > double('-inf') AND `{name}` < double('inf')"

@@ -1,8 +1,9 @@
-"""What the tasks of ``learning_curves`` do with their block of rows, in NumPy.
+"""What the tasks of ``learning_curves`` do with their blocks of rows, in NumPy.
 
-Tree nodes are numbered as in a heap: the root is 1 and node ``i`` has children ``2i`` and
-``2i + 1``. A *split table* gives a feature and a bin for every node. One pass decides one table,
-whose levels belong to different trees, so a tree reads each of its levels from the next table.
+The bins of all features are numbered in one sequence, so a split is a single number: the last bin
+that goes left. Nodes are numbered as in a heap, with root 1 and children ``2i`` and ``2i + 1``. A
+*split table* holds a split for every lane and node. One pass decides one table, whose levels belong
+to different trees, so a tree reads each of its levels from the next table.
 
 A *tally* is a complex number: the real part sums residuals and the imaginary part counts rows.
 """
@@ -10,163 +11,156 @@ A *tally* is a complex number: the real part sums residuals and the imaginary pa
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-# Rows of a pass are blocks (``fit`` is ``BLOCK``) or the tallies of one fit.
+# Rows of a pass are blocks (``fit`` is ``BLOCK``) or the tallies of one fit from one task.
 ROW_SCHEMA = "fit int, source int, payload binary"
 BLOCK = -1
-_BLOCK_ROWS = 50_000
-_NO_SPLIT = 255
+_BLOCK_ROWS = 4_000
 
+Batches = Iterator[pa.RecordBatch]
 
-class Block(NamedTuple):
-    """Binned rows of one lane, with each fit's residuals and the leaves its newest trees put them in."""
 
-    lane: int
-    bins: np.ndarray
-    parts: np.ndarray
-    residuals: np.ndarray
-    leaves: np.ndarray
+@dataclass(frozen=True)
+class Layout:
+    """What all fits share. A feature has one bin more than it has ``edges``."""
+
+    edges: dict[str, list[float]]
+    lanes: int
+    min_leaf_rows: int
+
+    @property
+    def bin_features(self) -> np.ndarray:
+        """For each bin, the index of its feature."""
+        return np.repeat(np.arange(len(self.edges)), [len(edges) + 1 for edges in self.edges.values()])
 
 
 @dataclass(frozen=True)
 class Orders:
-    """What one fit needs done in a pass. Arrays are indexed by lane first."""
+    """What one fit needs done in a pass."""
 
     held_out: int
     depth: int
-    usable_bins: np.ndarray
     tables: Sequence[np.ndarray]
     leaf_values: np.ndarray | None
     finishes_trees: bool
     open_levels: Sequence[int]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What all fits share: ``bin_counts`` per feature, the number of lanes and the smallest leaf."""
-
-    bin_counts: np.ndarray
-    lanes: int
-    min_leaf_rows: int
-
+def pack_blocks(batches: Batches, layout: Layout, n_fits: int) -> Batches:
+    """Bin rows of ``source, lane, part, residual`` and features, and cut them into blocks of one lane.
 
-def pack_blocks(
-    batches: Iterator[pa.RecordBatch], edges: dict[str, list[float]], n_fits: int, lanes: int
-) -> Iterator[pa.RecordBatch]:
-    """Bin one partition of ``source, lane, part, residual, features...`` rows and cut it into blocks."""
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches)
-    sources, row_lanes, parts, residuals = (column.to_numpy() for column in table.columns[:4])
-    bins = np.array([np.searchsorted(edges[name], table[name].to_numpy()) for name in edges], np.uint8)
-    for lane in np.unique(row_lanes).tolist():
-        members = np.flatnonzero(row_lanes == lane)
-        for rows in np.array_split(members, -(-len(members) // _BLOCK_ROWS)):
-            leaves = np.zeros((n_fits, lanes, len(rows)), np.uint8)
-            block = Block(lane, bins.take(rows, axis=1), parts[rows], np.tile(residuals[rows], (n_fits, 1)), leaves)
-            yield _rows([(BLOCK, sources[0], tuple(block))])
-
-
-def advance_blocks(
-    batches: Iterator[pa.RecordBatch], layout: Layout, orders: dict[int, Orders]
-) -> Iterator[pa.RecordBatch]:
-    """Carry out ``orders`` on each block; emit the new blocks and, per fit, their summed tallies."""
-    tallies = {fit: {} for fit in orders}
-    source = None
+    For each fit, a block keeps its rows' residuals and the leaves that the newest trees put them in.
+    """
+    first_bins = np.searchsorted(layout.bin_features, range(len(layout.edges)))
+    for batch in batches:
+        sources, lanes, parts, residuals = (column.to_numpy() for column in batch.columns[:4])
+        bins = np.array([np.searchsorted(edges, batch[name].to_numpy()) for name, edges in layout.edges.items()])
+        for lane in np.unique(lanes):
+            members = np.flatnonzero(lanes == lane)
+            for rows in np.array_split(members, -(-len(members) // _BLOCK_ROWS)):
+                block = {
+                    "lane": int(lane),
+                    "bins": (bins.take(rows, axis=1) + first_bins[:, None]).astype(np.uint16),
+                    "parts": parts[rows],
+                    "residuals": np.tile(residuals[rows], (n_fits, 1)),
+                    "leaves": np.zeros((n_fits, layout.lanes, len(rows)), np.uint8),
+                }
+                yield _rows([(BLOCK, sources[0], block)])
+
+
+def advance_blocks(batches: Batches, layout: Layout, orders: dict[int, Orders]) -> Batches:
+    """Carry out ``orders`` on each block; emit the new blocks and then each fit's tallies."""
+    tallies: dict[int, dict] = {fit: {} for fit in orders}
+    bin_features, source = layout.bin_features, None
     for _, source, block in _payloads(batches):
+        goes_right = block["bins"][bin_features] > np.arange(len(bin_features), dtype=np.uint16)[:, None]
+        bins = block["bins"].astype(np.intp)
         for fit, order in orders.items():
-            _add(tallies[fit], _advance(Block(*block), fit, order, layout))
+            _advance(block, bins, goes_right, fit, order, tallies[fit])
         yield _rows([(BLOCK, source, block)])
     if source is not None:
         yield _rows((fit, source, tally) for fit, tally in tallies.items())
 
 
-def add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def add_tallies(batches: Batches) -> Batches:
     """Sum the tallies that share a fit and a source."""
     for (fit, source), total in _totals(batches).items():
         yield _rows([(fit, source, total)])
 
 
-def decide_splits(
-    batches: Iterator[pa.RecordBatch], layout: Layout, orders: dict[int, Orders]
-) -> Iterator[pa.RecordBatch]:
-    """Sum each fit's tallies and replace its histograms by the split tables they suggest."""
+def decide_splits(batches: Batches, layout: Layout, usable_bins: Sequence[np.ndarray]) -> Batches:
+    """Sum each fit's tallies, and replace each lane's histogram by the splits that it suggests."""
     for (fit, source), total in _totals(batches).items():
-        order = orders[fit]
-        no_rows = np.zeros((2**order.depth, layout.bin_counts.sum()), complex)
-        histograms = np.array([total.pop(("histogram", lane), no_rows) for lane in range(layout.lanes)], complex)
-        yield _rows([(fit, source, {**total, "table": _best_splits(histograms, layout, order.usable_bins)})])
+        lanes = [lane for lane in range(layout.lanes) if ("histogram", lane) in total]
+        total["splits"] = {lane: _best_splits(total.pop(("histogram", lane)), layout, usable_bins[fit]) for lane in lanes}
+        yield _rows([(fit, source, total)])
 
 
-def _advance(block: Block, fit: int, order: Orders, layout: Layout) -> dict:
-    residuals, leaves, trains = block.residuals[fit], block.leaves[fit], block.parts != order.held_out
+def _advance(block: dict, bins: np.ndarray, goes_right: np.ndarray, fit: int, order: Orders, tally: dict) -> None:
+    """Apply the last trees' leaf values, then tally errors, finished leaves and open nodes."""
+    residuals, leaves, trains = block["residuals"][fit], block["leaves"][fit], block["parts"] != order.held_out
+    n_nodes, n_bins = 2**order.depth, len(goes_right)
     if order.leaf_values is not None:
         residuals -= sum(values.take(leaf) for values, leaf in zip(order.leaf_values, leaves))
+    errors = np.bincount(trains, residuals * residuals, 2) + 1j * np.bincount(trains, minlength=2)
+    tally["errors"] = tally.get("errors", 0) + errors
+
+    def tallies_for(name: object, *shape: int) -> np.ndarray:
+        if name not in tally:
+            tally[name] = np.zeros(shape, np.complex64)
+        return tally[name]
+
     weights = (residuals + np.complex64(1j)) * trains
-    tally = {"errors": np.bincount(trains, residuals * residuals, 2) + 1j * np.bincount(trains, minlength=2)}
-
-    n_nodes = 2**order.depth
-    if order.finishes_trees:
-        tally["leaves"] = np.zeros((layout.lanes, n_nodes), np.complex64)
-        for lane in range(layout.lanes):
-            leaf = _descend(block.bins, order.tables, lane) - n_nodes
-            np.add.at(tally["leaves"][lane], leaf, weights)
-            leaves[lane] = leaf
-
-    width = layout.bin_counts.sum()
-    histogram = np.zeros(n_nodes * width, np.complex64)
+    for lane in range(len(leaves)) if order.finishes_trees else ():
+        leaves[lane] = leaf = _descend(goes_right, order.tables, lane) - n_nodes
+        np.add.at(tallies_for("leaves", len(leaves), n_nodes)[lane], leaf, weights)
     for level in order.open_levels:
-        row_starts = _descend(block.bins, order.tables[len(order.tables) - level :], block.lane) * width
-        for first_bin, bins in zip(np.cumsum(layout.bin_counts) - layout.bin_counts, block.bins):
-            np.add.at(histogram[first_bin:], row_starts + bins, weights)
-    return {**tally, ("histogram", block.lane): histogram.reshape(n_nodes, width)}
+        histogram = tallies_for(("histogram", block["lane"]), n_nodes, n_bins).ravel()
+        node_starts = _descend(goes_right, order.tables[len(order.tables) - level :], block["lane"]) * n_bins
+        for feature_bins in bins:
+            np.add.at(histogram, node_starts + feature_bins, weights)
 
 
-def _descend(bins: np.ndarray, tables: Sequence[np.ndarray], lane: int) -> np.ndarray:
+def _descend(goes_right: np.ndarray, tables: Sequence[np.ndarray], lane: int) -> np.ndarray:
     """The node each row reaches from the root by taking one step in each table."""
-    n_rows = bins.shape[1]
+    n_rows = np.intp(goes_right.shape[1])
     rows, nodes = np.arange(n_rows), np.ones(n_rows, np.intp)
     for table in tables:
-        features, last_left_bins = table[lane]
-        # Every index is in range, and ``wrap`` is the mode that does not spend time checking that.
-        cells = (features.astype(np.intp) * n_rows).take(nodes, mode="wrap") + rows
-        goes_right = bins.take(cells, mode="wrap") > last_left_bins.take(nodes, mode="wrap")
+        # Every index is in range, and ``wrap`` is the mode that spends least on checking that.
+        cells = (table[lane] * n_rows).take(nodes, mode="wrap")
+        cells += rows
         nodes += nodes
-        nodes += goes_right
+        nodes += goes_right.take(cells, mode="wrap")
     return nodes
 
 
-def _best_splits(histograms: np.ndarray, layout: Layout, usable_bins: np.ndarray) -> np.ndarray:
-    """Per lane and node, the feature and bin that lower the squared error most."""
-    features = np.repeat(np.arange(len(layout.bin_counts)), layout.bin_counts)
-    bins = np.concatenate([np.arange(count) for count in layout.bin_counts])
-    per_feature = np.split(histograms, np.cumsum(layout.bin_counts)[:-1], axis=-1)
-    left = np.concatenate([part.cumsum(axis=-1) for part in per_feature], axis=-1)
-    right = left[..., -1:] - left
+def _best_splits(histogram: np.ndarray, layout: Layout, usable_bins: np.ndarray) -> np.ndarray:
+    """Per node, the split that lowers the squared error most; the very last bin if there is none."""
+    bin_features = layout.bin_features
+    running = histogram.cumsum(axis=1)
+    # The bins of each feature add up to the whole node.
+    whole = histogram[:, bin_features == 0].sum(axis=1, keepdims=True)
+    left = running - whole * bin_features
+    right = whole - left
     allowed = usable_bins & (np.minimum(left.imag, right.imag) >= layout.min_leaf_rows)
     gains = left.real**2 / np.maximum(left.imag, 1) + right.real**2 / np.maximum(right.imag, 1)
-    best = np.where(allowed, gains, -1).argmax(axis=-1)
-    return np.stack([features[best], np.where(allowed.any(axis=-1), bins[best], _NO_SPLIT)], axis=1).astype(np.uint8)
+    best = np.where(allowed, gains, -1).argmax(axis=1)
+    return np.where(allowed.any(axis=1), best, len(bin_features) - 1).astype(np.uint16)
 
 
-def _totals(batches: Iterator[pa.RecordBatch]) -> dict[tuple[int, int], dict]:
+def _totals(batches: Batches) -> dict[tuple[int, int], dict]:
     totals: dict[tuple[int, int], dict] = {}
     for fit, source, tally in _payloads(batches):
-        _add(totals.setdefault((fit, source), {}), {name: value.astype(complex) for name, value in tally.items()})
+        total = totals.setdefault((fit, source), {})
+        for name, value in tally.items():
+            total[name] = total[name] + value if name in total else value.astype(complex)
     return totals
 
 
-def _add(total: dict, tally: dict) -> None:
-    for name, value in tally.items():
-        total[name] = total[name] + value if name in total else value
-
-
-def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _payloads(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         for fit, source, payload in zip(*batch.columns):
             yield fit.as_py(), source.as_py(), pickle.loads(payload.as_buffer())

@@ -47,15 +47,20 @@ class FactorModel:
         if biases.global_mean is None:
             raise ValueError("there is no usable rating to train on")
 
-        users, businesses = run_together(
-            spark, lambda: _Slots(biases.users, "user"), lambda: _Slots(biases.businesses, "business")
+        user_slots, business_slots = run_together(
+            spark, lambda: _slots(biases.users, "user"), lambda: _slots(biases.businesses, "business")
         )
+        sides = {"user": user_slots, "business": business_slots}
+        first_slots = [(slots.where("share = 0").drop("share"), f"{side}_id") for side, slots in sides.items()]
         residual = F.col("stars") - biases.global_mean - F.col("user_bias") - F.col("business_bias")
-        examples = businesses.assign(users.assign(cells)).select("user_slot", "business_slot", residual.alias("rest"))
+        examples = lookup(cells, *first_slots).select(
+            *[(F.col(f"{side}_slot") + F.pmod(F.xxhash64(*PAIR), f"{side}_shares")).alias(side) for side in sides],
+            residual.alias("rest"),
+        )
         blocks = task_count(spark, cells.count(), least=50_000, most=2_000_000)
         fitted = ALS(
-            userCol="user_slot",
-            itemCol="business_slot",
+            userCol="user",
+            itemCol="business",
             ratingCol="rest",
             rank=setting.rank,
             regParam=setting.regularization,
@@ -66,8 +71,8 @@ class FactorModel:
         ).fit(materialize(examples))
 
         user_means = user_mean_rating(matrix).select("user_id", "user_mean")
-        per_user = users.gather(fitted.userFactors, setting.rank).join(user_means, "user_id")
-        per_business = businesses.gather(fitted.itemFactors, setting.rank)
+        per_user = _per_id(user_slots, "user", fitted.userFactors, setting.rank).join(user_means, "user_id")
+        per_business = _per_id(business_slots, "business", fitted.itemFactors, setting.rank)
         return cls(biases.global_mean, materialize(per_user), materialize(per_business))
 
     def predict(self, requests: DataFrame, fallback: float = FALLBACK_RATING) -> DataFrame:
@@ -85,28 +90,24 @@ class FactorModel:
         return rows.select(*requests.columns, branch.alias("branch"), prediction.alias("prediction"))
 
 
-class _Slots:
-    """The integer ids that ALS needs for one side.
+def _slots(biases: DataFrame, side: str) -> DataFrame:
+    """The integer ids that ALS needs for one side, one row per slot.
 
-    ALS solves each id in one task, so an id with very many ratings gets several slots. They share
-    its ratings, and its factors are their mean.
+    ALS solves each id in one task, so an id with very many ratings gets several consecutive slots,
+    each with a share of its ratings.
     """
-
-    def __init__(self, biases: DataFrame, side: str) -> None:
-        self.side, self.key, self.bias, self.slot = side, f"{side}_id", f"{side}_bias", f"{side}_slot"
-        shares = F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT)
-        self.ids = biases.select(self.key, F.col("bias").alias(self.bias), shares.alias("shares"))
-        every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
-        self.slots, _ = number_rows(self.ids.withColumn("share", every_share), [self.key, "share"], self.slot)
-
-    def assign(self, cells: DataFrame) -> DataFrame:
-        """Add each cell's slot and bias for this side."""
-        shared = lookup(cells, (self.ids, self.key)).withColumn("share", F.pmod(F.xxhash64(*PAIR), F.col("shares")))
-        slots = self.slots.select(self.key, "share", self.slot)
-        return lookup(shared, (slots, [self.key, "share"])).drop("share", "shares")
-
-    def gather(self, factors: DataFrame, rank: int) -> DataFrame:
-        """One row per id from ALS's ``id, features`` rows per slot."""
-        means = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)])
-        per_slot = self.slots.join(factors.withColumnRenamed("id", self.slot), self.slot)
-        return per_slot.groupBy(self.key, self.bias).agg(means.alias(f"{self.side}_factors"))
+    shares = F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT)
+    rows = biases.select(
+        f"{side}_id",
+        F.col("bias").alias(f"{side}_bias"),
+        shares.alias(f"{side}_shares"),
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
+    )
+    return number_rows(rows, [f"{side}_id", "share"], f"{side}_slot")[0]
+
+
+def _per_id(slots: DataFrame, side: str, factors: DataFrame, rank: int) -> DataFrame:
+    """Each id's bias and the mean of its slots' factors."""
+    means = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)])
+    per_slot = slots.join(factors.withColumnRenamed("id", f"{side}_slot"), f"{side}_slot")
+    return per_slot.groupBy(f"{side}_id", f"{side}_bias").agg(means.alias(f"{side}_factors"))

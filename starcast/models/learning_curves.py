@@ -6,8 +6,9 @@ experiment needs only the errors and not the models, so this job saves passes in
 * All fits advance together, each with its own residuals.
 * Trees overlap: while one gets its last level, the next ones get their upper levels. Their splits
   are thus chosen from slightly older residuals.
-* With small learning rates the rows are dealt into a few *lanes*, and each lane chooses the splits
-  of a tree of its own, as in stochastic gradient boosting (Friedman, 2002).
+* For long fits the rows are dealt into *lanes*, and each lane chooses the splits of a tree of its
+  own, as in stochastic gradient boosting (Friedman, 2002). This overfits more slowly than MLlib
+  does; with one lane the errors follow MLlib's closely.
 
 Leaf values always come from the current residuals of all training rows, so the training error
 cannot rise. Rows stay in their partitions; only histograms are shuffled, and only splits, leaf
@@ -19,31 +20,30 @@ from __future__ import annotations
 import math
 import pickle
 from collections import deque
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.validity import finite_or_null
 from starcast.models import curve_tasks
 from starcast.models.curve_tasks import BLOCK, ROW_SCHEMA, Layout, Orders
 from starcast.models.settings import MAX_BINS, TreeSetting, min_leaf_rows
 from starcast.models.training_set import TrainingSet
+from starcast.operators.vectors import filled
 from starcast.session import task_count
 
 # Ship the task code with the job, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(curve_tasks)
 
-MAX_LANES = 10
-# Trees of one pass correct the same residuals; together they may remove this share of them.
-_MAX_JOINT_RATE = 0.6
+# Lanes are added until a fit needs no more than this many passes for its trees.
+_STEP_BUDGET = 40
 _BYTES_PER_TASK = 32 << 20
 _TALLIES_PER_TASK = 64
-_PASSES_PER_CHECKPOINT = 16
+_PASSES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -63,11 +63,16 @@ class Errors:
     held_out_mse: float | None
 
 
-def lanes_for(settings: Iterable[TreeSetting]) -> int:
-    """The most trees per pass that suit the learning rates and divide every number of trees."""
-    settings = list(settings)
-    most = min(MAX_LANES, max(1, math.floor(_MAX_JOINT_RATE / max(s.learning_rate for s in settings) + 1e-9)))
-    return max(lanes for lanes in range(1, most + 1) if all(s.n_trees % lanes == 0 for s in settings))
+def lanes_for(settings: Sequence[TreeSetting], wanted: int | None = None) -> int:
+    """How many trees to grow per pass: up to ``wanted``, or else one for short fits and more for long ones.
+
+    The trees of a pass correct the same residuals, so their rates may add up to 1 at most. The
+    result divides every number of trees, so that each setting is a point on a curve.
+    """
+    wanted = wanted or math.ceil(max(setting.n_trees for setting in settings) / _STEP_BUDGET)
+    stable = math.floor(1 / max(setting.learning_rate for setting in settings))
+    common = math.gcd(*(setting.n_trees for setting in settings))
+    return max(lanes for lanes in range(1, min(wanted, stable) + 1) if common % lanes == 0)
 
 
 def learning_curves(
@@ -78,55 +83,54 @@ def learning_curves(
     ``parted_rows`` has the columns of ``training.rows`` and a small integer ``part``. It may add
     rows that are only held out: bin edges and fill values come from ``training`` alone.
     """
-    edges = _bin_edges(training)
-    bin_counts = np.array([len(feature_edges) + 1 for feature_edges in edges.values()])
-    layout = Layout(bin_counts, lanes, math.ceil(min_leaf_rows(training.n_rows) / lanes))
-    progress = [_Progress(fit, layout, list(edges)) for fit in fits]
-
-    state_bytes = training.n_rows * (len(edges) + len(fits) * (4 + lanes))
-    tasks = task_count(parted_rows.sparkSession, state_bytes, least=1 << 18, most=_BYTES_PER_TASK)
-    stored = _blocks(training, parted_rows, edges, len(fits), lanes, tasks).checkpoint()
+    layout = Layout(_bin_edges(training), lanes, math.ceil(min_leaf_rows(training.n_rows) / lanes))
+    progress = [_Progress(fit, layout) for fit in fits]
+    decide = partial(curve_tasks.decide_splits, layout=layout, usable_bins=[fit.usable_bins for fit in progress])
+
+    bytes_per_row = 2 * len(layout.edges) + len(fits) * (4 + lanes)
+    tasks = task_count(parted_rows.sparkSession, training.n_rows, least=4_000, most=_BYTES_PER_TASK // bytes_per_row)
+    stored = previous = _blocks(training, parted_rows, layout, len(fits), tasks)
     try:
         for pass_no in range(max(fit.n_passes for fit in progress)):
             orders = {index: fit.orders(pass_no) for index, fit in enumerate(progress) if pass_no < fit.n_passes}
-            previous, blocks = stored, stored.where(F.col("fit") == BLOCK)
-            if pass_no and pass_no % _PASSES_PER_CHECKPOINT == 0:
+            previous, blocks = stored, stored.where(f"fit = {BLOCK}")
+            if pass_no % _PASSES_PER_CHECKPOINT == 0:
                 blocks = blocks.checkpoint()
             advance = partial(curve_tasks.advance_blocks, layout=layout, orders=orders)
             stored = blocks.mapInArrow(advance, ROW_SCHEMA).persist()
-            decisions = _decide(stored.where(F.col("fit") != BLOCK), tasks, layout, orders).collect()
-            previous.unpersist()
-            for row in decisions:
+            tallies = _gather_by_fit(stored.where(f"fit != {BLOCK}"), tasks, len(fits))
+            for row in tallies.mapInArrow(decide, ROW_SCHEMA).collect():
                 progress[row.fit].record(pickle.loads(row.payload))
+            previous.unpersist()
     finally:
         stored.unpersist()
+        previous.unpersist()
     return [fit.curve for fit in progress]
 
 
 class _Progress:
     """One fit between passes. Trees begun in pass ``p`` get level ``l`` in pass ``p + l``."""
 
-    def __init__(self, fit: Fit, layout: Layout, features: list[str]) -> None:
-        self.fit, self.lanes = fit, layout.lanes
+    def __init__(self, fit: Fit, layout: Layout) -> None:
+        self.fit, self.lanes, self.depth = fit, layout.lanes, fit.setting.max_depth
         self.steps = math.ceil(fit.setting.n_trees / layout.lanes)
-        self.n_passes = self.steps + fit.setting.max_depth + 1
-        self.usable_bins = np.repeat([name in (fit.features or features) for name in features], layout.bin_counts)
-        self.tables: deque[np.ndarray] = deque(maxlen=fit.setting.max_depth)
+        self.n_passes = self.steps + self.depth + 1
+        self.usable_bins = np.array([name in (fit.features or layout.edges) for name in layout.edges])[layout.bin_features]
+        self.tables: deque[np.ndarray] = deque(maxlen=self.depth)
         self.leaf_values: np.ndarray | None = None
         self.curve: dict[int, Errors] = {}
 
     def orders(self, pass_no: int) -> Orders:
-        depth = self.fit.setting.max_depth
-        finishes_trees = 0 <= pass_no - depth < self.steps
-        levels = [level for level in range(depth) if 0 <= pass_no - level < self.steps]
-        tables = list(self.tables)
-        return Orders(self.fit.held_out, depth, self.usable_bins, tables, self.leaf_values, finishes_trees, levels)
+        finishes_trees = 0 <= pass_no - self.depth < self.steps
+        levels = [level for level in range(self.depth) if 0 <= pass_no - level < self.steps]
+        return Orders(self.fit.held_out, self.depth, list(self.tables), self.leaf_values, finishes_trees, levels)
 
     def record(self, decision: dict) -> None:
         if self.leaf_values is not None:
             held_out, train = (float(side.real / side.imag) if side.imag else None for side in decision["errors"])
             self.curve[(len(self.curve) + 1) * self.lanes] = Errors(train, held_out)
-        self.tables.append(decision["table"])
+        no_splits = np.full(2**self.depth, len(self.usable_bins) - 1, np.uint16)
+        self.tables.append(np.array([decision["splits"].get(lane, no_splits) for lane in range(self.lanes)]))
         if "leaves" in decision:
             # As in MLlib, the first step is taken in full.
             rate = self.fit.setting.learning_rate if self.curve else 1 / self.lanes
@@ -134,43 +138,36 @@ class _Progress:
             self.leaf_values = (rate * means).astype(np.float32)
 
 
-def _filled(training: TrainingSet, name: str) -> Column:
-    return F.coalesce(finite_or_null(name), F.lit(training.fill_values[name]))
-
-
 def _bin_edges(training: TrainingSet) -> dict[str, list[float]]:
     """Per feature, the distinct quantiles; a value's bin is the number of edges below it."""
-    shares = [step / MAX_BINS for step in range(MAX_BINS)]
-    quantiles = [F.percentile_approx(_filled(training, name), shares, 1_000) for name in training.fill_values]
+    shares = F.lit([step / MAX_BINS for step in range(MAX_BINS)])
+    quantiles = [F.percentile_approx(filled(*feature), shares, 1_000) for feature in training.fill_values.items()]
     found = training.rows.agg(*quantiles).first()
     return {name: sorted(set(values)) for name, values in zip(training.fill_values, found)}
 
 
-def _blocks(
-    training: TrainingSet, rows: DataFrame, edges: dict[str, list[float]], n_fits: int, lanes: int, tasks: int
-) -> DataFrame:
+def _blocks(training: TrainingSet, rows: DataFrame, layout: Layout, n_fits: int, tasks: int) -> DataFrame:
     # Lanes and tasks are both ranges of one hash, so a task meets few lanes and sends few histograms.
     place = F.shiftrightunsigned("row_key", 11) / float(1 << 53)
     dealt = rows.select(
         (place * tasks).cast("int").alias("source"),
-        (place * lanes).cast("int").alias("lane"),
+        (place * layout.lanes).cast("int").alias("lane"),
         F.col("part").cast("short"),
         (F.col("stars") - training.label_mean).cast("float").alias("residual"),
-        *[_filled(training, name).alias(name) for name in edges],
+        *[filled(name, value).alias(name) for name, value in training.fill_values.items()],
         "row_key",
     )
-    pack = partial(curve_tasks.pack_blocks, edges=edges, n_fits=n_fits, lanes=lanes)
+    pack = partial(curve_tasks.pack_blocks, layout=layout, n_fits=n_fits)
     return dealt.repartitionById(tasks, "source").sortWithinPartitions("row_key").mapInArrow(pack, ROW_SCHEMA)
 
 
-def _decide(tallies: DataFrame, sources: int, layout: Layout, orders: dict[int, Orders]) -> DataFrame:
-    """Sum the tallies of all ``sources`` in a tree of shuffles, then choose each fit's splits."""
-    spark = tallies.sparkSession
+def _gather_by_fit(tallies: DataFrame, sources: int, n_fits: int) -> DataFrame:
+    """Bring each fit's tallies into one task, summing them in stages if many tasks sent some."""
     while True:
         sources = math.ceil(sources / _TALLIES_PER_TASK)
-        tasks = task_count(spark, sources * len(orders), least=4, most=8)
-        merged = tallies.withColumn("source", F.col("source") % sources)
-        grouped = merged.repartitionById(tasks, F.col("source") * len(orders) + F.col("fit"))
+        tasks = task_count(tallies.sparkSession, sources * n_fits, least=4, most=8)
+        merged = tallies.withColumn("source", F.expr(f"source % {sources}"))
+        gathered = merged.repartitionById(tasks, F.expr(f"source * {n_fits} + fit"))
         if sources == 1:
-            return grouped.mapInArrow(partial(curve_tasks.decide_splits, layout=layout, orders=orders), ROW_SCHEMA)
-        tallies = grouped.mapInArrow(curve_tasks.add_tallies, ROW_SCHEMA)
+            return gathered
+        tallies = gathered.mapInArrow(curve_tasks.add_tallies, ROW_SCHEMA)

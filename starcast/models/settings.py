@@ -35,8 +35,8 @@ FULL_GRID = Grid((0.01, 0.05, 0.1), (200, 300, 400), (5, 6, 7))
 FOLDS = 5
 
 # Every tree level is a pass over the data, so routine runs take few, large steps.
-QUICK_GRID = Grid((0.25,), (10, 20), (3, 4, 5))
-DEFAULT_SETTING = TreeSetting(learning_rate=0.25, n_trees=20, max_depth=4)
+QUICK_GRID = Grid((0.2, 0.4), (8, 16), (3, 5))
+DEFAULT_SETTING = TreeSetting(learning_rate=0.4, n_trees=16, max_depth=4)
 
 
 def min_leaf_rows(n_rows: int) -> int:

@@ -30,7 +30,10 @@ def neighbor_candidates(
     similarities = similarities.select("business_id", "neighbor_id", "similarity")
 
     def through_history(wanted: DataFrame, rated: DataFrame) -> DataFrame:
-        return lookup(wanted, (rated, "user_id")).join(similarities, ["business_id", "neighbor_id"])
+        # Spark sorts by a prefix of the first join key. Unlike a business id, this hash rarely ties.
+        keys, sort_key = ["business_id", "neighbor_id"], F.xxhash64("business_id", "neighbor_id").alias("sort_key")
+        walked = lookup(wanted, (rated, "user_id")).select(sort_key, "*")
+        return walked.join(similarities.select(sort_key, "*"), ["sort_key", *keys]).drop("sort_key")
 
     if long_histories is None:
         candidates = through_history(pairs, history)

@@ -34,6 +34,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     part = F.shiftright(name, _INDEX_BITS).cast("int")
     sizes = dict(stored.groupBy(part).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0))
-    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[part]
+    start = F.expr(f"array({', '.join(map(str, starts))})")[part]
     index_in_part = F.col(name).bitwiseAND((1 << _INDEX_BITS) - 1)
     return stored.withColumn(name, start + index_in_part), sum(sizes.values())

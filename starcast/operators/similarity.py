@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 
 from starcast.functions.correlation import SUM_COLUMNS, pearson_from_sums, pearson_terms
 from starcast.operators.ratings import PAIR, distinct_businesses
+from starcast.operators.reports import as_rows
 from starcast.operators.skew import lookup
 from starcast.session import task_count
 from starcast.sources.storage import materialize
 
 BUSINESS_PAIR = ["business_a", "business_b"]
+_NEIGHBOR_COLUMNS = ("business_id", "neighbor_id", "n_common", "similarity")
 TILE_SIZE = 1_000
 # Looking a user up costs extra joins. They pay once pairing that one user would add this share to
 # the work for all users with short histories.
@@ -133,12 +135,13 @@ def correlated_businesses(
     else:
         sums = pair_sums(cells, histories, focus)
 
-    both_ways = F.array(
-        F.struct(F.col("business_a").alias("business_id"), F.col("business_b").alias("neighbor_id")),
-        F.struct(F.col("business_b").alias("business_id"), F.col("business_a").alias("neighbor_id")),
-    )
-    correlated = _similarities(sums.where(F.col("n_common") > 1)).where(F.col("similarity") != 0)
-    return correlated.select(F.inline(both_ways), "n_common", "similarity")
+    both_ways = [
+        dict(zip(_NEIGHBOR_COLUMNS, map(F.col, (*ids, "n_common", "similarity"))))
+        for ids in (BUSINESS_PAIR, reversed(BUSINESS_PAIR))
+    ]
+    # A filter here would be pushed below the projection and repeat the whole formula.
+    non_zero = F.when(F.col("similarity") != 0, as_rows(both_ways))
+    return _similarities(sums.where(F.col("n_common") > 1)).select(F.inline(non_zero))
 
 
 def _sums_around_dominant_users(

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.sources.storage import materialize
@@ -22,12 +22,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def lookup(rows: DataFrame, *sides: tuple[DataFrame, Keys], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, *sides: tuple[DataFrame, Keys], how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join skewed ``rows`` to each ``(table, keys)``, where a table has few rows per key.
 
     A table that passes the size check is broadcast. For any other, the rows of each hot key are
     dealt into slices and the table's rows for that key are copied to every slice. ``how`` is
     ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+
+    Finding the hot keys reads ``rows`` a second time. Where they are costly to compute, pass a
+    cheaper table with the same keys as ``keys_from``.
     """
     joined = rows
     for table, keys in sides:
@@ -35,7 +40,7 @@ def lookup(rows: DataFrame, *sides: tuple[DataFrame, Keys], how: str = "inner")
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), keys, how)
         else:
-            hot = _hot_keys(rows, keys)
+            hot = _hot_keys(rows if keys_from is None else keys_from, keys)
             joined = _join_slices(_deal(joined, hot, keys, rows.columns), table, hot, keys, how)
     return joined
 
@@ -58,27 +63,26 @@ def repeated_lookup(rows: DataFrame, keys: Keys, tasks: int) -> Iterator[Callabl
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Hashes of the most frequent keys, null included, with the number of slices for each."""
     most_slices = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot")).count().where(F.col("count") > ROWS_PER_SLICE)
-    slices = F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(most_slices))
-    return counts.orderBy(F.desc("count"), "_hot").limit(MAX_HOT_KEYS).select("_hot", slices.alias("_slices"))
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot")).count().where(f"count > {ROWS_PER_SLICE}")
+    hottest = counts.orderBy(F.desc("count"), "_hot").limit(MAX_HOT_KEYS)
+    return hottest.selectExpr("_hot", f"least(ceil(count / {ROWS_PER_SLICE}), {most_slices}) AS _slices")
 
 
-def _with_slice_count(rows: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    marked = rows.withColumn("_hot", F.xxhash64(*keys)).join(F.broadcast(hot), "_hot", "left")
-    return marked.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
+def _with_slice(rows: DataFrame, hot: DataFrame, keys: list[str], choice: Column) -> DataFrame:
+    """Add ``_slice``, as ``choice`` picks it among the key's ``_slices``; other keys have just one."""
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot"), "left").fillna({"_slices": 1})
+    return marked.withColumn("_slice", choice).drop("_hot", "_slices")
 
 
 def _deal(rows: DataFrame, hot: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
     # Hashing the row, unlike a random salt, sends it to the same slice when a task is retried.
-    chosen = F.pmod(F.xxhash64(*by), F.col("_slices"))
-    return _with_slice_count(rows, hot, keys).select(*rows.columns, chosen.alias("_slice"))
+    return _with_slice(rows, hot, keys, F.pmod(F.xxhash64(*by), "_slices"))
 
 
 def _join_slices(
     sliced: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], how: str, hint: str | None = None
 ) -> DataFrame:
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
-    copies = _with_slice_count(table, hot, keys).select(*table.columns, every_slice.alias("_slice"))
+    copies = _with_slice(table, hot, keys, F.expr("explode(sequence(0, _slices - 1))"))
     return sliced.join(copies.hint(hint) if hint else copies, [*keys, "_slice"], how).drop("_slice")
 
 

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.validity import finite_or_null
+from starcast.functions.validity import finite_sql
 
 
 def fill_value_aggregates(features: Sequence[str]) -> list[Column]:
     """Each feature's mean over its finite values, or 0 without any."""
-    return [F.coalesce(F.avg(finite_or_null(name)), F.lit(0.0)).alias(name) for name in features]
+    return [F.expr(f"coalesce(avg({finite_sql(name)}), 0d) AS `{name}`") for name in features]
 
 
 def fit_fill_values(training_rows: DataFrame, features: Sequence[str]) -> dict[str, float]:
@@ -18,7 +18,11 @@ def fit_fill_values(training_rows: DataFrame, features: Sequence[str]) -> dict[s
     return training_rows.agg(*fill_value_aggregates(features)).first().asDict()
 
 
+def filled(name: str, fill_value: float) -> Column:
+    """The feature as a double, with ``fill_value`` in place of null and non-finite values."""
+    return F.expr(f"coalesce({finite_sql(name)}, double('{fill_value!r}'))")
+
+
 def assemble_features(fill_values: Mapping[str, float]) -> Column:
     """The array ``features``, in the order of ``fill_values``, with every gap filled."""
-    filled = [F.coalesce(finite_or_null(name), F.lit(value)) for name, value in fill_values.items()]
-    return F.array(*filled).alias("features")
+    return F.array(*[filled(name, value) for name, value in fill_values.items()]).alias("features")

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast import cli
-from starcast.models.blend import blend_scores
+from starcast.models.blend import blend_scores, join_predictions
 from starcast.models.boosted_trees import MODEL_SCORE, RatingModel, fit_model
 from starcast.models.recommender import best_blended, coarsen_users
 from starcast.models.settings import Grid, TreeSetting
@@ -45,12 +45,12 @@ def written_predictions(out_dir):
 def test_scores_stay_with_their_pair_when_a_profile_is_missing(spark):
     pair = "user_id string, business_id string"
     cf = [("u", "a", 3.0), ("u", "b", 4.0), ("u", "c", 5.0), ("u", "c", 5.0)]
-    blended = blend_scores(
+    joined = join_predictions(
         spark.createDataFrame(cf, f"{pair}, item_based_prediction double"),
         spark.createDataFrame([("u", "c", 2.0), ("u", "a", 4.0)], f"{pair}, model_prediction double"),
     )
     expected = [("a", 3.95), ("b", 4.0), ("c", 2.15), ("c", 2.15)]
-    assert_same_rows(rows_of(blended.select("business_id", "prediction")), expected)
+    assert_same_rows(rows_of(blend_scores(joined).select("business_id", "prediction")), expected)
 
 
 def test_the_whole_job_on_tables(spark, medium_dir, tmp_path):
