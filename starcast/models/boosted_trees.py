@@ -13,7 +13,6 @@ from starcast.models.settings import DEFAULT_SETTING, MAX_BINS, TreeSetting, min
 from starcast.models.training_set import TrainingSet
 from starcast.operators.features import FeatureTables
 from starcast.operators.vectors import assemble_features
-from starcast.session import task_count
 from starcast.sources.storage import Location
 
 MODEL_SCORE = "model_prediction"
@@ -32,10 +31,7 @@ class RatingModel:
     def fit(
         cls, training: TrainingSet, vocabulary: Sequence[str], setting: TreeSetting = DEFAULT_SETTING
     ) -> RatingModel:
-        tasks = task_count(training.rows.sparkSession, training.n_rows, least=30_000, most=1_000_000)
-        # A fixed row order makes the bin edges, and with them the model, the same on every run.
-        ordered = training.rows.repartition(tasks, "row_key").sortWithinPartitions("row_key")
-        examples = _with_vector(ordered, training.fill_values).select("stars", "features").checkpoint()
+        examples = _with_vector(training.rows, training.fill_values)
         estimator = GBTRegressor(
             labelCol="stars",
             predictionCol=MODEL_SCORE,

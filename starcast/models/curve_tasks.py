@@ -94,8 +94,11 @@ def add_tallies(batches: Batches) -> Batches:
 def decide_splits(batches: Batches, layout: Layout, usable_bins: Sequence[np.ndarray]) -> Batches:
     """Sum each fit's tallies, and replace each lane's histogram by the splits that it suggests."""
     for (fit, source), total in _totals(batches).items():
-        lanes = [lane for lane in range(layout.lanes) if ("histogram", lane) in total]
-        total["splits"] = {lane: _best_splits(total.pop(("histogram", lane)), layout, usable_bins[fit]) for lane in lanes}
+        total["splits"] = {
+            lane: _best_splits(total.pop(("histogram", lane)), layout, usable_bins[fit])
+            for lane in range(layout.lanes)
+            if ("histogram", lane) in total
+        }
         yield _rows([(fit, source, total)])
 
 

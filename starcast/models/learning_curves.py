@@ -115,7 +115,8 @@ class _Progress:
         self.fit, self.lanes, self.depth = fit, layout.lanes, fit.setting.max_depth
         self.steps = math.ceil(fit.setting.n_trees / layout.lanes)
         self.n_passes = self.steps + self.depth + 1
-        self.usable_bins = np.array([name in (fit.features or layout.edges) for name in layout.edges])[layout.bin_features]
+        is_used = np.array([fit.features is None or name in fit.features for name in layout.edges])
+        self.usable_bins = is_used[layout.bin_features]
         self.tables: deque[np.ndarray] = deque(maxlen=self.depth)
         self.leaf_values: np.ndarray | None = None
         self.curve: dict[int, Errors] = {}

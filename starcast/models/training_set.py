@@ -27,7 +27,9 @@ class TrainingSet:
     @classmethod
     def of(cls, featured_ratings: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
         """From ratings that have a ``position`` and their features attached."""
-        rows = materialize(featured_ratings.select(row_key(), "stars", *features))
+        keyed = featured_ratings.select(row_key(), "stars", *features)
+        # Even parts in a fixed order: bin edges, and with them the models, are the same on every run.
+        rows = materialize(keyed.repartition("row_key").sortWithinPartitions("row_key"))
         *summary, fill_values = rows.agg(
             F.count("*"),
             F.avg("stars"),

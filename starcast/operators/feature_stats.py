@@ -84,7 +84,8 @@ def attribute_rating_stats(ratings: DataFrame, businesses: DataFrame) -> DataFra
 
     stated = totals.withColumn("attribute", F.explode(F.array_distinct(F.map_keys("attributes"))))
     is_true = F.col("attributes")[F.col("attribute")] == TRUE_TEXT
-    true_ratings, true_stars = (F.sum(F.when(is_true, F.col(name)).otherwise(0)) for name in ("n_ratings", "total_stars"))
+    true_ratings = F.sum(F.when(is_true, F.col("n_ratings")).otherwise(0))
+    true_stars = F.sum(F.when(is_true, F.col("total_stars")).otherwise(0))
     return stated.groupBy("attribute").agg(
         F.count("*").alias("n_stated"),
         F.count_if(is_true).alias("n_true"),

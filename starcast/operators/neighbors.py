@@ -7,7 +7,7 @@ from starcast.functions.correlation import most_similar_first
 from starcast.functions.scores import NEIGHBOR_COUNT, comparable
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import lookup
+from starcast.operators.skew import lookup, narrow
 
 LIST_LENGTH = 10
 
@@ -27,7 +27,7 @@ def neighbor_candidates(
     target's similar businesses instead, so many requests by one very active user stay cheap.
     """
     history = cells.select("user_id", F.col("business_id").alias("neighbor_id"), "stars")
-    similarities = similarities.select("business_id", "neighbor_id", "similarity")
+    similarities = narrow(similarities.select("business_id", "neighbor_id", "similarity"), pairs, "business_id")
 
     def through_history(wanted: DataFrame, rated: DataFrame) -> DataFrame:
         # Spark sorts by a prefix of the first join key. Unlike a business id, this hash rarely ties.

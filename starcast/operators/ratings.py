@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from starcast.functions.validity import is_usable, reject_reason
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import lookup
+from starcast.operators.skew import join_changes, lookup
 from starcast.sources.storage import materialize
 
 PAIR = ["user_id", "business_id"]
 RATER_BLOCK_SIZE = 1_000
 
+_TOTALS = ("n_ratings", "total_stars")
+
 
 def usable(rows: DataFrame) -> DataFrame:
     """The ratings or requests that have both ids and, if they carry stars, finite ones."""
@@ -50,13 +52,10 @@ def rating_matrix(ratings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def merge_matrices(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The cells after a later ``batch`` of cells, each with its ``old_stars`` (null if new)."""
-    old, new = stored.alias("old"), batch.alias("new")
-    totals = [
-        (F.zeroifnull(f"old.{name}") + F.zeroifnull(f"new.{name}")).alias(name)
-        for name in ("n_ratings", "total_stars")
-    ]
-    stars = F.coalesce("new.stars", "old.stars").alias("stars")
-    return old.join(new, PAIR, "full").select(*PAIR, stars, *totals, F.col("old.stars").alias("old_stars"))
+    old = stored.select(*PAIR, *[F.col(name).alias(f"old_{name}") for name in ("stars", *_TOTALS)])
+    totals = [(F.zeroifnull(f"old_{name}") + F.zeroifnull(name)).alias(name) for name in _TOTALS]
+    stars = F.coalesce("stars", "old_stars").alias("stars")
+    return join_changes(old, batch, PAIR).select(*PAIR, stars, *totals, "old_stars")
 
 
 def distinct_users(ratings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starcast.functions.correlation import SUM_COLUMNS, pearson_from_sums, pearson_terms
 from starcast.operators.ratings import PAIR, distinct_businesses
 from starcast.operators.reports import as_rows
-from starcast.operators.skew import lookup
+from starcast.operators.skew import join_changes, lookup
 from starcast.session import task_count
 from starcast.sources.storage import materialize
 
@@ -245,10 +245,10 @@ def sum_changes(merged_cells: DataFrame, tiling: Tiling = Tiling()) -> DataFrame
 
 
 def apply_sum_changes(sums: DataFrame, changes: DataFrame) -> DataFrame:
-    """All pairs with their new sums and ``similarity``, plus ``old_similarity`` and ``touched``."""
-    old = sums.withColumn("old_similarity", pearson_from_sums()).alias("old")
-    added = [(F.zeroifnull(f"old.{name}") + F.zeroifnull(f"change.{name}")).alias(name) for name in SUM_COLUMNS]
-    merged = old.join(changes.alias("change"), BUSINESS_PAIR, "full").select(
-        *BUSINESS_PAIR, *added, "old_similarity", F.col("change.n_common").isNotNull().alias("touched")
-    )
+    """All pairs with sums and ``similarity`` after ``changes``, plus ``old_similarity`` and ``touched``."""
+    old = sums.select(*BUSINESS_PAIR, *SUM_COLUMNS, F.col("similarity").alias("old_similarity"))
+    renamed = changes.withColumnsRenamed({name: f"{name}_change" for name in SUM_COLUMNS})
+    added = [(F.zeroifnull(name) + F.zeroifnull(f"{name}_change")).alias(name) for name in SUM_COLUMNS]
+    touched = F.col("n_common_change").isNotNull().alias("touched")
+    merged = join_changes(old, renamed, BUSINESS_PAIR).select(*BUSINESS_PAIR, *added, "old_similarity", touched)
     return merged.withColumn("similarity", pearson_from_sums())

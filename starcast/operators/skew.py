@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced under a hot key, and that move no large table for the sake of a small one."""
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,24 +27,43 @@ def lookup(
 ) -> DataFrame:
     """Join skewed ``rows`` to each ``(table, keys)``, where a table has few rows per key.
 
-    A table that passes the size check is broadcast. For any other, the rows of each hot key are
-    dealt into slices and the table's rows for that key are copied to every slice. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A table that passes the size check is broadcast. If the rows pass it instead, the table is
+    narrowed to their keys. Otherwise the rows of each hot key are dealt into slices, and the
+    table's rows for that key are copied to every slice. ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.
 
-    Finding the hot keys reads ``rows`` a second time. Where they are costly to compute, pass a
+    Looking at the keys reads ``rows`` a second time. Where they are costly to compute, pass a
     cheaper table with the same keys as ``keys_from``.
     """
-    joined = rows
+    joined, keyed = rows, rows if keys_from is None else keys_from
     for table, keys in sides:
         keys = _as_list(keys)
         if fits_broadcast(table):
             joined = joined.join(F.broadcast(table), keys, how)
+        elif fits_broadcast(keyed):
+            joined = joined.join(narrow(table, keyed, keys), keys, how)
         else:
-            hot = _hot_keys(rows if keys_from is None else keys_from, keys)
+            hot = _hot_keys(keyed, keys)
             joined = _join_slices(_deal(joined, hot, keys, rows.columns), table, hot, keys, how)
     return joined
 
 
+def narrow(table: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:
+    """If ``rows`` pass the size check, drop at the scan what cannot match them; else change nothing."""
+    if not fits_broadcast(rows):
+        return table
+    return table.join(F.broadcast(rows.select(_as_list(keys))), _as_list(keys), "left_semi")
+
+
+def join_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join on unique keys. Changes that pass the size check leave ``stored`` unshuffled."""
+    keys = list(keys)
+    if not fits_broadcast(changes):
+        return stored.join(changes, keys, "full")
+    added = changes.join(narrow(stored.select(keys), changes, keys), keys, "left_anti")
+    return stored.join(F.broadcast(changes), keys, "left").unionByName(added, allowMissingColumns=True)
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, keys: Keys, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Slice and partition ``rows`` once, and yield a function that joins a table to them.

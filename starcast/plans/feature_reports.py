@@ -43,7 +43,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each category is rated in training, to judge which ones deserve an indicator."""
+    """How each category is rated in training, to see which ones deserve an indicator."""
     inputs = Inputs(spark, data_dir)
     return feature_stats.category_rating_stats(inputs.ratings("train"), inputs.table("business_profiles"))
 

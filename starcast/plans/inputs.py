@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.features import Profiles
 from starcast.operators.ratings import union_ratings, unusable, usable
-from starcast.sources.lines import PAIRS_FILES, PROFILE_FILES, RATING_FILES, find_files, read_lines
+from starcast.sources.lines import CSV_FILES, JSON_FILES, find_files, read_lines
 from starcast.sources.storage import Location
 from starcast.sources.tables import read_table
 
@@ -50,11 +50,11 @@ class Inputs:
 
     def csv_lines(self) -> DataFrame:
         """The CSV delivery: the table ``csv_lines`` if it was landed as one, else the folder's files."""
-        return self._lines("csv_lines", {**PAIRS_FILES, **RATING_FILES})
+        return self._lines("csv_lines", CSV_FILES)
 
     def json_lines(self) -> DataFrame:
         """The JSON delivery: the table ``json_lines`` if it was landed as one, else the folder's files."""
-        return self._lines("json_lines", PROFILE_FILES)
+        return self._lines("json_lines", JSON_FILES)
 
     def _lines(self, table: str, patterns: Mapping[str, str]) -> DataFrame:
         if Location(self.spark, f"{self.data_dir}/{table}.parquet").exists():

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from starcast.sources.storage import Location, materialize
 
-# The files of each kind in a delivery folder.
-RATING_FILES = {"train": "*train*.csv", "val": "*val*.csv"}
-PAIRS_FILES = {"pairs": "*pairs*.csv"}
-PROFILE_FILES = {"user": "*user*.json", "business": "*business*.json", "photo": "*photo*.json"}
+# The files of each kind in a delivery folder, compressed or not.
+CSV_FILES = {"pairs": "*pairs*.csv*", "train": "*train*.csv*", "val": "*val*.csv*"}
+JSON_FILES = {"photo": "*photo*.json*", "user": "*user*.json*", "business": "*business*.json*"}
 
 FILE_ORDER = ("file_name", "line_no")
 

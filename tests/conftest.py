@@ -23,7 +23,6 @@ def spark():
     session.sparkContext.setLogLevel("OFF")
     yield session
     clear_scratch(session)
-    session.stop()
 
 
 @pytest.fixture(scope="session")

@@ -75,9 +75,9 @@ ODD_ROWS = {
             ("odd.json", "user", '{"user_id":7}'),
             ("odd.json", "user", '{"user_id":"u"} {"user_id":"v"}'),
             ("odd.json", "user", ' {"elite":"\\u00e4\\n", "user_id" : " ", "Fans":"x"} '),
-            ("odd.json", "business", '{"business_id":"twin","attributes":{}}'),
+            ("odd.json", "business", '{"business_id":"twin","stars":2e0,"attributes":{}}'),
             ("odd.json", "business", '{"business_id":"b","attributes":"{}"}'),
-            ("odd.json", "business", '{"business_id":"b","stars":2e0,"attributes":{"BusinessAcceptsCreditCards":true}}'),
+            ("odd.json", "business", '{"business_id":"b","attributes":{"BusinessAcceptsCreditCards":true}}'),
             ("odd.json", "photo", '[{"business_id":"b"}]'),
             ("odd.json", "photo", '{"business_id":"b","label":false}'),
             ("odd.json", "photo", '{"business_id":"b"}'),

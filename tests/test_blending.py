@@ -119,6 +119,17 @@ def test_the_best_blend_beats_the_neighbourhood_alone(spark, medium_dir):
     assert best.rmse == min(row.rmse for row in sweep) < sweep[-1].rmse == best.cf_rmse
 
 
+def test_a_handful_of_ratings_is_enough_to_recommend_and_compare(spark, tmp_path):
+    add_rows(tmp_path, "ratings_train", numbered([("u", "a", 5.0), ("v", "b", 1.0), ("no profile", "a", 2.0)]))
+    add_rows(tmp_path, "ratings_val", numbered([("v", "a", 4.0), ("v", "a", 3.0), ("no profile", "b", 2.0)]))
+    add_rows(tmp_path, "user_profiles", [{"user_id": user} for user in ("u", "v", "no rating")])
+    add_rows(tmp_path, "business_profiles", [{"business_id": b, "stars": 5 - n} for n, b in enumerate("abc")])
+    add_rows(tmp_path, "photos", [])
+    listed = blending.blended_recommendations(spark, str(tmp_path), setting=SHORT).groupBy("user_id").count()
+    assert dict(rows_of(listed)) == {"u": 2, "v": 1, "no profile": 1, "no rating": 3}
+    assert [row[:2] for row in rows_of(blending.join_predictions(spark, str(tmp_path), SHORT))] == [("v", "a")]
+
+
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, tmp_path):
     ratings = random_ratings(5, users=30, businesses=40, rows=400)
     users, catalogue = [f"u{n}" for n in range(4, 33)], [f"b{n}" for n in range(2, 46)]

@@ -85,7 +85,7 @@ def test_very_active_users_change_no_score(spark, as_if_large, some_targets):
 def test_a_user_who_rated_and_asks_about_everything_is_cheap(spark):
     """Pairing this history, or walking it for each of its requests, would take billions of rows."""
     everything = [f"b{number}" for number in range(60_000)]
-    ratings = random_ratings(3) + [("busy", business, float(len(business) + i % 2)) for i, business in enumerate(everything)]
+    ratings = random_ratings(3) + [("busy", b, float(len(b) + i % 2)) for i, b in enumerate(everything)]
     scored = predict_ratings(ratings_frame(spark, ratings), requests_frame(spark, [("busy", b) for b in everything]))
     found, brute = {business: score for _, business, score in scores(scored)}, BruteForce(ratings)
     assert len(found) == len(everything)

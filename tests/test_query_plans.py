@@ -17,7 +17,8 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "job", [item_cf.cf_score, item_cf.similar_businesses, feature_tables.assemble_features, rating_tables.users_by_business]
+    "job",
+    [item_cf.cf_score, item_cf.similar_businesses, feature_tables.assemble_features, rating_tables.users_by_business],
 )
 def test_no_product_join_python_step_or_single_partition(spark, small_dir, as_if_large, plan_of, job):
     assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan_of(job(spark, small_dir)))

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ordering import number_rows
 from starcast.operators.ratings import consecutive_folds, users_by_business
-from starcast.operators.skew import fits_broadcast, lookup
+from starcast.operators.skew import fits_broadcast, join_changes, lookup
 from tests.support import assert_same_rows, ratings_frame, rows_of
 
 
@@ -29,6 +29,21 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, as_if_large, skewed):
     assert max(row[1] for row in per_task) < 700
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_few_rows_against_a_large_table_equal_a_plain_join(spark, skewed, how):
+    table = spark.range(2_000_000).selectExpr("id * 7 AS key", "id AS value")
+    assert fits_broadcast(skewed) and not fits_broadcast(table)
+    assert_same_rows(rows_of(lookup(skewed, (table, "key"), how=how)), rows_of(skewed.join(table, "key", how)))
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_joining_changes_equals_a_full_join(spark, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    stored, changes = spark.range(6).selectExpr("id", "id AS old"), spark.range(4, 9).selectExpr("id", "-id AS new")
+    assert_same_rows(rows_of(join_changes(stored, changes, ["id"])), rows_of(stored.join(changes, "id", "full")))
+
+
 def test_a_large_table_fails_the_broadcast_check(spark):
     assert fits_broadcast(spark.range(100)) and not fits_broadcast(spark.range(10**10))
 

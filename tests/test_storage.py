@@ -47,7 +47,8 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_predictions_csv_keeps_order_and_odd_ids(spark, tmp_path):
     rows = [(user, business, 1 / (index + 3)) for index, (user, business) in enumerate(zip(ODD_IDS, ODD_IDS[::-1]))]
     frame = spark.createDataFrame(
-        [(index, *row) for index, row in enumerate(rows)], "line_no int, user_id string, business_id string, prediction double"
+        [(index, *row) for index, row in enumerate(rows)],
+        "line_no int, user_id string, business_id string, prediction double",
     )
     folder = Location(spark, str(tmp_path / "predictions"))
     write_predictions_csv(frame.repartition(4), folder, ["line_no"])

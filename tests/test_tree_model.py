@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.models import learning_curves as curves
 from starcast.models import tuning
-from starcast.models.boosted_trees import MODEL_SCORE, RatingModel
+from starcast.models.boosted_trees import MODEL_SCORE, RatingModel, fit_model
 from starcast.models.importance import with_donors
 from starcast.models.learning_curves import Fit, lanes_for, learning_curves
 from starcast.models.settings import FULL_GRID, Grid, TreeSetting
@@ -15,7 +15,7 @@ from starcast.operators.features import FEATURES, FeatureTables
 from starcast.plans import tree_model
 from starcast.plans.inputs import Inputs
 from starcast.sources.storage import Location
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 SHORT = TreeSetting(0.5, 4, 3)
 
@@ -104,6 +104,16 @@ def test_a_loaded_model_scores_as_the_fitted_one(spark, odd_dir, tmp_path):
     assert (loaded.vocabulary, loaded.setting, tuple(loaded.fill_values)) == (["Çay"], SHORT, FEATURES)
 
 
+def test_the_same_ratings_give_the_same_model(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    tables = FeatureTables.build(inputs.profiles())
+    first, second = (
+        fit_model(inputs.ratings().repartition(parts), tables, SHORT).predict(tables.attach(inputs.requests()))
+        for parts in (2, 7)
+    )
+    assert_same_rows(*(rows_of(scored.select("line_no", MODEL_SCORE)) for scored in (first, second)))
+
+
 def test_a_trained_model_is_used_without_fitting_again(spark, medium_dir, tmp_path, monkeypatch):
     (report,) = tree_model.train_model(spark, medium_dir, str(tmp_path), SHORT).collect()
     assert 0 < report.train_rmse <= 0.92 * report.baseline_rmse and len(report.vocabulary) == 5
@@ -117,7 +127,8 @@ def test_the_default_model_beats_the_mean_on_held_out_ratings(spark, medium_dir)
 
 
 def test_donors_are_a_permutation_of_the_rows(spark):
-    pairs = rows_of(with_donors(spark.range(500).withColumn("row_key", F.xxhash64("id")), ["id"]).select("id", "donor.id"))
+    rows = spark.range(500).withColumn("row_key", F.xxhash64("id"))
+    pairs = rows_of(with_donors(rows, ["id"]).select("id", "donor.id"))
     assert sorted(donor for _, donor in pairs) == list(range(500)) and all(own != donor for own, donor in pairs)
 
 
