@@ -28,7 +28,7 @@ def pearson_from_sums() -> Column:
         CASE WHEN {spread_a} > {_NOISE} * n_common * sum_aa
               AND {spread_b} > {_NOISE} * n_common * sum_bb
               AND abs({covariance}) > {_NOISE} * n_common * sqrt(sum_aa * sum_bb)
-              AND {spread_a} * {spread_b} > 0
+              AND {spread_a} * {spread_b} > 0 AND {spread_a} * {spread_b} < double('inf')
              THEN sign({covariance}) * sqrt(least({covariance} * {covariance} / ({spread_a} * {spread_b}), 1))
              ELSE 0 END""")
 

@@ -12,6 +12,7 @@ from starcast.operators.skew import join_changes, lookup
 from starcast.sources.storage import materialize
 
 PAIR = ["user_id", "business_id"]
+ENTITY = ["entity", "entity_id"]
 RATER_BLOCK_SIZE = 1_000
 
 _TOTALS = ("n_ratings", "total_stars")

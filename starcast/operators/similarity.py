@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import SUM_COLUMNS, pearson_from_sums, pearson_terms
+from starcast.functions.records import as_rows
 from starcast.operators.ratings import PAIR, distinct_businesses
-from starcast.operators.reports import as_rows
 from starcast.operators.skew import join_changes, lookup
 from starcast.session import task_count
 from starcast.sources.storage import materialize

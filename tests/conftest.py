@@ -7,6 +7,7 @@ from starcast.operators import skew
 from starcast.session import build_session
 from starcast.sources.storage import clear_scratch
 from tests.odd_rows import ODD_ROWS
+from tests.planted import planted_tables
 from tests.support import add_rows
 
 
@@ -46,6 +47,22 @@ def odd_dir(small_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    """``planted_tables`` plus ``ODD_ROWS``."""
+    folder = tmp_path_factory.mktemp("planted")
+    for table, rows in planted_tables().items():
+        add_rows(folder, table, rows)
+        add_rows(folder, table, ODD_ROWS[table])
+    return str(folder)
+
+
+@pytest.fixture(params=["planted_dir", "medium_dir"])
+def data_dir(request):
+    """Runs a test on the small tables with odd rows, and on the sample data."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Take the paths of large inputs: no table passes the broadcast check, and many keys count as hot."""

@@ -25,7 +25,10 @@ def add_rows(data_dir, table, rows):
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
     folder = Path(data_dir) / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03d}.parquet"
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def numbered(rows):

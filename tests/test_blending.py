@@ -1,7 +1,9 @@
 import csv
+import io
 from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -38,7 +40,7 @@ def delivery_dir(small_dir, tmp_path_factory):
 
 def written_predictions(out_dir):
     parts = sorted(Path(out_dir).glob("v*/predictions/*.csv"))
-    rows = [row for part in parts for row in csv.DictReader(part.read_text(encoding="utf-8").splitlines())]
+    rows = [row for part in parts for row in csv.DictReader(io.StringIO(part.read_text(encoding="utf-8")))]
     return [(row["user_id"], row["business_id"], float(row["prediction"])) for row in rows]
 
 
@@ -53,15 +55,16 @@ def test_scores_stay_with_their_pair_when_a_profile_is_missing(spark):
     assert_same_rows(rows_of(blend_scores(joined).select("business_id", "prediction")), expected)
 
 
-def test_the_whole_job_on_tables(spark, medium_dir, tmp_path):
-    result = blending.blended_predict(spark, medium_dir, str(tmp_path), SHORT_SEARCH)
+def test_the_whole_job_on_tables(spark, data_dir, tmp_path):
+    result = blending.blended_predict(spark, data_dir, str(tmp_path), SHORT_SEARCH)
     cf_sql = f"SELECT * EXCLUDE (branch) FROM ({item_cf_sql.ITEM_CF_PREDICT})"
-    assert_matches_sql(result.drop(MODEL_SCORE, "prediction"), cf_sql, medium_dir)
+    assert_matches_sql(result.drop(MODEL_SCORE, "prediction"), cf_sql, data_dir)
 
     rows = result.toPandas().set_index("line_no").sort_index()
-    features = run_sql(SCORING_FEATURES, medium_dir).to_pandas().set_index("line_no")
+    features = run_sql(SCORING_FEATURES, data_dir).to_pandas().set_index("line_no")
     assert set(rows.dropna().index) == set(features.index)
-    assert rows.model_prediction.corr(features.average_stars + features.bus_stars) >= 0.7
+    profile_stars = features.average_stars + features.bus_stars
+    assert rows.model_prediction.corr(profile_stars[np.isfinite(profile_stars)]) >= 0.7
     expected = (0.05 * rows.item_based_prediction + 0.95 * rows.model_prediction).fillna(rows.item_based_prediction)
     assert (rows.prediction - expected).abs().max() < 1e-12
     assert written_predictions(tmp_path) == list(zip(rows.user_id, rows.business_id, rows.prediction))
@@ -70,7 +73,7 @@ def test_the_whole_job_on_tables(spark, medium_dir, tmp_path):
     best, *others = (published / "tuning.json").read_json()
     assert len(others) == 3 and RatingModel.load(published / "model").setting == TreeSetting(**best["setting"])
     set_aside = (published / "quarantine").read_table().where("table_name = 'score_pairs'").count()
-    assert set_aside + len(rows) == Inputs(spark, medium_dir).table("score_pairs").count()
+    assert set_aside + len(rows) == Inputs(spark, data_dir).table("score_pairs").count()
 
 
 def test_strict_mode_publishes_nothing(spark, odd_dir, tmp_path):
@@ -106,14 +109,14 @@ def test_a_written_csv_is_graded_against_the_validation_ratings(spark, tmp_path)
     assert sorted(rows_of(blending.error_distribution(*arguments))) == list(enumerate([1, 0, 0, 1, 0]))
 
 
-def test_training_on_the_validation_ratings_flatters_the_blend(spark, medium_dir):
-    held_out, leaked = report = sorted(blending.blended_error_report(spark, medium_dir, SHORT).collect())
+def test_training_on_the_validation_ratings_flatters_the_blend(spark, data_dir):
+    held_out, leaked = report = sorted(blending.blended_error_report(spark, data_dir, SHORT).collect())
     assert leaked.blend_rmse < held_out.blend_rmse <= 0.92 * held_out.baseline_rmse
     assert all(sum(row[-5:]) == row.n for row in report)
 
 
-def test_the_best_blend_beats_the_neighbourhood_alone(spark, medium_dir):
-    sweep = sorted(blending.blend_weight_sweep(spark, medium_dir, SHORT).collect())
+def test_the_best_blend_beats_the_neighbourhood_alone(spark, data_dir):
+    sweep = sorted(blending.blend_weight_sweep(spark, data_dir, SHORT).collect())
     (best,) = [row for row in sweep if row.is_best]
     assert [row.cf_percent for row in sweep] == list(range(0, 101, 5))
     assert best.rmse == min(row.rmse for row in sweep) < sweep[-1].rmse == best.cf_rmse

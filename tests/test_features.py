@@ -50,24 +50,24 @@ def test_scoring_uses_a_given_vocabulary_and_reports_coverage(spark, odd_dir, tm
     assert coverage["n_rows"] - scored.count() == coverage["n_without_profile"] > 0
 
 
-def test_deciles_are_real_values_of_nearly_the_right_rank(spark, medium_dir):
-    rows = run_sql(TRAINING_FEATURES, medium_dir).to_pandas()
-    deciles = feature_reports.approx_feature_quantiles(spark, medium_dir).collect()
-    assert len(deciles) == 9 * len(feature_reports.MEASURED_FEATURES)
+def test_deciles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
+    rows = run_sql(TRAINING_FEATURES, data_dir).to_pandas()
+    deciles = feature_reports.approx_feature_quantiles(spark, data_dir).collect()
+    assert len(deciles) == 9 * sum(np.isfinite(rows[name]).any() for name in feature_reports.MEASURED_FEATURES)
     for feature, decile, n, value in deciles:
-        values = rows[feature].dropna().to_numpy()
+        values = rows[feature].to_numpy()[np.isfinite(rows[feature])]
         assert n == len(values) and value in values
         assert (values < value).sum() <= (decile / 10 + 0.001) * n + 1
         assert (values <= value).sum() >= (decile / 10 - 0.001) * n - 1
 
 
-def test_category_reach_is_close_to_the_exact_count(spark, medium_dir):
+def test_category_reach_is_close_to_the_exact_count(spark, data_dir):
     exact_sql = f"""WITH {FEATURE_TABLES}
         SELECT category, count(*) AS n_ratings, count(DISTINCT user_id) AS users
         FROM (SELECT DISTINCT business_id, unnest(tokens) AS category FROM tokenized)
         JOIN ratings USING (business_id) GROUP BY ALL"""
-    exact = run_sql(exact_sql, medium_dir).to_pandas().set_index("category").sort_index()
-    found = feature_reports.approx_category_reach(spark, medium_dir).toPandas().set_index("category").sort_index()
+    exact = run_sql(exact_sql, data_dir).to_pandas().set_index("category").sort_index()
+    found = feature_reports.approx_category_reach(spark, data_dir).toPandas().set_index("category").sort_index()
     assert found.n_ratings.equals(exact.n_ratings)
     gaps = np.abs(found.approx_users - exact.users)
     assert (gaps <= np.maximum(0.05 * exact.users, 2)).mean() >= 0.95

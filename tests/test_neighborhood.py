@@ -9,9 +9,10 @@ from starcast.functions.scores import ScoreRule
 from starcast.models.neighborhood import Neighborhood, predict_ratings
 from starcast.operators.ratings import rating_matrix
 from starcast.operators.similarity import Tiling, measure_histories, pair_by_rater, pearson_similarity
-from starcast.plans import item_cf, item_cf_sql
+from starcast.plans import item_cf
+from starcast.plans.item_cf_sql import ITEM_CF_PREDICT
 from tests.brute_force import BruteForce, random_ratings
-from tests.support import assert_same_rows, ratings_frame, requests_frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, ratings_frame, requests_frame, rows_of, run_sql
 
 WORKED_EXAMPLE = [
     (user, business, float(stars))
@@ -63,6 +64,12 @@ def test_zero_covariance_and_constant_sides_give_exactly_zero(spark):
     assert sorted(rows_of(table)) == [("a", "b", 5, 0.0), ("a", "c", 5, 0.0), ("b", "c", 5, 0.0)]
 
 
+def test_sums_that_overflow_give_no_nan(spark):
+    ratings = [(user, business, stars) for user, stars in (("u", 1e300), ("v", 3.0)) for business in "ab"]
+    ((*_, similarity),) = rows_of(pearson_similarity(rating_matrix(ratings_frame(spark, ratings))))
+    assert -1 <= similarity <= 1
+
+
 @pytest.mark.parametrize("stars", [(1.0, 2.0, 3.0, 4.0, 5.0), (1.1, 2.3, 3.7, 4.1, 4.2, 4.3)])
 def test_scores_match_brute_force_under_another_rule(spark, stars):
     ratings, rule = random_ratings(1, stars=stars), ScoreRule(3, (0.5, 0.2, 0.3), 2.5)
@@ -114,13 +121,18 @@ def test_approximate_pairing_is_linear_in_a_history(spark):
 
 
 def test_approximate_scores_stay_close(spark, medium_dir):
-    exact = run_sql(item_cf_sql.ITEM_CF_PREDICT, medium_dir).to_pandas().set_index("line_no")
+    exact = run_sql(ITEM_CF_PREDICT, medium_dir).to_pandas().set_index("line_no")
     approximate = item_cf.approx_item_cf_predict(spark, medium_dir).toPandas().set_index("line_no")
     gaps = np.abs(approximate.prediction - exact.item_based_prediction)
     assert gaps.notna().all() and 0 < gaps.mean() <= 0.07 and (gaps <= 0.25).mean() >= 0.95
     assert gaps[exact.branch.str.startswith("cold")].max() < 1e-12
 
 
+def test_approximate_scores_are_exact_without_long_histories(spark, planted_dir):
+    exact = f"SELECT line_no, user_id, business_id, item_based_prediction AS prediction FROM ({ITEM_CF_PREDICT})"
+    assert_matches_sql(item_cf.approx_item_cf_predict(spark, planted_dir), exact, planted_dir)
+
+
 def test_a_rule_is_checked():
     with pytest.raises(ValueError):
         ScoreRule(neighbors=0)

@@ -20,8 +20,8 @@ def test_a_long_path_is_one_component(spark, as_if_large):
     assert sorted(rows_of(sizes)) == [("b000", 119, 120, 239), ("u1", 1, 1, 2)]
 
 
-def test_factors_beat_the_mean_on_held_out_ratings(spark, medium_dir):
-    known = rating_structure.factor_model_predict(spark, medium_dir).where("branch = 'factors'")
+def test_factors_beat_the_mean_on_held_out_ratings(spark, data_dir):
+    known = rating_structure.factor_model_predict(spark, data_dir).where("branch = 'factors'")
     error, spread = known.agg(rmse("prediction"), F.stddev_pop("stars")).first()
     assert error <= 0.92 * spread
 

@@ -45,7 +45,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_predictions_csv_keeps_order_and_odd_ids(spark, tmp_path):
-    rows = [(user, business, 1 / (index + 3)) for index, (user, business) in enumerate(zip(ODD_IDS, ODD_IDS[::-1]))]
+    ids = [*ODD_IDS, "return\r", "\ttab", "both\r\nends", '"', '""', "slash\\", "user_id"]
+    rows = [(user, business, 1 / (index + 3)) for index, (user, business) in enumerate(zip(ids, ids[::-1]))]
     frame = spark.createDataFrame(
         [(index, *row) for index, row in enumerate(rows)],
         "line_no int, user_id string, business_id string, prediction double",

@@ -55,6 +55,13 @@ def test_held_out_stars_never_reach_a_fit(steps, monkeypatch):
     assert spoilt[4].held_out_mse > 1_000
 
 
+def test_shared_passes_survive_losing_every_cached_block(steps, monkeypatch):
+    fits = [Fit(TreeSetting(0.3, 3, 1), 0)]
+    cached = learning_curves(steps, in_parts(steps), fits, lanes=1)
+    monkeypatch.setattr(type(steps.rows), "persist", lambda frame: frame)
+    assert learning_curves(steps, in_parts(steps), fits, lanes=1) == cached
+
+
 def test_shared_passes_measure_what_the_served_model_achieves(training):
     setting, rows = TreeSetting(0.2, 15, 3), in_parts(training)
     (curve,) = learning_curves(training, rows, [Fit(setting, 0)], lanes_for([setting]))
@@ -114,15 +121,15 @@ def test_the_same_ratings_give_the_same_model(spark, medium_dir):
     assert_same_rows(*(rows_of(scored.select("line_no", MODEL_SCORE)) for scored in (first, second)))
 
 
-def test_a_trained_model_is_used_without_fitting_again(spark, medium_dir, tmp_path, monkeypatch):
-    (report,) = tree_model.train_model(spark, medium_dir, str(tmp_path), SHORT).collect()
+def test_a_trained_model_is_used_without_fitting_again(spark, data_dir, tmp_path, monkeypatch):
+    (report,) = tree_model.train_model(spark, data_dir, str(tmp_path), SHORT).collect()
     assert 0 < report.train_rmse <= 0.92 * report.baseline_rmse and len(report.vocabulary) == 5
     monkeypatch.delattr(RatingModel, "fit")
-    assert not tree_model.model_predict(spark, medium_dir, model_dir=str(tmp_path)).isEmpty()
+    assert not tree_model.model_predict(spark, data_dir, model_dir=str(tmp_path)).isEmpty()
 
 
-def test_the_default_model_beats_the_mean_on_held_out_ratings(spark, medium_dir):
-    error, spread = tree_model.model_predict(spark, medium_dir).agg(rmse("prediction"), F.stddev_pop("stars")).first()
+def test_the_default_model_beats_the_mean_on_held_out_ratings(spark, data_dir):
+    error, spread = tree_model.model_predict(spark, data_dir).agg(rmse("prediction"), F.stddev_pop("stars")).first()
     assert error <= 0.92 * spread
 
 
@@ -132,15 +139,15 @@ def test_donors_are_a_permutation_of_the_rows(spark):
     assert sorted(donor for _, donor in pairs) == list(range(500)) and all(own != donor for own, donor in pairs)
 
 
-def test_the_two_mean_ratings_matter_most(spark, medium_dir):
-    ranked = tree_model.feature_importance(spark, medium_dir, SHORT).orderBy("importance_rank").collect()
+def test_the_two_mean_ratings_matter_most(spark, data_dir):
+    ranked = tree_model.feature_importance(spark, data_dir, SHORT).orderBy("importance_rank").collect()
     assert [row.importance_rank for row in ranked] == list(range(1, 18))
     assert {row.feature for row in ranked[:2]} == {"bus_stars", "average_stars"}
     assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
 
 
-def test_ablation_compares_each_variant_with_the_base(spark, medium_dir):
-    variants = {row.variant_name: row for row in tree_model.feature_ablation(spark, medium_dir, SHORT).collect()}
+def test_ablation_compares_each_variant_with_the_base(spark, data_dir):
+    variants = {row.variant_name: row for row in tree_model.feature_ablation(spark, data_dir, SHORT).collect()}
     assert sorted(row.n_features for row in variants.values()) == [12, 16, 16, 17, 18, 18, 18, 18, 18, 18]
     for row in variants.values():
         assert row.rmse <= 0.92 * row.baseline_rmse and row.rmse_change == row.rmse - variants["base"].rmse
