@@ -52,7 +52,8 @@ def narrow(table: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:
     """If ``rows`` pass the size check, drop at the scan what cannot match them; else change nothing."""
     if not fits_broadcast(rows):
         return table
-    return table.join(F.broadcast(rows.select(_as_list(keys))), _as_list(keys), "left_semi")
+    keys = _as_list(keys)
+    return table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
 
 
 def join_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
