@@ -11,11 +11,13 @@ from starcast.functions.scores import CF_WEIGHT, FALLBACK_RATING, MEAN_WEIGHTS,
 from starcast.models.settings import FOLDS, FULL_GRID, QUICK_GRID
 from starcast.plans.blending import BlendOptions, blend_files
 from starcast.plans.item_cf import predict_files
+from starcast.plans.tree_model import tuned_setting
 from starcast.session import build_session
 from starcast.sources.sinks import RejectedInputError, publish_table
 from starcast.sources.storage import clear_scratch
 
 _GRIDS = {"quick": QUICK_GRID, "full": FULL_GRID}
+_JOB_OPTIONS = {"strict": "--strict", "setting": "--tuning", "model_dir": "--model"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -46,6 +48,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     run = commands.add_parser("run", parents=[common], help="run one job on a data folder")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables or files")
+    run.add_argument("--strict", action="store_true", help="stop on unusable input instead of setting it aside")
+    run.add_argument("--tuning", dest="setting", metavar="DIR", help="use the setting that tune_model published here")
+    run.add_argument("--model", dest="model_dir", metavar="DIR", help="use the model that train_model published here")
     run.set_defaults(run=_run_job)
 
     scoring = argparse.ArgumentParser(add_help=False, parents=[common])
@@ -66,14 +71,23 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     item_cf.add_argument("--train", nargs="+", required=True, help="CSV files with ratings")
     item_cf.add_argument("--val", nargs="+", default=[], help="CSV files with later ratings")
     item_cf.set_defaults(run=_run_item_cf)
-    return parser.parse_args(argv)
+
+    arguments = parser.parse_args(argv)
+    if arguments.command == "run":
+        for name, flag in _JOB_OPTIONS.items():
+            if getattr(arguments, name) and name not in inspect.signature(JOBS[arguments.job]).parameters:
+                run.error(f"{arguments.job} does not take {flag}")
+    return arguments
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.job]
+    options = {name: getattr(arguments, name) for name in _JOB_OPTIONS if getattr(arguments, name)}
+    if "setting" in options:
+        options["setting"] = tuned_setting(spark, options["setting"])
     if "out_dir" in inspect.signature(job).parameters:
-        return job(spark, arguments.data, out_dir=arguments.out)
-    return publish_table(job(spark, arguments.data), arguments.out)
+        return job(spark, arguments.data, out_dir=arguments.out, **options)
+    return publish_table(job(spark, arguments.data, **options), arguments.out)
 
 
 def _run_blend(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from starcast.models.settings import DEFAULT_SETTING, MAX_BINS, TreeSetting, min_leaf_rows
 from starcast.models.training_set import TrainingSet
-from starcast.operators.features import FeatureTables
+from starcast.operators.features import FeatureChoice, FeatureTables
 from starcast.operators.vectors import assemble_features
-from starcast.sources.storage import Location
+from starcast.sources.storage import Location, temporary_folder
 
 MODEL_SCORE = "model_prediction"
 
@@ -25,12 +25,18 @@ class RatingModel:
     trees: GBTRegressionModel
     setting: TreeSetting
     vocabulary: list[str]
+    choice: FeatureChoice
     fill_values: dict[str, float]
 
     @classmethod
     def fit(
-        cls, training: TrainingSet, vocabulary: Sequence[str], setting: TreeSetting = DEFAULT_SETTING
+        cls,
+        training: TrainingSet,
+        vocabulary: Sequence[str],
+        setting: TreeSetting = DEFAULT_SETTING,
+        choice: FeatureChoice = FeatureChoice(),
     ) -> RatingModel:
+        """``vocabulary`` and ``choice`` are those that the training rows were built with."""
         examples = _with_vector(training.rows, training.fill_values)
         estimator = GBTRegressor(
             labelCol="stars",
@@ -45,7 +51,7 @@ class RatingModel:
             checkpointInterval=25,
             seed=0,
         )
-        return cls(estimator.fit(examples), setting, list(vocabulary), training.fill_values)
+        return cls(estimator.fit(examples), setting, list(vocabulary), choice, training.fill_values)
 
     def predict(self, featured_rows: DataFrame) -> DataFrame:
         """Add the unclipped ``model_prediction`` to rows that hold the model's features."""
@@ -53,19 +59,27 @@ class RatingModel:
 
     def save(self, folder: Location) -> None:
         self.trees.save((folder / "trees").path)
-        inputs = {"setting": asdict(self.setting), "vocabulary": self.vocabulary, "fill_values": self.fill_values}
+        inputs = {
+            "setting": asdict(self.setting),
+            "vocabulary": self.vocabulary,
+            "choice": asdict(self.choice),
+            "fill_values": self.fill_values,
+        }
         (folder / "inputs.json").write_json(inputs)
 
     @classmethod
     def load(cls, folder: Location) -> RatingModel:
         inputs = (folder / "inputs.json").read_json()
         trees = GBTRegressionModel.load((folder / "trees").path)
-        return cls(trees, TreeSetting(**inputs["setting"]), inputs["vocabulary"], inputs["fill_values"])
+        setting, choice = TreeSetting(**inputs["setting"]), FeatureChoice(**inputs["choice"])
+        return cls(trees, setting, inputs["vocabulary"], choice, inputs["fill_values"])
 
 
 def fit_model(ratings: DataFrame, tables: FeatureTables, setting: TreeSetting = DEFAULT_SETTING) -> RatingModel:
     """Fit on the usable ``ratings`` that have both profiles in ``tables``."""
-    return RatingModel.fit(TrainingSet.of(tables.attach(ratings)), tables.vocabulary, setting)
+    with temporary_folder(ratings.sparkSession) as folder:
+        training = TrainingSet.of(tables.attach(ratings), tables.features, folder)
+        return RatingModel.fit(training, tables.vocabulary, setting, tables.choice)
 
 
 def _with_vector(rows: DataFrame, fill_values: dict[str, float]) -> DataFrame:

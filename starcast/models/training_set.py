@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.features import FEATURES
 from starcast.operators.vectors import fill_value_aggregates
-from starcast.sources.storage import materialize
+from starcast.sources.storage import Location, scratch
 
 
 @dataclass(frozen=True)
@@ -25,11 +25,14 @@ class TrainingSet:
     fill_values: dict[str, float]
 
     @classmethod
-    def of(cls, featured_ratings: DataFrame, features: Sequence[str] = FEATURES) -> TrainingSet:
-        """From ratings that have a ``position`` and their features attached."""
+    def of(
+        cls, featured_ratings: DataFrame, features: Sequence[str] = FEATURES, folder: Location | None = None
+    ) -> TrainingSet:
+        """From ratings that have a ``position`` and their features attached; kept in ``folder`` or scratch space."""
+        folder = folder or scratch(featured_ratings.sparkSession)
         keyed = featured_ratings.select(row_key(), "stars", *features)
         # Even parts in a fixed order: bin edges, and with them the models, are the same on every run.
-        rows = materialize(keyed.repartition("row_key").sortWithinPartitions("row_key"))
+        rows = folder.write_table(keyed.repartition("row_key").sortWithinPartitions("row_key"))
         *summary, fill_values = rows.agg(
             F.count("*"),
             F.avg("stars"),

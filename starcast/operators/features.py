@@ -41,6 +41,15 @@ class Profiles:
     photos: DataFrame
 
 
+@dataclass(frozen=True)
+class FeatureChoice:
+    """How many category indicators there are, which photos count, and which ``EXTRA_USER_FEATURES`` to add."""
+
+    n_categories: int = VOCABULARY_SIZE
+    photo_labels: Sequence[str] = PHOTO_LABELS
+    user_extras: Sequence[str] = ()
+
+
 def filter_has_categories(businesses: DataFrame) -> DataFrame:
     return businesses.where(F.col("categories").isNotNull())
 
@@ -89,13 +98,14 @@ def project_user_features(users: DataFrame, extras: Sequence[str] = ()) -> DataF
     derived = {
         "review_count_user": F.col("review_count"),
         "elite": elite_flag(F.col("elite")),
+        "friends_count": friends_count(F.col("friends")),
     }
-    if "friends_count" in extras:
-        derived["friends_count"] = friends_count(F.col("friends"))
     return users.withColumns(derived).select("user_id", *USER_FEATURES, *extras)
 
 
-def project_business_features(businesses: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
+def project_business_features(
+    businesses: DataFrame, vocabulary: Sequence[str], slots: int = VOCABULARY_SIZE
+) -> DataFrame:
     """Every business feature that the profile alone decides, and the readable ``category`` text."""
     categories = F.col("categories")
     renamed = businesses.withColumnsRenamed({"review_count": "review_count_bus", "stars": "bus_stars"})
@@ -103,16 +113,19 @@ def project_business_features(businesses: DataFrame, vocabulary: Sequence[str])
         "business_id",
         *PROFILE_NUMBERS,
         credit_card_flag(attribute_map(F.col("attributes"))).alias("if_credit_card"),
-        *multi_hot_categories(categories, vocabulary, VOCABULARY_SIZE),
+        *multi_hot_categories(categories, vocabulary, slots),
         keep_top_categories(categories, vocabulary).alias("category"),
     )
 
 
-def business_features(businesses: DataFrame, photos: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """``business_id``, the ``BUSINESS_FEATURES`` and ``category``."""
-    projected = project_business_features(businesses, vocabulary)
-    complete = fill_photo_count(join_photo_counts(projected, photo_counts(photos)))
-    return complete.select("business_id", *BUSINESS_FEATURES, "category")
+def business_features(
+    businesses: DataFrame, photos: DataFrame, vocabulary: Sequence[str], choice: FeatureChoice = FeatureChoice()
+) -> DataFrame:
+    """``business_id``, the business's features in model order, and ``category``."""
+    projected = project_business_features(businesses, vocabulary, choice.n_categories)
+    complete = fill_photo_count(join_photo_counts(projected, photo_counts(photos, choice.photo_labels)))
+    indicators = [name for name in projected.columns if name.startswith("cat_")]
+    return complete.select("business_id", *PROFILE_NUMBERS, "if_credit_card", "photo_ct", *indicators, "category")
 
 
 def fit_category_codes(businesses: DataFrame) -> tuple[DataFrame, int]:
@@ -134,15 +147,18 @@ class FeatureTables:
     vocabulary: list[str]
     users: DataFrame
     businesses: DataFrame
+    choice: FeatureChoice = FeatureChoice()
 
     @classmethod
     def build(
-        cls, profiles: Profiles, vocabulary: Sequence[str] | None = None, user_extras: Sequence[str] = ()
+        cls, profiles: Profiles, vocabulary: Sequence[str] | None = None, choice: FeatureChoice = FeatureChoice()
     ) -> FeatureTables:
-        """Fit a vocabulary, or pass that of a saved model to score with it."""
-        vocabulary = fit_vocabulary(profiles.businesses) if vocabulary is None else list(vocabulary)
-        businesses = business_features(profiles.businesses, profiles.photos, vocabulary).drop("category")
-        return cls(vocabulary, project_user_features(profiles.users, user_extras), materialize(businesses))
+        """Fit a vocabulary, or pass a saved model's vocabulary and choice to score with it."""
+        if vocabulary is None:
+            vocabulary = fit_vocabulary(profiles.businesses, choice.n_categories)
+        users = project_user_features(profiles.users, choice.user_extras)
+        businesses = business_features(profiles.businesses, profiles.photos, vocabulary, choice)
+        return cls(list(vocabulary), users, materialize(businesses.drop("category")), choice)
 
     @property
     def features(self) -> list[str]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import feature_stats
-from starcast.operators.features import EXTRA_USER_FEATURES, FEATURES, FeatureTables
+from starcast.operators.features import EXTRA_USER_FEATURES, FEATURES, FeatureChoice, FeatureTables
 from starcast.plans.inputs import Inputs
 
 # The model's features that are measurements rather than flags.
@@ -31,7 +31,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate used and optional features with the training ratings, before paying for a fit."""
     inputs = Inputs(spark, data_dir)
-    tables = FeatureTables.build(inputs.profiles(), vocabulary=[], user_extras=EXTRA_USER_FEATURES)
+    choice = FeatureChoice(user_extras=EXTRA_USER_FEATURES)
+    tables = FeatureTables.build(inputs.profiles(), vocabulary=[], choice=choice)
     return feature_stats.feature_correlations(tables.attach(inputs.ratings("train")), SCREENED_FEATURES)
 
 

@@ -141,6 +141,16 @@ def scratch(spark: SparkSession) -> Location:
     return shared_folder(spark) / _SCRATCH_NAME / uuid.uuid4().hex
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[Location]:
+    """A new scratch path that is removed when the block ends."""
+    folder = scratch(spark)
+    try:
+        yield folder
+    finally:
+        folder._remove()
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch tables of this process. DataFrames that read them stop working."""
     (shared_folder(spark) / _SCRATCH_NAME)._remove()

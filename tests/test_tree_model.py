@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from starcast import cli
 from starcast.models import learning_curves as curves
 from starcast.models import tuning
 from starcast.models.boosted_trees import MODEL_SCORE, RatingModel, fit_model
@@ -11,7 +12,7 @@ from starcast.models.learning_curves import Fit, lanes_for, learning_curves
 from starcast.models.settings import FULL_GRID, Grid, TreeSetting
 from starcast.models.training_set import TrainingSet
 from starcast.operators.evaluation import rmse
-from starcast.operators.features import FEATURES, FeatureTables
+from starcast.operators.features import FEATURES, FeatureChoice, FeatureTables
 from starcast.plans import tree_model
 from starcast.plans.inputs import Inputs
 from starcast.sources.storage import Location
@@ -93,12 +94,18 @@ def test_a_stopped_search_repeats_no_finished_fit(spark, steps, tmp_path, monkey
     assert trials[0].setting.max_depth == 2 and trials[-1].setting == TreeSetting(0.5, 1, 1)
 
 
-def test_tuning_publishes_its_best_setting(spark, odd_dir, tmp_path):
+def test_tuning_publishes_its_best_setting_for_training(spark, odd_dir, tmp_path):
     table = tree_model.tune_model(spark, odd_dir, str(tmp_path), Grid((0.1, 0.3), (2, 4), (1, 2)), folds=3).collect()
     (best,) = [row for row in table if row.is_best]
     assert len(table) == 8 and best.mean_mse == min(row.mean_mse for row in table) > 0
     assert tree_model.tuned_setting(spark, str(tmp_path)) == TreeSetting(*best[:3])
 
+    options = ["--data", odd_dir, "--tuning", str(tmp_path), "--out", str(tmp_path / "model")]
+    arguments = cli.parse_arguments(["run", "train_model", *options])
+    assert arguments.run(spark, arguments).first()[:3] == best[:3]
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(["run", "photo_counts", *options])
+
 
 def test_a_loaded_model_scores_as_the_fitted_one(spark, odd_dir, tmp_path):
     inputs = Inputs(spark, odd_dir)
@@ -121,11 +128,13 @@ def test_the_same_ratings_give_the_same_model(spark, medium_dir):
     assert_same_rows(*(rows_of(scored.select("line_no", MODEL_SCORE)) for scored in (first, second)))
 
 
-def test_a_trained_model_is_used_without_fitting_again(spark, data_dir, tmp_path, monkeypatch):
-    (report,) = tree_model.train_model(spark, data_dir, str(tmp_path), SHORT).collect()
-    assert 0 < report.train_rmse <= 0.92 * report.baseline_rmse and len(report.vocabulary) == 5
+@pytest.mark.parametrize(("choice", "n_features"), [(FeatureChoice(), 17), (FeatureChoice(6, ["menu"], ["cool"]), 19)])
+def test_a_trained_model_is_used_without_fitting_again(spark, planted_dir, tmp_path, monkeypatch, choice, n_features):
+    (report,) = tree_model.train_model(spark, planted_dir, str(tmp_path), SHORT, choice).collect()
+    assert 0 < report.train_rmse <= 0.92 * report.baseline_rmse and len(report.vocabulary) == choice.n_categories
+    assert RatingModel.load(Location(spark, str(tmp_path)).latest() / "model").trees.numFeatures == n_features
     monkeypatch.delattr(RatingModel, "fit")
-    assert not tree_model.model_predict(spark, data_dir, model_dir=str(tmp_path)).isEmpty()
+    assert not tree_model.model_predict(spark, planted_dir, model_dir=str(tmp_path)).isEmpty()
 
 
 def test_the_default_model_beats_the_mean_on_held_out_ratings(spark, data_dir):
