@@ -40,5 +40,8 @@ DEFAULT_SETTING = TreeSetting(learning_rate=0.4, n_trees=16, max_depth=4)
 
 
 def min_leaf_rows(n_rows: int) -> int:
-    """The fewest rows a leaf may hold: 20, or fewer where that would keep a small table from splitting."""
-    return max(1, min(20, n_rows // 200))
+    """The fewest rows a leaf may hold: 200, or half a percent of a smaller table.
+
+    Single ratings are noisy, and with much smaller leaves long fits of deep trees learn that noise.
+    """
+    return max(1, min(200, n_rows // 200))
