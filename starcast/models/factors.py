@@ -45,7 +45,10 @@ class FactorModel:
         once_each = cells.withColumns({"n_ratings": F.lit(1), "total_stars": F.col("stars")})
         biases = fit_biases(once_each, setting.bias_sweeps, setting.bias_shrinkage)
         if biases.global_mean is None:
-            raise ValueError("there is no usable rating to train on")
+            # Without a single rating both tables are empty, and every request is a cold start.
+            users = biases.users.selectExpr("user_id", "0d user_bias", "array(0d) user_factors", "0d user_mean")
+            businesses = biases.businesses.selectExpr("business_id", "0d business_bias", "array(0d) business_factors")
+            return cls(0.0, users, businesses)
 
         user_slots, business_slots = run_together(
             spark, lambda: _slots(biases.users, "user"), lambda: _slots(biases.businesses, "business")

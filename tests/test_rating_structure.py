@@ -38,3 +38,8 @@ def test_factors_learn_tastes_that_offsets_cannot_also_with_split_ids(spark, mon
         ("cold_item", 2.5),
         ("cold_user", 3.7),
     ]
+
+
+def test_without_usable_ratings_every_user_is_cold(spark):
+    model = FactorModel.fit(ratings_frame(spark, [("u", "b", None)]))
+    assert rows_of(model.predict(requests_frame(spark, [("u", "b")]))) == [(1, "u", "b", "cold_user", 3.7)]
