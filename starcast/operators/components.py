@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ratings import distinct_businesses, distinct_pairs, stack_entities
 from starcast.operators.skew import lookup
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, supersede
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """``entity, entity_id, component, n_users, n_businesses``; a component is named by its smallest business."""
     pairs = materialize(distinct_pairs(ratings))
     homes = materialize(pairs.groupBy("user_id").agg(F.min("business_id").alias("low")))
-    links = lookup(pairs, (homes, "user_id")).select(F.col("business_id").alias("high"), "low")
-    roots = _contract(links.where(F.col("high") != F.col("low"))).toDF("node", "root")
+    roots = component_roots(lookup(pairs, (homes, "user_id")).select("business_id", "low"))
 
     nodes = stack_entities(
         homes.withColumnRenamed("low", "node"),
@@ -34,12 +33,14 @@ def rating_components(ratings: DataFrame) -> DataFrame:
     return lookup(members, (sizes, "component")).select(*members.columns, "n_users", "n_businesses")
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    """Rewire ``high > low`` links until each node points straight at its component's smallest."""
-    links = materialize(links.distinct())
-    while not _are_stars(links):
-        links = materialize(_large_star(materialize(_small_star(links))))
-    return links
+def component_roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for a table of two linked nodes per row. The root, a component's smallest node, has no row."""
+    ordered = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
+    stars = materialize(ordered.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(stars):
+        stars = supersede(stars, _small_star(stars))
+        stars = supersede(stars, _large_star(stars))
+    return stars.toDF("node", "root")
 
 
 def _lowest_neighbors(links: DataFrame) -> DataFrame:

@@ -15,12 +15,14 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _VERSION_NAME = re.compile(r"v\d{8}")
 _SCRATCH_NAME = f"starcast-{uuid.uuid4().hex}"
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
 
 
 @dataclass(frozen=True)
@@ -126,14 +128,12 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="starcast-")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(path)
-    return Location(spark, path)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="starcast-"))
+    return Location(spark, configured or context.getCheckpointDir())
 
 
 def scratch(spark: SparkSession) -> Location:
@@ -161,7 +161,24 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the table outlives lost executors, cuts the lineage and has a known size.
     """
-    return scratch(rows.sparkSession).write_table(rows)
+    folder = scratch(rows.sparkSession)
+    table = folder.write_table(rows)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing will read them again. Others are left alone."""
+    for table in tables:
+        if table in _SCRATCH_TABLES:
+            _SCRATCH_TABLES.pop(table)._remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, then release the ``table`` that they replace. A loop thus keeps one copy."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> Location:
