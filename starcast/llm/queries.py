@@ -1,12 +1,16 @@
 """The corpus jobs on a data folder: each applies one operator, with production settings, to a whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import decontamination, html_extraction, mixing, quality, sharding
-from starcast.llm.tables import read_table
+from starcast.llm import decontamination, html_extraction, jaccard_join, lm_scoring, mixing, quality, sharding, toxicity
+from starcast.llm.rows import fold
+from starcast.llm.subword_lattice import PieceModel
+from starcast.llm.tables import read_table, tokenizer_file
 from starcast.sources.storage import output_folder
 
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+NEAR_DUPLICATES = {"n": 4, "similarity": 0.85}
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.0, max_epochs=3)
 N_SHARDS = 40
 # What a stored record takes besides its text.
@@ -16,6 +20,35 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out, its toxicity, and whether that reaches the threshold."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
+    scored = docs.select("doc_id", _label_is_held_out().alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fit on two thirds of the labels, leaving the others to measure the model by."""
+    return toxicity.ToxicityModel.fit(docs, labels.where(~_label_is_held_out()))
+
+
+def _label_is_held_out() -> Column:
+    return fold(3) == 1
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log10 probability under models that have learned from six sevenths of them."""
+    pieces = PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), pieces, held_out=fold(7) == 2)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of shingles, and the smallest id and the size of its group of near copies."""
+    groups = jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), **NEAR_DUPLICATES)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
 def source_mix(spark: SparkSession, data_dir: str, recipe: mixing.Recipe = MIX) -> DataFrame:
     """Per document: its size in words, its source's size and target, the words taken and where they go."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), recipe)
