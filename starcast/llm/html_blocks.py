@@ -42,11 +42,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Node:
-    """An element. ``doubt`` counts the elements around it, itself included, that look like furniture."""
+    """An element. ``furniture`` is the nearest one around it, or itself, that is marked as not being content."""
 
     tag: str
     parent: Node | None = None
-    doubt: int = 0
+    furniture: Node | None = None
     is_hidden: bool = False
     is_link: bool = False
     is_content: bool = False
@@ -60,7 +60,7 @@ class Block:
     text: str
     link_chars: int
     tag: str
-    doubt: int
+    furniture: Node | None
     container: Node
 
 
@@ -87,7 +87,7 @@ class _BlockReader(HTMLParser):
             self.end_block()
         if tag in _VOID:
             return
-        if tag in _BLOCKS and not self.open[-1].is_hidden > self.open_blocks[-1].is_hidden:
+        if tag in _BLOCKS and self.open[-1].is_hidden == self.open_blocks[-1].is_hidden:
             while (last := self.open_blocks[-1].tag) == "p" or last in _ENDS.get(tag, ()):
                 self.handle_endtag(last)
         elif tag == "a":
@@ -114,7 +114,7 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         node = self.open[-1]
-        if not node.is_hidden and node.doubt == self.open_blocks[-1].doubt:
+        if not node.is_hidden and node.furniture is self.open_blocks[-1].furniture:
             self.pieces.append(data)
             if node.is_link:
                 self.link_chars += len(data.strip())
@@ -123,7 +123,7 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self.pieces).split()):
             holder = self.open_blocks[-1]
             link_chars = min(self.link_chars, len(text))
-            self.blocks.append(Block(text, link_chars, holder.tag, holder.doubt, self.open_containers[-1]))
+            self.blocks.append(Block(text, link_chars, holder.tag, holder.furniture, self.open_containers[-1]))
         self.pieces, self.link_chars = [], 0
 
 
@@ -145,4 +145,7 @@ def _element(tag: str, attributes: dict[str, str | None], enclosing: Node, conta
     )
     is_link = enclosing.is_link or (tag == "a" and "href" in attributes)
     in_article = enclosing.in_article or tag in ("article", "main")
-    return Node(tag, container, enclosing.doubt + is_furniture, is_hidden, is_link, is_content, in_article)
+    node = Node(tag, container, enclosing.furniture, is_hidden, is_link, is_content, in_article)
+    if is_furniture:
+        node.furniture = node
+    return node

@@ -16,12 +16,13 @@ from starcast.llm.words import slices
 
 # The share of a paragraph's points that its container gets, then that one's parent, and so on.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# Points for being marked as content, and the factor for each enclosing element marked as furniture.
+# Points for being marked as content, and the factor for lying within an element marked as furniture.
 CONTENT_BONUS = 25
-FURNITURE_FACTOR = 0.02
+FURNITURE_FACTOR = 0.25
 # The share of the best container's points that makes a sibling content too.
 SIBLING_SHARE = 0.2
 MAX_LINK_DENSITY = 0.5
+_PARAGRAPH_CHARS = 80
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -41,38 +42,45 @@ def main_text(html: str) -> str:
     """The article of one page."""
     containers, blocks = read_blocks(html)
     points, link_density = _score(containers, blocks)
-    if not points:
-        return ""
+    wrappers = _wrappers(blocks)
 
     def merit(node: Node) -> float:
-        return points[node] + CONTENT_BONUS * node.is_content * (1 - link_density[node]) * FURNITURE_FACTOR**node.doubt
+        # The bonus at most triples the points, so that a mere label such as ``post-date`` cannot win.
+        bonus = min(CONTENT_BONUS, 2 * points[node]) if node.is_content else 0
+        return (points[node] + bonus) * (FURNITURE_FACTOR if node.furniture else 1)
 
-    best = max((node for node in containers if node in points), key=merit)
-    # Furniture wins only where it wraps the article, as a form around the whole page does.
-    own = [block for block in blocks if block.doubt == best.doubt]
-    if best.doubt and best.doubt != best.parent.doubt and not any(block.tag == "h1" for block in own):
+    best = max((node for node in containers if node in points and node.furniture in wrappers), key=merit, default=None)
+    if best is None:
         return ""
+    own = [block for block in blocks if block.furniture is best.furniture]
     return "\n".join(block.text for block in _with_siblings(best, containers, own, points, link_density))
 
 
+def _wrappers(blocks: list[Block]) -> set[Node | None]:
+    """Where the article may lie: outside all furniture, or within some that wraps a headline and its paragraphs."""
+    paragraphs = Counter(block.furniture for block in blocks if len(block.text) - block.link_chars > _PARAGRAPH_CHARS)
+    headlined = {block.furniture for block in blocks if block.tag == "h1" and paragraphs[block.furniture]}
+    return {None, *headlined, *(node for node, count in paragraphs.items() if node and node.tag == "form" and count > 2)}
+
+
 def _score(containers: list[Node], blocks: list[Block]) -> tuple[dict[Node, float], dict[Node, float]]:
     """The discounted points of the containers that have any, and the link density of those with text."""
     points, chars, link_chars = Counter(), Counter(), Counter()
     for block in blocks:
         node, length = block.container, len(block.text)
-        if node.doubt != block.doubt:
+        if node.furniture is not block.furniture:
             continue
         chars[node] += length
         link_chars[node] += block.link_chars
         earned = 1 + sum(map(block.text.count, ",，、،")) + min(length / 100, 3)
-        earned *= min(length / 25, 1) * (1 - block.link_chars / length) * FURNITURE_FACTOR**block.doubt
+        earned *= min(length / 25, 1) * (1 - block.link_chars / length)
         for share in ANCESTOR_SHARES:
             points[node] += share * earned
             node = node.parent
-            if node is None or node.doubt != block.doubt:
+            if node is None or node.furniture is not block.furniture:
                 break
     for node in reversed(containers[1:]):
-        if node.doubt == node.parent.doubt:
+        if node.furniture is node.parent.furniture:
             chars[node.parent] += chars[node]
             link_chars[node.parent] += link_chars[node]
     link_density = {node: link_chars[node] / length for node, length in chars.items() if length}
@@ -97,7 +105,7 @@ def _with_siblings(
                 kept.add(node)
 
     def is_loose_content(block: Block) -> bool:
-        is_prose = block.tag == "p" and (len(block.text) > 80 or block.text.endswith((".", "!", "?")))
+        is_prose = block.tag == "p" and (len(block.text) > _PARAGRAPH_CHARS or block.text.endswith((".", "!", "?")))
         fits = block.tag == "h1" or (not is_complete and (is_prose or block.tag in HEADINGS))
         return block.container is top.parent and fits and block.link_chars < len(block.text) / 4
 
@@ -110,7 +118,7 @@ def _whole_of(best: Node, containers: list[Node], blocks: list[Block]) -> Node:
     for node in reversed(containers[1:]):
         n_blocks[node.parent] += n_blocks[node]
     wrapper = node = best
-    while node is not None and node.doubt == best.doubt:
+    while node is not None and node.furniture is best.furniture:
         if node.tag == "article" or (node.tag == "main" and n_blocks[node] == n_blocks[best]):
             return node
         if n_blocks[node] == n_blocks[best]:
