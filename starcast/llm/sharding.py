@@ -52,7 +52,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
         positions = place["start"][0].as_py() + np.arange(len(rows))
         return pa.table({"record": rows["record"].take(order), "position": positions})
 
-    schema = scattered.select("record", F.col("ticket").alias("position")).schema.toNullable()
+    schema = scattered.select("record", F.col("ticket").alias("position")).schema
     shuffled = scattered.groupBy("bucket").cogroup(starts.groupBy("bucket")).applyInArrow(shuffle_bucket, schema)
     shard, slot = _cut_evenly(F.col("position"), n_rows, n_shards)
     return shuffled.select(F.col("record").withField("shard", shard).withField("slot", slot).alias("r")).select("r.*")
