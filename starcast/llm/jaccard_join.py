@@ -162,7 +162,8 @@ def _links_to_centres(placed: DataFrame, ranked: DataFrame, threshold: Fraction,
 
 def _with_labels(placed: DataFrame, known: DataFrame) -> DataFrame:
     """Label the connected sets, and give them families of their own."""
-    labelled = placed.drop("label").join(known.toDF("node", "label"), "node", "left")
+    labels = known.union(known.select("root", "root").distinct()).toDF("node", "label")
+    labelled = placed.drop("label").join(labels, "node", "left")
     return materialize(labelled.withColumn("family", F.xxhash64("family", "label")))
 
 
