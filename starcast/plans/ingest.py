@@ -2,7 +2,8 @@
 
 ``data_dir`` holds either the files themselves or the tables ``csv_lines`` and ``json_lines``.
 Every load publishes its ``table`` and its ``quarantine`` together as one new version, so loading
-again doubles nothing. With ``strict``, a rejected line stops the load before anything is published.
+again doubles nothing. With ``strict``, a rejected line or a file of unclear kind stops the load before
+anything is published.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,46 +21,46 @@ from starcast.sources.storage import output_folder
 
 def read_ratings_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the training and validation files into one typed ratings table."""
-    delivery = csv_delivery(Inputs(spark, data_dir).csv_lines(), csv_records.RATING_KINDS)
+    delivery = csv_delivery(Inputs(spark, data_dir, strict).csv_lines(), csv_records.RATING_KINDS)
     ratings = _publish(delivery.accepted.withColumnRenamed("kind", "subset"), delivery.rejected, out_dir, strict)
     return ratings.select("subset", "file_name", *PAIR, "stars")
 
 
 def read_pairs_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the requests from files with or without a rating column."""
-    delivery = csv_delivery(Inputs(spark, data_dir).csv_lines(), (csv_records.PAIRS_KIND,))
+    delivery = csv_delivery(Inputs(spark, data_dir, strict).csv_lines(), (csv_records.PAIRS_KIND,))
     return _publish(delivered_requests(delivery), delivery.rejected, out_dir, strict).select("file_name", *PAIR)
 
 
 def read_users_json(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the user records, one row per accepted line."""
-    return _load_records(Inputs(spark, data_dir), "user", out_dir, strict)
+    return _load_records(Inputs(spark, data_dir, strict), "user", out_dir)
 
 
 def read_businesses_json(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Load the business records. The table keeps all attributes; the result summarises them."""
-    return summarize_attributes(_load_records(Inputs(spark, data_dir), "business", out_dir, strict))
+    return summarize_attributes(_load_records(Inputs(spark, data_dir, strict), "business", out_dir))
 
 
 def read_photos_json(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Load the photo records, whatever their label."""
-    return _load_records(Inputs(spark, data_dir), "photo", out_dir, strict)
+    return _load_records(Inputs(spark, data_dir, strict), "photo", out_dir)
 
 
 def upsert_user_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish ``user_profiles`` merged with the delivered user records."""
-    return _upsert(Inputs(spark, data_dir), "user", out_dir, strict)
+    return _upsert(Inputs(spark, data_dir, strict), "user", out_dir)
 
 
 def upsert_business_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Publish ``business_profiles`` merged with the delivered business records."""
-    merged = summarize_attributes(_upsert(Inputs(spark, data_dir), "business", out_dir, strict))
+    merged = summarize_attributes(_upsert(Inputs(spark, data_dir, strict), "business", out_dir))
     return merged.select(*merged.drop("outcome").columns, "outcome")
 
 
@@ -77,16 +78,16 @@ def _known_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).csv_lines().where(F.col("kind").isin(*csv_records.CSV_KINDS))
 
 
-def _load_records(inputs: Inputs, kind: str, out_dir: str | None, strict: bool) -> DataFrame:
+def _load_records(inputs: Inputs, kind: str, out_dir: str | None) -> DataFrame:
     delivery = json_delivery(inputs.json_lines(), kind)
-    return _publish(delivery.accepted, delivery.rejected, out_dir, strict).select(*RECORD_FIELDS[kind])
+    return _publish(delivery.accepted, delivery.rejected, out_dir, inputs.strict).select(*RECORD_FIELDS[kind])
 
 
-def _upsert(inputs: Inputs, kind: str, out_dir: str | None, strict: bool) -> DataFrame:
+def _upsert(inputs: Inputs, kind: str, out_dir: str | None) -> DataFrame:
     key = f"{kind}_id"
     delivery = json_delivery(inputs.json_lines(), kind)
     merged = upsert_profiles(inputs.table(f"{kind}_profiles"), latest_profiles(delivery.accepted, key), key)
-    return _publish(merged, delivery.rejected, out_dir, strict)
+    return _publish(merged, delivery.rejected, out_dir, inputs.strict)
 
 
 def _publish(table: DataFrame, rejected: DataFrame, out_dir: str | None, strict: bool) -> DataFrame:

@@ -19,8 +19,11 @@ TRAINING_MODES = {"held_out": ("train",), "val_in_train": SUBSETS}
 
 @dataclass(frozen=True)
 class Inputs:
+    """With ``strict``, a delivery may hold no file whose kind cannot be told."""
+
     spark: SparkSession
     data_dir: str
+    strict: bool = False
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -59,4 +62,4 @@ class Inputs:
     def _lines(self, table: str, patterns: Mapping[str, str]) -> DataFrame:
         if Location(self.spark, f"{self.data_dir}/{table}.parquet").exists():
             return self.table(table)
-        return read_lines(self.spark, find_files(self.spark, self.data_dir, patterns))
+        return read_lines(self.spark, find_files(self.spark, self.data_dir, patterns, self.strict))

@@ -4,18 +4,20 @@ The record parsers work on this form, so a delivery is treated alike whether it
 files or has already been landed as a table.
 """
 
+import re
+import warnings
 from collections.abc import Mapping, Sequence
-from fnmatch import fnmatchcase
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcast.sources.sinks import RejectedInputError
 from starcast.sources.storage import Location, materialize
 
-# The files of each kind in a delivery folder, compressed or not.
-CSV_FILES = {"pairs": "*pairs*.csv*", "train": "*train*.csv*", "val": "*val*.csv*"}
-JSON_FILES = {"photo": "*photo*.json*", "user": "*user*.json*", "business": "*business*.json*"}
+# The files of each kind in a delivery folder, compressed or not, by their path there in lower case.
+CSV_FILES = {"pairs": r"pairs.*\.csv", "train": r"train.*\.csv", "val": r"val.*\.csv"}
+JSON_FILES = {"photo": r"photo.*\.json", "user": r"user.*\.json", "business": r"business.*\.json"}
 
 FILE_ORDER = ("file_name", "line_no")
 
@@ -47,12 +49,33 @@ def read_lines(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataF
     return lines.join(offsets, split).select("kind", "file_name", line_no, "line")
 
 
-def find_files(spark: SparkSession, input_dir: str, patterns: Mapping[str, str]) -> dict[str, list[str]]:
-    """The files in ``input_dir`` that match each kind's pattern; a file counts for its first match."""
-    folder = Location(spark, str(input_dir))
-    found: dict[str, list[str]] = {kind: [] for kind in patterns}
-    for name in folder.names():
-        kinds = [kind for kind, pattern in patterns.items() if fnmatchcase(name, pattern)]
-        if kinds:
+class SkippedFileWarning(UserWarning):
+    """A delivery holds files whose kind cannot be told."""
+
+
+def find_files(
+    spark: SparkSession, input_dir: str, patterns: Mapping[str, str], strict: bool = False, claimed: Sequence[str] = ()
+) -> dict[str, list[str]]:
+    """The files of each kind in ``patterns``, in ``input_dir`` and its subfolders.
+
+    A file that matches no known kind, or several, is skipped with a warning that names it; in strict
+    mode it stops the job. Parquet tables, and the files that ``claimed`` names, are not looked at.
+    """
+    folder, known = Location(spark, str(input_dir)), {**CSV_FILES, **JSON_FILES, **patterns}
+    taken = tuple(f"{path}/" for pattern in claimed for path in Location(spark, pattern).matches())
+    found: dict[str, list[str]] = {kind: [] for kind in known}
+    skipped = []
+    for name in folder.files(but=".parquet"):
+        if f"{(folder / name).qualified()}/".startswith(taken):
+            continue
+        kinds = [kind for kind, pattern in known.items() if re.search(pattern, name.lower())]
+        if len(kinds) == 1:
             found[kinds[0]].append((folder / name).path)
-    return found
+        else:
+            skipped.append(f"{name} (could be {' or '.join(kinds)})" if kinds else f"{name} (of no known kind)")
+    if skipped:
+        problem = f"cannot tell what these files in {input_dir} hold: {', '.join(skipped)}"
+        if strict:
+            raise RejectedInputError(problem)
+        warnings.warn(problem, SkippedFileWarning, stacklevel=2)
+    return {kind: found[kind] for kind in patterns}

@@ -46,6 +46,24 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self, but: str) -> Iterator[str]:
+        """The relative paths of the visible files here and below, leaving out entries whose name ends in ``but``."""
+        for name in self.names():
+            if name.endswith(but):
+                continue
+            if self._file_system().getFileStatus((self / name)._hadoop_path()).isDirectory():
+                yield from (f"{name}/{path}" for path in (self / name).files(but))
+            else:
+                yield name
+
+    def matches(self) -> list[str]:
+        """The ``qualified`` paths that this path matches as a pattern."""
+        return [entry.getPath().toString() for entry in self._file_system().globStatus(self._qualified_path()) or ()]
+
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._qualified_path().toString()
+
     def write_table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as a new Parquet table and return a scan of it."""
         rows.write.parquet(self.path)
@@ -89,10 +107,12 @@ class Location:
         """Names of the complete versions in this folder, oldest first."""
         return [name for name in self.names() if _VERSION_NAME.fullmatch(name)]
 
+    def next_version(self) -> str:
+        return f"v{max((int(name[1:]) for name in self.versions()), default=0) + 1:08d}"
+
     def new_version(self) -> AbstractContextManager[Location]:
         """Stage the next version. Earlier versions stay readable throughout."""
-        last = max((int(name[1:]) for name in self.versions()), default=0)
-        return (self / f"v{last + 1:08d}").staged()
+        return (self / self.next_version()).staged()
 
     def latest(self) -> Location:
         """The newest complete version."""

@@ -1,10 +1,12 @@
 import csv
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from starcast.operators.components import component_roots
 from starcast.sources.sinks import publish_table, read_predictions_csv, write_predictions_csv
-from starcast.sources.storage import Location, materialize, shared_folder
+from starcast.sources.storage import Location, materialize, release, scratch, shared_folder
 from tests.odd_rows import ODD_IDS
 from tests.support import rows_of
 
@@ -35,7 +37,21 @@ def test_a_draft_is_invisible_and_never_replaces_a_rival(spark, tmp_path):
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
-    assert all(shared_folder(spark).path in file for file in materialize(spark.range(3)).inputFiles())
+    folder = shared_folder(spark).path.removeprefix("file:")
+    assert all(folder in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_loop_keeps_only_its_last_scratch_table(spark):
+    folder = Location(spark, str(Path(scratch(spark).path).parent))
+    before = len(folder.names())
+    roots = component_roots(spark.range(8).selectExpr("id", "id + 1 AS next"))
+    assert {row.root for row in roots.collect()} == {0} and len(folder.names()) == before + 1
+
+
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    table = Location(spark, str(tmp_path / "table")).write_table(spark.range(3))
+    release(table)
+    assert table.count() == 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
