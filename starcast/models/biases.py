@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import repeated_lookup
 from starcast.session import task_count
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, supersede
 
 SWEEPS = 10
 SHRINKAGE = 5.0
@@ -44,11 +44,11 @@ def fit_biases(cells: DataFrame, sweeps: int = SWEEPS, shrinkage: float = SHRINK
         repeated_lookup(centred, "user_id", tasks) as with_users,
         repeated_lookup(centred, "business_id", tasks) as with_businesses,
     ):
-        explained = centred.withColumn("bias", F.lit(0.0))
+        explained = users = centred.withColumn("bias", F.lit(0.0))
         for sweep in range(1, sweeps + 1):
             businesses = solve(explained, "business_id")
             if sweep == sweeps:
                 businesses = materialize(businesses)
-            users = materialize(solve(with_businesses(businesses.drop("n_ratings")), "user_id"))
+            users = supersede(users, solve(with_businesses(businesses.drop("n_ratings")), "user_id"))
             explained = with_users(users.drop("n_ratings"))
     return Biases(mean, users, businesses)

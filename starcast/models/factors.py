@@ -1,22 +1,24 @@
-"""A latent factor model: user and business offsets, and MLlib's ALS on what they leave over."""
+"""A latent factor model: user and business offsets, and alternating least squares on what they leave over.
+
+An id's normal equations are sums over its ratings, so they are aggregated in parts and solved once.
+However many ratings an id has, they never meet in one task.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.scores import FALLBACK_RATING
 from starcast.models.biases import fit_biases
-from starcast.operators.ordering import number_rows
-from starcast.operators.ratings import PAIR, rating_matrix, user_mean_rating
-from starcast.operators.skew import lookup
-from starcast.session import run_together, task_count
-from starcast.sources.storage import materialize
-
-RATINGS_PER_SLOT = 100_000
+from starcast.operators.ratings import PAIR, distinct_businesses, rating_matrix, user_mean_rating
+from starcast.operators.skew import lookup, repeated_lookup
+from starcast.session import task_count
+from starcast.sources.storage import materialize, supersede
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,6 @@ class FactorModel:
     @classmethod
     def fit(cls, ratings: DataFrame, setting: FactorSetting = FactorSetting()) -> FactorModel:
         """Learn from the last rating of each pair."""
-        spark = ratings.sparkSession
         matrix = materialize(rating_matrix(ratings))
         cells = matrix.select(*PAIR, "stars")
         once_each = cells.withColumns({"n_ratings": F.lit(1), "total_stars": F.col("stars")})
@@ -50,32 +51,17 @@ class FactorModel:
             businesses = biases.businesses.selectExpr("business_id", "0d business_bias", "array(0d) business_factors")
             return cls(0.0, users, businesses)
 
-        user_slots, business_slots = run_together(
-            spark, lambda: _slots(biases.users, "user"), lambda: _slots(biases.businesses, "business")
-        )
-        sides = {"user": user_slots, "business": business_slots}
-        first_slots = [(slots.where("share = 0").drop("share"), f"{side}_id") for side, slots in sides.items()]
-        residual = F.col("stars") - biases.global_mean - F.col("user_bias") - F.col("business_bias")
-        examples = lookup(cells, *first_slots).select(
-            *[(F.col(f"{side}_slot") + F.pmod(F.xxhash64(*PAIR), f"{side}_shares")).alias(side) for side in sides],
-            residual.alias("rest"),
+        users, businesses = (
+            table.select(f"{side}_id", F.col("bias").alias(f"{side}_bias"))
+            for side, table in (("user", biases.users), ("business", biases.businesses))
         )
-        blocks = task_count(spark, cells.count(), least=50_000, most=2_000_000)
-        fitted = ALS(
-            userCol="user",
-            itemCol="business",
-            ratingCol="rest",
-            rank=setting.rank,
-            regParam=setting.regularization,
-            maxIter=setting.iterations,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-            seed=0,
-        ).fit(materialize(examples))
+        rest = F.col("stars") - biases.global_mean - F.col("user_bias") - F.col("business_bias")
+        examples = lookup(cells, (users, "user_id"), (businesses, "business_id")).select(*PAIR, rest.alias("rest"))
+        user_factors, business_factors = _alternate(materialize(examples), setting)
 
         user_means = user_mean_rating(matrix).select("user_id", "user_mean")
-        per_user = _per_id(user_slots, "user", fitted.userFactors, setting.rank).join(user_means, "user_id")
-        per_business = _per_id(business_slots, "business", fitted.itemFactors, setting.rank)
+        per_user = users.join(user_factors.toDF("user_id", "user_factors"), "user_id").join(user_means, "user_id")
+        per_business = businesses.join(business_factors.toDF("business_id", "business_factors"), "business_id")
         return cls(biases.global_mean, materialize(per_user), materialize(per_business))
 
     def predict(self, requests: DataFrame, fallback: float = FALLBACK_RATING) -> DataFrame:
@@ -93,24 +79,34 @@ class FactorModel:
         return rows.select(*requests.columns, branch.alias("branch"), prediction.alias("prediction"))
 
 
-def _slots(biases: DataFrame, side: str) -> DataFrame:
-    """The integer ids that ALS needs for one side, one row per slot.
-
-    ALS solves each id in one task, so an id with very many ratings gets several consecutive slots,
-    each with a share of its ratings.
-    """
-    shares = F.ceil(F.col("n_ratings") / RATINGS_PER_SLOT)
-    rows = biases.select(
-        f"{side}_id",
-        F.col("bias").alias(f"{side}_bias"),
-        shares.alias(f"{side}_shares"),
-        F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
-    )
-    return number_rows(rows, [f"{side}_id", "share"], f"{side}_slot")[0]
-
-
-def _per_id(slots: DataFrame, side: str, factors: DataFrame, rank: int) -> DataFrame:
-    """Each id's bias and the mean of its slots' factors."""
-    means = F.array(*[F.avg(F.col("features")[index]) for index in range(rank)])
-    per_slot = slots.join(factors.withColumnRenamed("id", f"{side}_slot"), f"{side}_slot")
-    return per_slot.groupBy(f"{side}_id", f"{side}_bias").agg(means.alias(f"{side}_factors"))
+def _alternate(examples: DataFrame, setting: FactorSetting) -> tuple[DataFrame, DataFrame]:
+    """The ``factors`` of the users and of the businesses that explain ``rest``, starting from hashes of the ids."""
+    seeds = [F.xxhash64("business_id", F.lit(index)) / float(1 << 63) for index in range(setting.rank)]
+    users = businesses = distinct_businesses(examples).withColumn("factors", F.array(*seeds))
+    tasks = task_count(examples.sparkSession, examples.count(), least=50_000, most=2_000_000)
+    with (
+        repeated_lookup(examples, "user_id", tasks) as with_users,
+        repeated_lookup(examples, "business_id", tasks) as with_businesses,
+    ):
+        for _ in range(setting.iterations):
+            users = supersede(users, _least_squares(with_businesses(businesses), "user_id", setting))
+            businesses = supersede(businesses, _least_squares(with_users(users), "business_id", setting))
+    return users, businesses
+
+
+def _least_squares(examples: DataFrame, key: str, setting: FactorSetting) -> DataFrame:
+    """Each id's best ``factors`` given the other side's, with a penalty that grows with its ratings."""
+    rank, other = setting.rank, [F.col("factors")[index] for index in range(setting.rank)]
+    upper = np.triu_indices(rank)
+    gram = [F.sum(other[i] * other[j] + setting.regularization * int(i == j)) for i, j in zip(*upper)]
+    moments = [F.sum(factor * F.col("rest")) for factor in other]
+
+    def solve(sums: pa.Array) -> pa.Array:
+        sums = sums.flatten().to_numpy().reshape(len(sums), -1)
+        matrices = np.empty((len(sums), rank, rank))
+        matrices[:, *upper] = matrices[:, *upper[::-1]] = sums[:, :-rank]
+        solutions = np.linalg.solve(matrices, sums[:, -rank:, None]).ravel()
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * rank, solutions)
+
+    summed = examples.groupBy(key).agg(F.array(*gram, *moments).alias("sums"))
+    return summed.select(key, F.arrow_udf(solve, "array<double>")("sums").alias("factors"))

@@ -3,12 +3,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.models import factors
 from starcast.models.factors import FactorModel, FactorSetting
 from starcast.operators.components import rating_components
 from starcast.operators.evaluation import rmse
 from starcast.plans import rating_structure
-from tests.support import ratings_frame, requests_frame, rows_of
+from tests.brute_force import random_ratings
+from tests.support import assert_same_rows, ratings_frame, requests_frame, rows_of
 
 
 def test_a_long_path_is_one_component(spark, as_if_large):
@@ -26,8 +26,7 @@ def test_factors_beat_the_mean_on_held_out_ratings(spark, data_dir):
     assert error <= 0.92 * spread
 
 
-def test_factors_learn_tastes_that_offsets_cannot_also_with_split_ids(spark, monkeypatch):
-    monkeypatch.setattr(factors, "RATINGS_PER_SLOT", 25)
+def test_factors_learn_tastes_that_offsets_cannot_also_with_split_ids(spark, as_if_large):
     ratings = [(f"u{u}", f"b{b}", 5.0 if u % 2 == b % 2 else 1.0) for u in range(60) for b in range(12) if u or b > 1]
     ratings += [("fickle", "b0", 1.0), ("fickle", "b0", 4.0)]
     model = FactorModel.fit(ratings_frame(spark, ratings), FactorSetting(rank=2, regularization=0.05))
@@ -40,6 +39,18 @@ def test_factors_learn_tastes_that_offsets_cannot_also_with_split_ids(spark, mon
     ]
 
 
+def test_factors_are_the_same_whether_hot_ids_are_split_or_whole(spark, request):
+    ratings = ratings_frame(spark, random_ratings(3))
+
+    def scores():
+        model = FactorModel.fit(ratings, FactorSetting(iterations=2))
+        return rows_of(model.predict(ratings).select("line_no", "prediction"))
+
+    whole = scores()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(scores(), whole)
+
+
 def test_without_usable_ratings_every_user_is_cold(spark):
     model = FactorModel.fit(ratings_frame(spark, [("u", "b", None)]))
     assert rows_of(model.predict(requests_frame(spark, [("u", "b")]))) == [(1, "u", "b", "cold_user", 3.7)]
