@@ -7,7 +7,7 @@ from starcast.functions.correlation import most_similar_first
 from starcast.functions.scores import NEIGHBOR_COUNT, comparable
 from starcast.operators.ordering import top_per_group
 from starcast.operators.ratings import PAIR
-from starcast.operators.skew import lookup, narrow
+from starcast.operators.skew import join_on_pair, lookup, narrow
 
 LIST_LENGTH = 10
 
@@ -30,10 +30,8 @@ def neighbor_candidates(
     similarities = narrow(similarities.select("business_id", "neighbor_id", "similarity"), pairs, "business_id")
 
     def through_history(wanted: DataFrame, rated: DataFrame) -> DataFrame:
-        # Spark sorts by a prefix of the first join key. Unlike a business id, this hash rarely ties.
-        keys, sort_key = ["business_id", "neighbor_id"], F.xxhash64("business_id", "neighbor_id").alias("sort_key")
-        walked = lookup(wanted, (rated, "user_id")).select(sort_key, "*")
-        return walked.join(similarities.select(sort_key, "*"), ["sort_key", *keys]).drop("sort_key")
+        walked = lookup(wanted, (rated, "user_id"))
+        return join_on_pair(walked, similarities, {"business_id": wanted, "neighbor_id": rated}, by="user_id")
 
     if long_histories is None:
         candidates = through_history(pairs, history)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.validity import is_usable, reject_reason
 from starcast.operators.ordering import number_rows
-from starcast.operators.skew import join_changes, lookup
+from starcast.operators.skew import lookup, narrow
 from starcast.sources.storage import materialize
 
 PAIR = ["user_id", "business_id"]
@@ -51,12 +51,11 @@ def rating_matrix(ratings: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return ratings.groupBy(PAIR).agg(*last, *totals)
 
 
-def merge_matrices(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The cells after a later ``batch`` of cells, each with its ``old_stars`` (null if new)."""
+def changed_cells(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The cells of a later ``batch`` once merged with the stored ones, each with its ``old_stars`` (null if new)."""
     old = stored.select(*PAIR, *[F.col(name).alias(f"old_{name}") for name in ("stars", *_TOTALS)])
-    totals = [(F.zeroifnull(f"old_{name}") + F.zeroifnull(name)).alias(name) for name in _TOTALS]
-    stars = F.coalesce("stars", "old_stars").alias("stars")
-    return join_changes(old, batch, PAIR).select(*PAIR, stars, *totals, "old_stars")
+    totals = [(F.zeroifnull(f"old_{name}") + F.col(name)).alias(name) for name in _TOTALS]
+    return batch.join(narrow(old, batch, PAIR), PAIR, "left").select(*PAIR, "stars", *totals, "old_stars")
 
 
 def distinct_users(ratings: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ square of a user's history. It is kept in hand without dropping a rating:
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.correlation import SUM_COLUMNS, pearson_from_sums, pearson_terms
 from starcast.functions.records import as_rows
 from starcast.operators.ratings import PAIR, distinct_businesses
-from starcast.operators.skew import join_changes, lookup
+from starcast.operators.skew import lookup, narrow
 from starcast.session import task_count
 from starcast.sources.storage import materialize
 
@@ -129,19 +129,23 @@ def correlated_businesses(
         cells = lookup(cells, (flagged, "business_id"), how="left").fillna({focus: False})
 
     dominant_history = max(histories.tiling.size, math.sqrt(_DOMINANT_SHARE * histories.short_work))
-    if histories.longest > dominant_history:
+    if histories.tiling.across_tiles and histories.longest > dominant_history:
         dominant = histories.long.where(F.col("history") > dominant_history)
         sums = _sums_around_dominant_users(cells, dominant, histories.tiling, focus)
     else:
         sums = pair_sums(cells, histories, focus)
 
-    both_ways = [
+    return both_ways(_similarities(sums.where(F.col("n_common") > 1)), F.col("similarity") != 0)
+
+
+def both_ways(similarities: DataFrame, condition: Column | None = None) -> DataFrame:
+    """``business_id, neighbor_id, n_common, similarity`` from either side of the pairs that meet ``condition``."""
+    sides = as_rows([
         dict(zip(_NEIGHBOR_COLUMNS, map(F.col, (*ids, "n_common", "similarity"))))
         for ids in (BUSINESS_PAIR, reversed(BUSINESS_PAIR))
-    ]
-    # A filter here would be pushed below the projection and repeat the whole formula.
-    non_zero = F.when(F.col("similarity") != 0, as_rows(both_ways))
-    return _similarities(sums.where(F.col("n_common") > 1)).select(F.inline(non_zero))
+    ])
+    # A filter would be pushed below the projection of the similarity, and repeat its whole formula.
+    return similarities.select(F.inline(sides if condition is None else F.when(condition, sides)))
 
 
 def _sums_around_dominant_users(
@@ -217,15 +221,15 @@ def co_ratings(business_pairs: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def sum_changes(merged_cells: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
+def sum_changes(merged_cells: DataFrame, batch_cells: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """By how much a batch changes the Pearson sums of each pair it touches.
 
-    ``merged_cells`` comes from ``merge_matrices``. Only pairs with a new or changed rating are formed.
+    ``batch_cells`` come from ``changed_cells``, and ``merged_cells`` are all cells in the same form.
+    Only pairs with a new or changed rating are formed.
     """
-    cells = merged_cells.select(
-        *PAIR, "stars", "old_stars", (~F.col("stars").eqNullSafe(F.col("old_stars"))).alias("changed")
-    )
-    active = cells.where("changed").select("user_id").distinct()
+    is_changed = ~F.col("stars").eqNullSafe(F.col("old_stars"))
+    cells = merged_cells.select(*PAIR, "stars", "old_stars", is_changed.alias("changed"))
+    active = batch_cells.where(is_changed).select("user_id").distinct()
     cells = materialize(lookup(cells, (active, "user_id"), how="left_semi"))
     pairs = pair_by_rater(cells, measure_histories(cells, tiling), "changed")
 
@@ -244,11 +248,9 @@ def sum_changes(merged_cells: DataFrame, tiling: Tiling = Tiling()) -> DataFrame
     return ordered.groupBy(BUSINESS_PAIR).agg(*changes)
 
 
-def apply_sum_changes(sums: DataFrame, changes: DataFrame) -> DataFrame:
-    """All pairs with sums and ``similarity`` after ``changes``, plus ``old_similarity`` and ``touched``."""
-    old = sums.select(*BUSINESS_PAIR, *SUM_COLUMNS, F.col("similarity").alias("old_similarity"))
-    renamed = changes.withColumnsRenamed({name: f"{name}_change" for name in SUM_COLUMNS})
-    added = [(F.zeroifnull(name) + F.zeroifnull(f"{name}_change")).alias(name) for name in SUM_COLUMNS]
-    touched = F.col("n_common_change").isNotNull().alias("touched")
-    merged = join_changes(old, renamed, BUSINESS_PAIR).select(*BUSINESS_PAIR, *added, "old_similarity", touched)
-    return merged.withColumn("similarity", pearson_from_sums())
+def changed_sums(sums: DataFrame, changes: DataFrame) -> DataFrame:
+    """The pairs of ``changes`` with their new sums and ``similarity``, and their ``old_similarity``."""
+    old = sums.select(*BUSINESS_PAIR, *[F.col(name).alias(f"old_{name}") for name in (*SUM_COLUMNS, "similarity")])
+    added = [(F.zeroifnull(f"old_{name}") + F.col(name)).alias(name) for name in SUM_COLUMNS]
+    merged = changes.join(narrow(old, changes, BUSINESS_PAIR), BUSINESS_PAIR, "left")
+    return merged.select(*BUSINESS_PAIR, *added, "old_similarity").withColumn("similarity", pearson_from_sums())

@@ -1,6 +1,6 @@
 """Joins that stay balanced under a hot key, and that move no large table for the sake of a small one."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +56,32 @@ def narrow(table: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:
     return table.join(F.broadcast(rows.select(keys).distinct()), keys, "left_semi")
 
 
-def join_changes(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A full outer join on unique keys. Changes that pass the size check leave ``stored`` unshuffled."""
-    keys = list(keys)
-    if not fits_broadcast(changes):
-        return stored.join(changes, keys, "full")
-    added = changes.join(narrow(stored.select(keys), changes, keys), keys, "left_anti")
-    return stored.join(F.broadcast(changes), keys, "left").unionByName(added, allowMissingColumns=True)
+def join_on_pair(rows: DataFrame, table: DataFrame, origins: Mapping[str, DataFrame], by: str) -> DataFrame:
+    """An inner join on two keys, for ``rows`` that are too costly to count first.
+
+    ``origins`` has for each key a table in which it occurs at least as often as any of its pairs does
+    in ``rows``. Where both keys are hot there, the pair's rows are dealt into slices by the column ``by``.
+    """
+    keys, hot = list(origins), {}
+    for key, origin in origins.items():
+        counted = _hot_keys(origin, [key]).toArrow()
+        if len(counted) == 0:
+            break
+        hot[key] = rows.sparkSession.createDataFrame(counted).toDF("_hot", f"_slices_{key}")
+
+    def with_slice(side: DataFrame, choice: Column) -> DataFrame:
+        for key, slices in hot.items():
+            side = side.join(F.broadcast(slices), F.xxhash64(key) == F.col("_hot"), "left").drop("_hot")
+        counts = [f"_slices_{key}" for key in hot]
+        fewest = F.least(*[F.coalesce(count, F.lit(1)) for count in counts])
+        return side.withColumn("_slices", fewest).withColumn("_slice", choice).drop("_slices", *counts)
+
+    if len(hot) == len(keys):
+        rows = with_slice(rows, F.pmod(F.xxhash64(by), "_slices"))
+        table, keys = with_slice(table, F.expr("explode(sequence(0, _slices - 1))")), [*keys, "_slice"]
+    # Spark sorts by a prefix of the first join key. Unlike an id, this hash rarely ties.
+    rows, table = (side.select(F.xxhash64(*keys).alias("_sort_key"), "*") for side in (rows, table))
+    return rows.join(table, ["_sort_key", *keys]).drop("_sort_key", "_slice")
 
 
 @contextmanager

@@ -17,3 +17,8 @@ def sql_for(name):
 @pytest.mark.parametrize("name", [name for name in JOBS if sql_for(name)])
 def test_job_matches_its_sql(spark, odd_dir, name):
     assert_matches_sql(JOBS[name](spark, odd_dir), sql_for(name), odd_dir)
+
+
+@pytest.mark.parametrize("name", ["training_features", "bias_baseline", "refresh_similarity", "refresh_predictions"])
+def test_job_matches_its_sql_on_the_paths_of_large_inputs(spark, planted_dir, as_if_large, name):
+    assert_matches_sql(JOBS[name](spark, planted_dir), sql_for(name), planted_dir)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ordering import number_rows
 from starcast.operators.ratings import consecutive_folds, users_by_business
-from starcast.operators.skew import fits_broadcast, join_changes, lookup
+from starcast.operators.skew import fits_broadcast, join_on_pair, lookup
 from tests.support import assert_same_rows, ratings_frame, rows_of
 
 
@@ -36,12 +36,17 @@ def test_few_rows_against_a_large_table_equal_a_plain_join(spark, skewed, how):
     assert_same_rows(rows_of(lookup(skewed, (table, "key"), how=how)), rows_of(skewed.join(table, "key", how)))
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_joining_changes_equals_a_full_join(spark, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
-    stored, changes = spark.range(6).selectExpr("id", "id AS old"), spark.range(4, 9).selectExpr("id", "-id AS new")
-    assert_same_rows(rows_of(join_changes(stored, changes, ["id"])), rows_of(stored.join(changes, "id", "full")))
+def test_a_pair_that_everyone_rated_is_spread_over_tasks(spark, as_if_large):
+    walked = spark.range(4_000).selectExpr("id AS user_id", "if(id % 9 = 0, id, 1) AS business_id", "2L AS neighbor_id")
+    similarities = spark.range(1_000).selectExpr("id AS business_id", "2L AS neighbor_id", "id / 1000 AS similarity")
+    joined = join_on_pair(walked, similarities, {"business_id": walked, "neighbor_id": walked}, by="user_id")
+    assert_same_rows(rows_of(joined), rows_of(walked.join(similarities, ["business_id", "neighbor_id"])))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert max(per_task) < sum(per_task) / 4
 
 
 def test_a_large_table_fails_the_broadcast_check(spark):
