@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from starcast.operators.ratings import (
 )
 from starcast.operators.similarity import Tiling, correlated_businesses, measure_histories
 from starcast.operators.skew import lookup
+from starcast.session import run_together
+from starcast.sources.buckets import BucketedTable
 from starcast.sources.storage import Location, materialize
 
 CF_SCORE = "item_based_prediction"
@@ -56,21 +59,18 @@ class Neighborhood:
         if histories.long is not None:
             # Long and short histories read the similarities separately.
             similarities = materialize(similarities)
+        return cls.from_similarities(cells, similarities, histories.long)
+
+    @classmethod
+    def from_similarities(
+        cls, cells: DataFrame, similarities: DataFrame, long_histories: DataFrame | None = None
+    ) -> Neighborhood:
+        """From a ``rating_matrix`` and its positive similarities, both ways."""
         users = user_mean_rating(cells).select("user_id", F.col("n_ratings").alias("user_ratings"), "user_mean")
         businesses = business_mean_rating(cells).select(
             "business_id", F.col("n_ratings").alias("business_ratings"), "business_mean"
         )
-        return cls(cells, users, businesses, similarities, histories.long)
-
-    def save(self, folder: Location) -> None:
-        for field in fields(self):
-            table = getattr(self, field.name)
-            if table is not None:
-                (folder / field.name).write_table(table)
-
-    @classmethod
-    def load(cls, folder: Location) -> Neighborhood:
-        return cls(**{name: (folder / name).read_table() for name in folder.names()})
+        return cls(cells, users, businesses, similarities, long_histories)
 
     def candidates(self, requests: DataFrame) -> DataFrame:
         """Per distinct requested pair, every positively similar business that the user rated."""
@@ -91,6 +91,32 @@ class Neighborhood:
         return self.with_means(requests, neighbor_means).withColumns(scores)
 
 
+class SavedNeighborhood:
+    """A neighbourhood whose tables are laid out by the id that each is looked up by, for many small batches."""
+
+    _KEYS = {
+        "cells": "user_id",
+        "user_means": "user_id",
+        "long_histories": "user_id",
+        "business_means": "business_id",
+        "similarities": "business_id",
+    }
+
+    def __init__(self, folder: Location) -> None:
+        self.tables = {name: BucketedTable.open(folder / name) for name in folder.names()}
+
+    @classmethod
+    def save(cls, neighborhood: Neighborhood, folder: Location) -> None:
+        tables = {name: table for name, table in vars(neighborhood).items() if table is not None}
+        writes = [partial(BucketedTable.write, table, cls._KEYS[name], folder / name) for name, table in tables.items()]
+        run_together(folder.spark, *writes)
+
+    def predict(self, requests: DataFrame, rule: ScoreRule = ScoreRule()) -> DataFrame:
+        """``Neighborhood.predict``, reading only the buckets of the requests' users and businesses."""
+        needed = {name: table.around(requests) for name, table in self.tables.items()}
+        return Neighborhood(**needed).predict(requests, rule)
+
+
 def predict_ratings(ratings: DataFrame, requests: DataFrame, rule: ScoreRule = ScoreRule()) -> DataFrame:
     """Learn from ``ratings`` just what scoring ``requests`` needs, and score them."""
     return Neighborhood.fit(ratings, targets=requests).predict(requests, rule)

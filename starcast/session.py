@@ -1,8 +1,9 @@
 """Session settings, and helpers that size work to the cluster at hand."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,11 +19,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # The feed's de-duplication remembers every rating id, so its state must live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -32,6 +28,19 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``settings`` that the session has not set itself, until the block ends."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def task_count(spark: SparkSession, work: float, *, least: int, most: int) -> int:
     """How many tasks should share ``work`` units.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.models.boosted_trees import MODEL_SCORE, fit_model
-from starcast.models.settings import DEFAULT_SETTING, TreeSetting
+from starcast.models.settings import SHORT_SETTING, TreeSetting
 from starcast.operators.evaluation import rmse
 from starcast.operators.features import FeatureTables
 from starcast.operators.ratings import PAIR, distinct_pairs, union_ratings, usable
@@ -26,7 +26,7 @@ def stream_model_refresh(
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = Pace(),
-    setting: TreeSetting = DEFAULT_SETTING,
+    setting: TreeSetting = SHORT_SETTING,
     min_growth: float = MIN_GROWTH,
 ) -> DataFrame:
     """Refit on the training ratings plus the feed whenever they have grown by the share ``min_growth``.

@@ -5,18 +5,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from starcast.session import configured
 from starcast.sources.storage import Location
 
+FILES_PER_BATCH = 64
+# The feed's de-duplication remembers every rating id, so its state must live off the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream is consumed.
 
     By default a job takes what has arrived and returns, to be called again later with the same
-    output folder. With an ``interval``, such as ``"1 minute"``, it keeps running.
+    output folder. With an ``interval``, such as ``"1 minute"``, it keeps running. A backlog is
+    worked off in batches of ``files_per_batch``.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
     interval: str | None = None
 
 
@@ -38,7 +49,9 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], out
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_cached).trigger(**trigger)
-    query = writer.option("checkpointLocation", (output / "progress").path).start()
+    # A query keeps the settings that it starts with.
+    with configured(stream.sparkSession, STATE_SETTINGS):
+        query = writer.option("checkpointLocation", (output / "progress").path).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from starcast.models.neighborhood import CF_SCORE, Neighborhood, SavedNeighborhood
 from starcast.plans import feature_steps, feature_tables, item_cf, rating_tables
+from starcast.sources import buckets
+from starcast.sources.storage import Location
+from tests.brute_force import BruteForce, random_ratings
+from tests.support import ratings_frame, requests_frame
 
 
 @pytest.fixture
@@ -35,3 +40,13 @@ def test_the_wide_friends_column_is_not_read_for_the_model(spark, small_dir, pla
 def test_filters_reach_the_scans(spark, small_dir, plan_of):
     assert re.search(r"PushedFilters: .*In\(label", plan_of(feature_tables.photo_counts(spark, small_dir)))
     assert re.search(r"PushedFilters: .*LessThan\(stars", plan_of(rating_tables.distinct_users(spark, small_dir)))
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 12)
+    folder, ratings = Location(spark, str(tmp_path)), random_ratings(1)
+    SavedNeighborhood.save(Neighborhood.fit(ratings_frame(spark, ratings)), folder)
+    scored = SavedNeighborhood(folder).predict(requests_frame(spark, [("u1", "b2")]))
+    plan = plan_of(scored)
+    assert len(re.findall(r"PartitionFilters: .*bucket#\d+ = \d+", plan)) == plan.count(") Scan parquet") >= 4
+    assert scored.first()[CF_SCORE] == pytest.approx(BruteForce(ratings).score("u1", "b2"))
