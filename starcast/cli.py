@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.catalog import JOBS
 from starcast.functions.scores import CF_WEIGHT, FALLBACK_RATING, MEAN_WEIGHTS, NEIGHBOR_COUNT, ScoreRule
 from starcast.models.settings import FOLDS, FULL_GRID, QUICK_GRID
+from starcast.operators.features import EXTRA_USER_FEATURES, FeatureChoice
 from starcast.plans.blending import BlendOptions, blend_files
 from starcast.plans.item_cf import predict_files
 from starcast.plans.tree_model import tuned_setting
@@ -17,7 +18,7 @@ from starcast.sources.sinks import RejectedInputError, publish_table
 from starcast.sources.storage import clear_scratch
 
 _GRIDS = {"quick": QUICK_GRID, "full": FULL_GRID}
-_JOB_OPTIONS = {"strict": "--strict", "setting": "--tuning", "model_dir": "--model"}
+_JOB_OPTIONS = {"strict": "--strict", "setting": "--tuning", "model_dir": "--model", "choice": "feature options"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,7 +46,12 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     common.add_argument("--out", required=True, help="folder to publish the result in")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
 
-    run = commands.add_parser("run", parents=[common], help="run one job on a data folder")
+    features = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    features.add_argument("--categories", dest="n_categories", type=int, help="number of category indicators")
+    features.add_argument("--photo-labels", nargs="+", help="labels of the photos that count")
+    features.add_argument("--user-extras", nargs="+", choices=EXTRA_USER_FEATURES, help="further user features")
+
+    run = commands.add_parser("run", parents=[common, features], help="run one job on a data folder")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables or files")
     run.add_argument("--strict", action="store_true", help="stop on unusable input instead of setting it aside")
@@ -60,10 +66,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     scoring.add_argument("--weights", type=float, nargs=3, default=MEAN_WEIGHTS, help="neighbour, user, business")
     scoring.add_argument("--fallback", type=float, default=FALLBACK_RATING, help="rating given without evidence")
 
-    blend = commands.add_parser("blend", parents=[scoring], help="the whole job, from raw files to predictions")
+    blend = commands.add_parser("blend", parents=[scoring, features], help="the whole job, from raw files")
     blend.add_argument("--input", required=True, help="folder with the rating and profile files")
     blend.add_argument("--cf-weight", type=float, default=CF_WEIGHT, help="share of the neighbourhood score")
-    blend.add_argument("--grid", choices=_GRIDS, default="quick")
+    blend.add_argument("--grid", choices=_GRIDS, default="full")
+    blend.add_argument("--tuning", metavar="DIR", help="skip the search and use the setting that tune_model published")
     blend.add_argument("--folds", type=int, default=FOLDS)
     blend.set_defaults(run=_run_blend)
 
@@ -73,6 +80,8 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     item_cf.set_defaults(run=_run_item_cf)
 
     arguments = parser.parse_args(argv)
+    chosen = {name: value for name, value in vars(arguments).items() if name in vars(FeatureChoice())}
+    arguments.choice = FeatureChoice(**chosen) if chosen else None
     if arguments.command == "run":
         for name, flag in _JOB_OPTIONS.items():
             if getattr(arguments, name) and name not in inspect.signature(JOBS[arguments.job]).parameters:
@@ -91,8 +100,15 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 
 def _run_blend(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    grid = _GRIDS[arguments.grid]
-    options = BlendOptions(arguments.cf_weight, _rule(arguments), grid, arguments.folds, arguments.strict)
+    options = BlendOptions(
+        cf_weight=arguments.cf_weight,
+        rule=_rule(arguments),
+        grid=_GRIDS[arguments.grid],
+        folds=arguments.folds,
+        strict=arguments.strict,
+        features=arguments.choice or FeatureChoice(),
+        setting=arguments.tuning and tuned_setting(spark, arguments.tuning),
+    )
     return blend_files(spark, arguments.input, arguments.pairs, arguments.out, options)
 
 

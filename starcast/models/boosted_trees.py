@@ -1,18 +1,21 @@
-"""The rating model: MLlib gradient-boosted trees, with all that scoring needs to use them."""
+"""The rating model: gradient-boosted trees, with all that scoring needs to use them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starcast.models.settings import DEFAULT_SETTING, MAX_BINS, TreeSetting, min_leaf_rows
+from starcast.models.boosting import Fit, grow
+from starcast.models.settings import DEFAULT_SETTING, TreeSetting
 from starcast.models.training_set import TrainingSet
+from starcast.models.trees import Trees
 from starcast.operators.features import FeatureChoice, FeatureTables
-from starcast.operators.vectors import assemble_features
+from starcast.operators.vectors import filled
 from starcast.sources.storage import Location, temporary_folder
 
 MODEL_SCORE = "model_prediction"
@@ -22,7 +25,7 @@ MODEL_SCORE = "model_prediction"
 class RatingModel:
     """``fill_values`` gives the feature order and what stands in for each missing value."""
 
-    trees: GBTRegressionModel
+    trees: Trees
     setting: TreeSetting
     vocabulary: list[str]
     choice: FeatureChoice
@@ -37,28 +40,21 @@ class RatingModel:
         choice: FeatureChoice = FeatureChoice(),
     ) -> RatingModel:
         """``vocabulary`` and ``choice`` are those that the training rows were built with."""
-        examples = _with_vector(training.rows, training.fill_values)
-        estimator = GBTRegressor(
-            labelCol="stars",
-            predictionCol=MODEL_SCORE,
-            lossType="squared",
-            maxIter=setting.n_trees,
-            maxDepth=setting.max_depth,
-            # MLlib fits its trees to the gradient of the squared error, which is twice the residual.
-            stepSize=setting.learning_rate / 2,
-            maxBins=MAX_BINS,
-            minInstancesPerNode=min_leaf_rows(training.n_rows),
-            checkpointInterval=25,
-            seed=0,
-        )
-        return cls(estimator.fit(examples), setting, list(vocabulary), choice, training.fill_values)
+        (grown,) = grow(training, [Fit(setting)])
+        return cls(grown.trees, setting, list(vocabulary), choice, training.fill_values)
 
     def predict(self, featured_rows: DataFrame) -> DataFrame:
         """Add the unclipped ``model_prediction`` to rows that hold the model's features."""
-        return self.trees.transform(_with_vector(featured_rows, self.fill_values)).drop("features")
+        trees = self.trees
+
+        def scores(*columns: pa.Array) -> pa.Array:
+            return pa.array(trees.predict(np.array(columns)))
+
+        inputs = [filled(name, value) for name, value in self.fill_values.items()]
+        return featured_rows.withColumn(MODEL_SCORE, F.arrow_udf(scores, "double")(*inputs))
 
     def save(self, folder: Location) -> None:
-        self.trees.save((folder / "trees").path)
+        (folder / "trees.json").write_json(self.trees.to_json())
         inputs = {
             "setting": asdict(self.setting),
             "vocabulary": self.vocabulary,
@@ -69,8 +65,7 @@ class RatingModel:
 
     @classmethod
     def load(cls, folder: Location) -> RatingModel:
-        inputs = (folder / "inputs.json").read_json()
-        trees = GBTRegressionModel.load((folder / "trees").path)
+        inputs, trees = (folder / "inputs.json").read_json(), Trees.from_json((folder / "trees.json").read_json())
         setting, choice = TreeSetting(**inputs["setting"]), FeatureChoice(**inputs["choice"])
         return cls(trees, setting, inputs["vocabulary"], choice, inputs["fill_values"])
 
@@ -80,7 +75,3 @@ def fit_model(ratings: DataFrame, tables: FeatureTables, setting: TreeSetting =
     with temporary_folder(ratings.sparkSession) as folder:
         training = TrainingSet.of(tables.attach(ratings), tables.features, folder)
         return RatingModel.fit(training, tables.vocabulary, setting, tables.choice)
-
-
-def _with_vector(rows: DataFrame, fill_values: dict[str, float]) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(assemble_features(fill_values)))

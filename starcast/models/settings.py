@@ -3,21 +3,27 @@
 from dataclasses import dataclass
 from itertools import product
 
+# Single ratings are noisy, and with much smaller leaves long fits of deep trees learn that noise.
+MIN_LEAF_ROWS = 100
 MAX_BINS = 32
-MAX_DEPTH = 8
 
 
 @dataclass(frozen=True)
 class TreeSetting:
-    """Each tree after the first adds ``learning_rate`` times the mean residual of a leaf."""
+    """Starting from the mean label, each tree adds ``learning_rate`` times the mean residual of a leaf.
+
+    A leaf holds at least ``min_leaf_rows``. A feature can be split at ``max_bins`` of its quantiles.
+    """
 
     learning_rate: float
     n_trees: int
     max_depth: int
+    min_leaf_rows: int = MIN_LEAF_ROWS
+    max_bins: int = MAX_BINS
 
     def __post_init__(self) -> None:
-        if not (0 < self.learning_rate <= 1 and self.n_trees >= 1 and 1 <= self.max_depth <= MAX_DEPTH):
-            raise ValueError(f"need a rate in (0, 1], at least one tree and a depth of 1 to {MAX_DEPTH}: {self}")
+        if not 0 < self.learning_rate <= 1 or min(self.n_trees, self.max_depth, self.min_leaf_rows, self.max_bins) < 1:
+            raise ValueError(f"need a rate in (0, 1], and all counts must be positive: {self}")
 
 
 @dataclass(frozen=True)
@@ -25,23 +31,20 @@ class Grid:
     learning_rates: tuple[float, ...]
     tree_counts: tuple[int, ...]
     depths: tuple[int, ...]
+    min_leaf_rows: int = MIN_LEAF_ROWS
+    max_bins: int = MAX_BINS
 
     def settings(self) -> list[TreeSetting]:
-        return [TreeSetting(*values) for values in product(self.learning_rates, self.tree_counts, self.depths)]
+        searched = product(self.learning_rates, self.tree_counts, self.depths)
+        return [TreeSetting(*values, self.min_leaf_rows, self.max_bins) for values in searched]
 
 
-# The exhaustive search: learning rates, numbers of trees and depths, and its number of folds.
+# The standard search: learning rates, numbers of trees and depths, and its number of folds.
 FULL_GRID = Grid((0.01, 0.05, 0.1), (200, 300, 400), (5, 6, 7))
 FOLDS = 5
+# The setting of that grid that a model is trained with if no search has named one.
+DEFAULT_SETTING = TreeSetting(learning_rate=0.05, n_trees=200, max_depth=5)
 
-# Every tree level is a pass over the data, so routine runs take few, large steps.
-QUICK_GRID = Grid((0.2, 0.4), (8, 16), (3, 5))
-DEFAULT_SETTING = TreeSetting(learning_rate=0.4, n_trees=16, max_depth=4)
-
-
-def min_leaf_rows(n_rows: int) -> int:
-    """The fewest rows a leaf may hold: 200, or half a percent of a smaller table.
-
-    Single ratings are noisy, and with much smaller leaves long fits of deep trees learn that noise.
-    """
-    return max(1, min(200, n_rows // 200))
+# Fewer, larger steps: a search for trial runs, and a setting for jobs that fit a model along the way.
+QUICK_GRID = Grid((0.1, 0.2), (20, 40), (3, 5))
+SHORT_SETTING = TreeSetting(learning_rate=0.2, n_trees=30, max_depth=4)

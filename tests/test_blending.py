@@ -1,5 +1,6 @@
 import csv
 import io
+import json
 from collections import defaultdict
 from pathlib import Path
 
@@ -8,21 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 
 from starcast import cli
+from starcast.models import shortlists
 from starcast.models.blend import blend_scores, join_predictions
 from starcast.models.boosted_trees import MODEL_SCORE, RatingModel, fit_model
-from starcast.models.recommender import best_blended, coarsen_users
+from starcast.models.neighborhood import Neighborhood
+from starcast.models.recommender import best_blended
 from starcast.models.settings import Grid, TreeSetting
 from starcast.operators.features import FeatureTables
-from starcast.operators.ratings import rating_matrix
 from starcast.plans import blending, item_cf_sql
 from starcast.plans.feature_tables_sql import SCORING_FEATURES
 from starcast.plans.inputs import Inputs
 from starcast.sources.sinks import RejectedInputError
-from starcast.sources.storage import Location, materialize
+from starcast.sources.storage import Location
 from tests.brute_force import BruteForce, random_ratings
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, numbered, requests_frame, rows_of, run_sql
 
-SHORT = TreeSetting(0.5, 4, 3)
+SHORT = TreeSetting(0.5, 4, 3, min_leaf_rows=20)
 SHORT_SEARCH = blending.BlendOptions(grid=Grid((0.5,), (2, 4), (1, 3)), folds=2)
 
 
@@ -90,6 +92,47 @@ def test_the_whole_job_on_real_files(spark, small_dir, delivery_dir, tmp_path):
     assert not result.dropna().isEmpty()
 
 
+def test_the_whole_job_on_a_landed_delivery_uses_each_ids_last_accepted_profile(spark, tmp_path):
+    ratings = [f"u{user},b{business},{1 + 4 * (user % 2)}" for user in range(6) for business in range(3)]
+    pairs = ["changed,b0", "changed,b0", "u0,b1", "u1,no profile", "no profile,b0"]
+    files = {"train": ["user,business,stars", *ratings], "pairs": ["user,business", *pairs]}
+    add_rows(tmp_path, "csv_lines", numbered((f"{kind}.csv", kind, line) for kind in files for line in files[kind]))
+    users = [("a.json", {"user_id": f"u{user}", "fans": user % 2}) for user in range(6)]
+    users += [("b.json", {"user_id": "changed", "fans": 1}), ("a.json", {"user_id": "changed", "fans": 0})]
+    lines = [(name, "user", json.dumps(user)) for name, user in users]
+    lines += [("c.json", "business", json.dumps({"business_id": f"b{business}"})) for business in range(3)]
+    # A made-up line that is cut off.
+    add_rows(tmp_path, "json_lines", numbered([*lines, ("b.json", "user", '{"user_id": "changed", "fans": 0')]))
+
+    options = blending.BlendOptions(grid=Grid((1.0,), (1,), (1,), min_leaf_rows=1), folds=2)
+    result = blending.blended_predict_from_files(spark, str(tmp_path), options=options)
+    expected = [
+        *[("changed", "b0", 3.7, 5.0, 4.935)] * 2,
+        ("u0", "b1", 1.8, 1.0, 1.04),
+        ("u1", "no profile", 5.0, None, 5.0),
+        ("no profile", "b0", 3.7, None, 3.7),
+    ]
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_the_command_line_blends_with_a_tuned_setting(spark, delivery_dir, tmp_path):
+    with Location(spark, str(tmp_path / "tuning")).new_version() as draft:
+        (draft / "setting.json").write_json(vars(SHORT))
+    paths = {"input": delivery_dir, "pairs": delivery_dir / "pairs*", "tuning": tmp_path / "tuning", "out": tmp_path}
+    arguments = cli.parse_arguments(["blend", *(f"--{name}={path}" for name, path in paths.items()), "--categories=2"])
+    arguments.run(spark, arguments)
+    model = RatingModel.load(Location(spark, str(tmp_path)).latest() / "model")
+    assert model.setting == SHORT and len(model.vocabulary) == 2
+
+
+def test_by_default_the_held_out_blend_is_graded(spark, planted_dir):
+    scored = blending.blend_predictions(spark, planted_dir).toPandas()
+    errors = (scored.prediction - scored.stars).abs()
+    assert_same_rows(rows_of(blending.rmse(spark, planted_dir)), [(len(errors), float(np.sqrt((errors**2).mean())))])
+    expected = np.bincount(errors.round(9).clip(upper=4).astype(int), minlength=5)
+    assert sorted(rows_of(blending.error_distribution(spark, planted_dir))) == list(enumerate(expected))
+
+
 def test_the_command_line_scores_named_files(spark, small_dir, delivery_dir, tmp_path):
     files = [word for kind in ("train", "val", "pairs") for word in (f"--{kind}", f"{delivery_dir}/{kind}*")]
     arguments = cli.parse_arguments(["item-cf", *files, "--out", str(tmp_path)])
@@ -133,18 +176,29 @@ def test_a_handful_of_ratings_is_enough_to_recommend_and_compare(spark, tmp_path
     assert [row[:2] for row in rows_of(blending.join_predictions(spark, str(tmp_path), SHORT))] == [("v", "a")]
 
 
-def test_recommendations_equal_scoring_the_whole_catalogue(spark, tmp_path):
-    ratings = random_ratings(5, users=30, businesses=40, rows=400)
-    users, catalogue = [f"u{n}" for n in range(4, 33)], [f"b{n}" for n in range(2, 46)]
+def test_recommendations_equal_scoring_the_whole_catalogue(spark, tmp_path, monkeypatch):
+    for name, value in {"_SEGMENTS_PER_BLOCK": 7, "_ENTRIES_PER_TILE": 50, "_ENTRIES_PER_STEP": 3}.items():
+        monkeypatch.setattr(shortlists, name, value)
+    users, catalogue = [f"u{n}" for n in range(4, 33)], [f"b{n}" for n in range(2, 66)]
+
+    def stars(user, business, noise):
+        """Which businesses a user likes depends on the user's ``fans`` and ``useful``."""
+        u, b = int(user[1:]), int(business[1:])
+        return 1.0 + 2 * ((u % 7 > 3) == (b % 9 > 4)) + ((u % 11 > 7) == (b % 2 == 1)) + noise // 4
+
+    ratings = [(*rating[:2], stars(*rating)) for rating in random_ratings(5, users=30, businesses=60, rows=700)]
     add_rows(tmp_path, "ratings_train", numbered(ratings))
-    add_rows(tmp_path, "user_profiles", [{"user_id": u, "average_stars": n % 5 or None} for n, u in enumerate(users)])
-    add_rows(tmp_path, "business_profiles", [{"business_id": b, "stars": n % 9} for n, b in enumerate(catalogue)])
+    profiles = [{"user_id": f"u{n}", "average_stars": n % 5 or None, "fans": n % 7, "useful": n % 11} for n in range(4, 33)]
+    add_rows(tmp_path, "user_profiles", profiles)
+    profiles = [{"business_id": f"b{n}", "stars": n % 9, "is_open": n % 2} for n in range(2, 66)]
+    add_rows(tmp_path, "business_profiles", profiles)
     add_rows(tmp_path, "photos", [])
     inputs = Inputs(spark, str(tmp_path))
-    tables = coarsen_users(FeatureTables.build(inputs.profiles()))
-    model = fit_model(inputs.ratings("train"), tables, SHORT)
-    cells = materialize(rating_matrix(inputs.ratings("train")))
-    found = sorted(best_blended(cells, tables, model, length=4, cf_weight=0.3, portion_ends=(2, 7)).collect())
+    tables = FeatureTables.build(inputs.profiles())
+    model = fit_model(inputs.ratings("train"), tables, TreeSetting(0.4, 10, 4, min_leaf_rows=4))
+    assert all(len(model.trees.cut_points(tables.features.index(name))) > 2 for name in ("fans", "useful"))
+    neighborhood = Neighborhood.fit(inputs.ratings("train"))
+    found = sorted(best_blended(neighborhood, tables, model, length=4, cf_weight=0.3, deepening=2).collect())
 
     rated, brute = {rating[:2] for rating in ratings}, BruteForce(ratings)
     everyone = {*users, *(user for user, _ in rated)}

@@ -1,24 +1,28 @@
 import math
+import random
+from dataclasses import astuple
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starcast import cli
-from starcast.models import learning_curves as curves
-from starcast.models import tuning
+from starcast.models import boosting, tuning
 from starcast.models.boosted_trees import MODEL_SCORE, RatingModel, fit_model
+from starcast.models.boosting import Fit, bin_edges, grow
 from starcast.models.importance import with_donors
-from starcast.models.learning_curves import Fit, lanes_for, learning_curves
-from starcast.models.settings import FULL_GRID, Grid, TreeSetting
+from starcast.models.settings import DEFAULT_SETTING, FULL_GRID, Grid, TreeSetting
 from starcast.models.training_set import TrainingSet
 from starcast.operators.evaluation import rmse
 from starcast.operators.features import FEATURES, FeatureChoice, FeatureTables
 from starcast.plans import tree_model
+from starcast.plans.blending import BlendOptions
 from starcast.plans.inputs import Inputs
 from starcast.sources.storage import Location
-from tests.support import assert_same_rows, rows_of
+from tests.plain_boosting import boost
+from tests.support import add_rows, assert_same_rows, numbered, rows_of
 
-SHORT = TreeSetting(0.5, 4, 3)
+SHORT = TreeSetting(0.5, 4, 3, min_leaf_rows=20)
 
 
 @pytest.fixture(scope="module")
@@ -38,54 +42,80 @@ def in_parts(training):
     return training.rows.withColumn("part", F.pmod("row_key", F.lit(5)))
 
 
+def curves(training, fits, rows):
+    return [grown.curve for grown in grow(training, fits, rows)]
+
+
 def test_shared_passes_find_an_exact_rule_from_the_allowed_features(steps):
-    setting = TreeSetting(0.5, 2, 2)
-    full, blind = learning_curves(steps, in_parts(steps), [Fit(setting, 0), Fit(setting, 0, ("a", "noise"))], lanes=1)
+    setting = TreeSetting(1.0, 2, 2)
+    full, blind = curves(steps, [Fit(setting, 0), Fit(setting, 0, ("a", "noise"))], in_parts(steps))
     assert full[2].train_mse < 1e-10 and full[2].held_out_mse < 1e-10
     assert blind[2].held_out_mse == pytest.approx(0.25, abs=0.01)
 
 
 def test_held_out_stars_never_reach_a_fit(steps, monkeypatch):
     rows, fits = in_parts(steps), [Fit(TreeSetting(0.3, 4, 1), 0)]
-    (plain,) = learning_curves(steps, rows, fits, lanes=2)
+    (plain,) = curves(steps, fits, rows)
     # Other partitions, summed through several shuffles, must not matter either.
-    monkeypatch.setattr(curves, "_BYTES_PER_TASK", 4_000)
-    monkeypatch.setattr(curves, "_TALLIES_PER_TASK", 3)
-    (spoilt,) = learning_curves(steps, rows.withColumn("stars", F.expr("if(part = 0, 99, stars)")), fits, lanes=2)
+    monkeypatch.setattr(boosting, "_BYTES_PER_TASK", 1_500)
+    monkeypatch.setattr(boosting, "_TALLIES_PER_SUM", 3)
+    (spoilt,) = curves(steps, fits, rows.withColumn("stars", F.expr("if(part = 0, 99, stars)")))
     assert [e.train_mse for e in spoilt.values()] == pytest.approx([e.train_mse for e in plain.values()], rel=1e-4)
     assert spoilt[4].held_out_mse > 1_000
 
 
 def test_shared_passes_survive_losing_every_cached_block(steps, monkeypatch):
     fits = [Fit(TreeSetting(0.3, 3, 1), 0)]
-    cached = learning_curves(steps, in_parts(steps), fits, lanes=1)
+    cached = curves(steps, fits, in_parts(steps))
+    monkeypatch.setattr(boosting, "_PASSES_PER_SNAPSHOT", 2)
     monkeypatch.setattr(type(steps.rows), "persist", lambda frame: frame)
-    assert learning_curves(steps, in_parts(steps), fits, lanes=1) == cached
+    assert curves(steps, fits, in_parts(steps)) == cached
+
+
+def test_a_long_deep_fit_follows_tree_by_tree_boosting_and_serves_what_it_measured(training):
+    setting, rows = TreeSetting(0.06, 100, 7), in_parts(training)
+    (grown,) = grow(training, [Fit(setting, 0)], rows)
+
+    table = rows.toPandas().fillna(training.fill_values)
+    bins = np.column_stack([np.searchsorted(edges, table[name]) for name, edges in bin_edges(training, 32).items()])
+    expected = boost(bins, table.stars.to_numpy(), (table.part != 0).to_numpy(), setting)
+    for n_trees in (20, 60, 100):
+        assert np.sqrt(astuple(grown.curve[n_trees])) == pytest.approx(expected[n_trees], rel=0.003)
+
+    served = RatingModel(grown.trees, setting, [], FeatureChoice(), training.fill_values).predict(rows.where("part = 0"))
+    assert served.agg(rmse(MODEL_SCORE)).first()[0] ** 2 == pytest.approx(grown.curve[100].held_out_mse)
 
 
-def test_shared_passes_measure_what_the_served_model_achieves(training):
-    setting, rows = TreeSetting(0.2, 15, 3), in_parts(training)
-    (curve,) = learning_curves(training, rows, [Fit(setting, 0)], lanes_for([setting]))
-    kept = rows.where("part <> 0").withColumnRenamed("row_key", "position")
-    served = RatingModel.fit(TrainingSet.of(kept), [], setting).predict(rows.where("part = 0"))
-    assert math.sqrt(curve[15].held_out_mse) == pytest.approx(served.agg(rmse(MODEL_SCORE)).first()[0], rel=0.01)
+def test_a_setting_scores_the_same_in_any_grid(spark, training, tmp_path):
+    (alone,) = tuning.cross_validate(training, Grid((0.3,), (5,), (3,)), Location(spark, str(tmp_path / "a")), 2)
+    among = tuning.cross_validate(training, Grid((0.1, 0.3), (5, 7), (3, 9)), Location(spark, str(tmp_path / "b")), 2)
+    assert [trial.mean_mse for trial in among if trial.setting == alone.setting] == [pytest.approx(alone.mean_mse, 1e-12)]
 
 
-def test_trees_of_one_pass_never_overshoot():
-    assert lanes_for(FULL_GRID.settings()) * max(FULL_GRID.learning_rates) <= 1
-    assert lanes_for([TreeSetting(1.0, 100, 3)]) == lanes_for([TreeSetting(0.01, 101, 3)]) == 1
+def test_leaf_size_and_bin_count_shape_the_trees_and_are_saved(spark, steps, tmp_path):
+    setting, folder = TreeSetting(1.0, 1, 3, min_leaf_rows=600, max_bins=2), Location(spark, str(tmp_path))
+    RatingModel.fit(steps, [], setting).save(folder)
+    model = RatingModel.load(folder)
+    assert model.setting == setting and len(model.trees.cut_points(0)) == 2
+    assert sorted(rows_of(model.predict(steps.rows).groupBy(MODEL_SCORE).count())) == [(1.5, 1_000), (4.5, 1_000)]
+
+
+def test_the_whole_job_searches_the_full_grid_by_default():
+    arguments = cli.parse_arguments(["blend", "--input", "in", "--pairs", "p.csv", "--out", "out", "--categories", "6"])
+    assert (arguments.grid, arguments.choice) == ("full", FeatureChoice(6))
+    assert BlendOptions().grid == FULL_GRID and DEFAULT_SETTING in FULL_GRID.settings()
 
 
 def test_a_stopped_search_repeats_no_finished_fit(spark, steps, tmp_path, monkeypatch):
     grid, ledger, waves = Grid((0.5,), (1, 2), (1, 2)), Location(spark, str(tmp_path)), []
 
-    def stop_in_second_wave(training, rows, fits, lanes):
+    def stop_in_second_wave(training, fits, rows):
         waves.append(fits)
         if len(waves) == 2:
             raise InterruptedError
-        return learning_curves(training, rows, fits, lanes)
+        return grow(training, fits, rows)
 
-    monkeypatch.setattr(tuning, "learning_curves", stop_in_second_wave)
+    monkeypatch.setattr(tuning, "grow", stop_in_second_wave)
     with pytest.raises(InterruptedError):
         tuning.cross_validate(steps, grid, ledger, folds=2, fits_per_wave=2)
     trials = tuning.cross_validate(steps, grid, ledger, folds=2, fits_per_wave=2)
@@ -132,7 +162,7 @@ def test_the_same_ratings_give_the_same_model(spark, medium_dir):
 def test_a_trained_model_is_used_without_fitting_again(spark, planted_dir, tmp_path, monkeypatch, choice, n_features):
     (report,) = tree_model.train_model(spark, planted_dir, str(tmp_path), SHORT, choice).collect()
     assert 0 < report.train_rmse <= 0.92 * report.baseline_rmse and len(report.vocabulary) == choice.n_categories
-    assert RatingModel.load(Location(spark, str(tmp_path)).latest() / "model").trees.numFeatures == n_features
+    assert len(RatingModel.load(Location(spark, str(tmp_path)).latest() / "model").fill_values) == n_features
     monkeypatch.delattr(RatingModel, "fit")
     assert not tree_model.model_predict(spark, planted_dir, model_dir=str(tmp_path)).isEmpty()
 
@@ -162,6 +192,34 @@ def test_ablation_compares_each_variant_with_the_base(spark, data_dir):
         assert row.rmse <= 0.92 * row.baseline_rmse and row.rmse_change == row.rmse - variants["base"].rmse
 
 
+@pytest.fixture(scope="module")
+def funny_photos_dir(tmp_path_factory):
+    """Made-up ratings that depend on the user's ``funny`` votes and the business's photos, and on nothing else."""
+    folder, rng = tmp_path_factory.mktemp("funny"), random.Random(0)
+    for table in ("ratings_train", "ratings_val"):
+        pairs = [(rng.randrange(40), rng.randrange(20)) for _ in range(1_500)]
+        add_rows(folder, table, numbered((f"u{u}", f"b{b}", 2 + u % 2 + b % 2 + rng.gauss(0, 0.2)) for u, b in pairs))
+    add_rows(folder, "user_profiles", [{"user_id": f"u{u}", "funny": u % 2, "cool": u // 2 % 2} for u in range(40)])
+    add_rows(folder, "business_profiles", [{"business_id": f"b{b}"} for b in range(20)])
+    add_rows(folder, "photos", [(f"p{b}", f"b{b}", "food") for b in range(1, 20, 2)])
+    return str(folder)
+
+
+def test_ablation_finds_the_features_that_carry_signal(spark, funny_photos_dir):
+    variants = tree_model.feature_ablation(spark, funny_photos_dir, SHORT)
+    changes = dict(rows_of(variants.select("variant_name", "rmse_change")))
+    assert changes.pop("add_funny") < -0.2 and changes.pop("drop_photo_ct") > 0.1
+    assert max(map(abs, changes.values())) < 0.01
+
+
+def test_tuning_uses_the_chosen_features(spark, funny_photos_dir):
+    plain, wider = (
+        tree_model.tune_model(spark, funny_photos_dir, grid=Grid((1.0,), (1,), (2,)), folds=2, choice=choice).first()
+        for choice in (FeatureChoice(), FeatureChoice(user_extras=["funny"]))
+    )
+    assert wider.mean_mse < 0.05 < 0.25 < plain.mean_mse
+
+
 def test_training_error_never_rises_along_the_curve(spark, odd_dir):
     curve = tree_model.boosting_curve(spark, odd_dir, TreeSetting(0.06, 160, 4)).orderBy("n_trees").collect()
     errors = [row.train_rmse for row in curve]
