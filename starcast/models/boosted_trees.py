@@ -7,9 +7,10 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.records import as_rows
 from starcast.models.boosting import Fit, grow
 from starcast.models.settings import DEFAULT_SETTING, TreeSetting
 from starcast.models.training_set import TrainingSet
@@ -50,8 +51,30 @@ class RatingModel:
         def scores(*columns: pa.Array) -> pa.Array:
             return pa.array(trees.predict(np.array(columns)))
 
-        inputs = [filled(name, value) for name, value in self.fill_values.items()]
-        return featured_rows.withColumn(MODEL_SCORE, F.arrow_udf(scores, "double")(*inputs))
+        return featured_rows.withColumn(MODEL_SCORE, F.arrow_udf(scores, "double")(*self._inputs()))
+
+    def explain(self, featured_rows: DataFrame) -> DataFrame:
+        """Each row once per ``feature``, with its ``feature_value``, ``contribution`` and the row's score.
+
+        ``base_value``, the mean score of the training rows, and a row's contributions add up to its score.
+        """
+        trees = self.trees
+
+        def contributions(*columns: pa.Array) -> pa.Array:
+            credits = trees.contributions(np.array(columns)).T.ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(credits) + 1, len(columns)), credits)
+
+        credits = F.arrow_udf(contributions, "array<double>")(*self._inputs())
+        parts = [
+            {"feature": F.lit(name), "feature_value": F.col(name).cast("double"), "contribution": F.col("credits")[i]}
+            for i, name in enumerate(self.fill_values)
+        ]
+        base_value = F.lit(trees.base + float(trees.node_values()[:, 1].sum())).alias("base_value")
+        credited = self.predict(featured_rows).withColumn("credits", credits)
+        return credited.select("*", F.inline(as_rows(parts)), base_value).drop("credits")
+
+    def _inputs(self) -> list[Column]:
+        return [filled(name, value) for name, value in self.fill_values.items()]
 
     def save(self, folder: Location) -> None:
         (folder / "trees.json").write_json(self.trees.to_json())

@@ -93,6 +93,7 @@ def grow(training: TrainingSet, fits: Sequence[Fit], parted_rows: DataFrame | No
             cached = blocks.mapInArrow(advance, ROW_SCHEMA).persist()
             for i, tallies in _totals(cached, math.ceil(tasks / len(bases))).items():
                 growers[i].record(pass_no, tallies)
+            previous.unpersist()
     finally:
         cached.unpersist()
         previous.unpersist()
@@ -119,7 +120,8 @@ class _Grower:
         self.usable_bins = is_used[binning.features]
 
         shape = fit.setting.n_trees, 2**fit.setting.max_depth
-        self.grown = Grown(Trees(base, np.zeros(shape, int), np.full(shape, NO_SPLIT), np.zeros(shape)), {})
+        trees = Trees(base, np.zeros(shape, int), np.full(shape, NO_SPLIT), np.zeros(shape), np.zeros(shape, int))
+        self.grown = Grown(trees, {})
         self.splits, self.node_rows = np.zeros(shape[1], int), np.zeros(2 * shape[1])
         self.estimates = np.zeros(2 * shape[1], np.float32)
         self.levels = np.array([max(node, 1).bit_length() - 1 for node in range(shape[1])])
@@ -148,6 +150,7 @@ class _Grower:
             self.grown.curve[n_finished] = Errors(*(float(e.real / e.imag) if e.imag else None for e in errors))
         if 0 <= n_finished < self.setting.n_trees:
             trees.values[n_finished] = rounded(self.setting.learning_rate * leaves.real / np.maximum(leaves.imag, 1))
+            trees.leaf_rows[n_finished] = leaves.imag
 
         histograms = histograms.reshape(-1, len(self.bin_features))
         slot_levels = np.concatenate([range(self.setting.max_depth), self.levels[self.open_nodes]])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark import cloudpickle
@@ -21,25 +22,39 @@ class Trees:
     """Complete trees of one depth, with a row per tree in each array.
 
     Nodes are numbered as in a heap, with root 1 and children ``2i`` and ``2i + 1``. A row goes right
-    where its value of ``features[tree, i]`` exceeds ``thresholds[tree, i]``. ``values`` are the leaves'.
+    where its value of ``features[tree, i]`` exceeds ``thresholds[tree, i]``. Each leaf adds one
+    of ``values``, and holds ``leaf_rows`` of the training rows.
     """
 
     base: float
     features: np.ndarray
     thresholds: np.ndarray
     values: np.ndarray
+    leaf_rows: np.ndarray
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The score of each row, where ``columns[feature, row]`` is finite."""
-        n_leaves, n_rows = self.values.shape[1], columns.shape[1]
-        rows, scores = np.arange(n_rows), np.full(n_rows, self.base)
-        for column_starts, thresholds, values in zip(self.features * n_rows, self.thresholds, self.values):
-            nodes = np.ones(n_rows, np.intp)
-            for _ in range(n_leaves.bit_length() - 1):
-                nodes = 2 * nodes + (columns.take(column_starts[nodes] + rows) > thresholds[nodes])
-            scores += values[nodes - n_leaves]
+        scores = np.full(columns.shape[1], self.base)
+        for values, path in zip(self.values, self._paths(columns)):
+            scores += values[path[-1] - len(values)]
         return scores
 
+    def node_values(self) -> np.ndarray:
+        """``[tree, node]``: what the tree adds, on average over the training rows that reach the node."""
+        sums, counts = (np.tile(leaves, 2) for leaves in (self.values * self.leaf_rows, self.leaf_rows))
+        for node in reversed(range(1, self.values.shape[1])):
+            for totals in (sums, counts):
+                totals[:, node] = totals[:, 2 * node] + totals[:, 2 * node + 1]
+        return sums / np.maximum(counts, 1)
+
+    def contributions(self, columns: np.ndarray) -> np.ndarray:
+        """``[feature, row]``: the changes in ``node_values`` along the row's paths, by the feature split on."""
+        credits, rows = np.zeros(columns.shape), np.arange(columns.shape[1])
+        for features, node_values, path in zip(self.features, self.node_values(), self._paths(columns)):
+            for parents, children in pairwise(path):
+                credits[features[parents], rows] += node_values[children] - node_values[parents]
+        return credits
+
     def reachable(self, known: Sequence[int], rows: np.ndarray) -> np.ndarray:
         """``[row, tree, leaf]``: whether a row of which only the ``known`` features are given can end there."""
         padded = np.full((len(rows), max(self.features.max(), *known) + 1), np.nan)
@@ -60,4 +75,14 @@ class Trees:
 
     @classmethod
     def from_json(cls, stored: dict) -> Trees:
-        return cls(stored["base"], *(np.array(stored[name]) for name in ("features", "thresholds", "values")))
+        return cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in stored.items()})
+
+    def _paths(self, columns: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Per tree, each row's node at every level from the root to the leaves."""
+        rows = np.arange(columns.shape[1])
+        for column_starts, thresholds in zip(self.features * len(rows), self.thresholds):
+            path = [nodes := np.ones_like(rows)]
+            for _ in range(len(thresholds).bit_length() - 1):
+                nodes = 2 * nodes + (columns.take(column_starts[nodes] + rows) > thresholds[nodes])
+                path.append(nodes)
+            yield path

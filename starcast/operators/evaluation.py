@@ -80,3 +80,23 @@ def ranking_quality(scored: DataFrame, prediction: str, length: int = LIST_LENGT
     users = scored.groupBy("user_id").agg(F.count("*").alias("n_businesses")).where(F.col("n_businesses") > 1)
     gains = users.join(gain(prediction, "dcg"), "user_id").join(gain("stars", "ideal"), "user_id")
     return gains.select("user_id", "n_businesses", "dcg", F.try_divide("dcg", "ideal").alias("ndcg"))
+
+
+def hit_rates(listed: DataFrame, targets: DataFrame) -> DataFrame:
+    """How well the ``listed`` pairs cover the ``targets``. Both are distinct, and every listed user has a target."""
+    pairs = listed.withColumn("is_listed", F.lit(1)).join(targets.withColumn("is_target", F.lit(1)), PAIR, "full")
+    per_user = pairs.groupBy("user_id").agg(
+        F.collect_list(F.when(F.col("is_listed") == 1, F.col("business_id"))).alias("listed"),
+        F.count(F.col("is_listed") * F.col("is_target")).alias("hits"),
+        F.count("is_target").alias("targets"),
+    )
+    entries = per_user.select("hits", "targets", F.posexplode_outer("listed").alias("place", "business_id"))
+    hits = F.when(F.zeroifnull("place") == 0, F.col("hits"))
+    return entries.agg(
+        F.count(hits).alias("n_users"),
+        F.count_if(F.col("place") == 0).alias("n_served"),
+        F.count_distinct("business_id").alias("n_businesses"),
+        F.zeroifnull(F.sum(hits)).alias("n_hits"),
+        F.avg(F.signum(hits)).alias("hit_rate"),
+        F.avg(hits / F.col("targets")).alias("mean_recall"),
+    )

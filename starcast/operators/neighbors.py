@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.functions.correlation import most_similar_first
 from starcast.functions.scores import NEIGHBOR_COUNT, comparable
-from starcast.operators.ordering import top_per_group
+from starcast.operators.ordering import number_rows, top_per_group
 from starcast.operators.ratings import PAIR
 from starcast.operators.skew import join_on_pair, lookup, narrow
 
@@ -71,6 +71,18 @@ def best_per_user(scored: DataFrame, score: str, length: int = LIST_LENGTH) -> D
     return top_per_group(scored, ["user_id"], order, length, "list_rank")
 
 
+def recommend_popular(cells: DataFrame, users: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
+    """For each of the distinct ``users``, the unrated businesses with the most raters; ties go to the smaller id.
+
+    A user need look no further down the ranking than ``length`` places and one for each own rating.
+    """
+    ranking, _ = number_rows(cells.groupBy("business_id").count(), [F.desc("count"), "business_id"], "place")
+    depths = users.join(cells.groupBy("user_id").count(), "user_id", "left")
+    places = depths.select("user_id", F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + length - 1)).alias("place"))
+    unrated = lookup(places, (ranking, "place")).join(cells, PAIR, "left_anti")
+    return top_per_group(unrated, ["user_id"], ["place"], length, "list_rank").select(*PAIR, "list_rank")
+
+
 def recommend_from_lists(cells: DataFrame, lists: DataFrame, length: int = LIST_LENGTH) -> DataFrame:
     """Rank the unrated businesses on the ``similar_businesses`` lists of those a user rated.
 

@@ -1,7 +1,7 @@
 """SQL for the results of ``cf_quality``."""
 
 from starcast.plans.inputs_sql import USABLE_INPUTS
-from starcast.plans.item_cf_sql import neighborhood
+from starcast.plans.item_cf_sql import RECOMMENDATIONS, neighborhood
 
 _HELD_OUT = f"{USABLE_INPUTS}, {neighborhood('train', 'val')}"
 _RMSE = "sqrt(avg((score - stars) ** 2)) AS rmse"
@@ -81,3 +81,25 @@ BASELINE_RMSE = f"WITH {USABLE_INPUTS} " + " UNION ALL ".join(
         "business_profile": "SELECT stars FROM business_profiles WHERE business_id = v.business_id",
     }.items()
 )
+
+RECOMMENDATION_HIT_RATE = f"""WITH {_HELD_OUT}, {RECOMMENDATIONS},
+targets AS (
+    SELECT user_id, business_id, 1 AS hit FROM val ANTI JOIN cells USING (user_id, business_id)
+    GROUP BY ALL HAVING arg_max(stars, line_no) >= 4),
+users AS (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY ALL),
+listed AS (
+    SELECT 'neighbors' AS recommender, user_id, business_id FROM recommended SEMI JOIN users USING (user_id)
+    UNION ALL
+    SELECT 'popular', user_id, business_id
+    FROM (FROM users, (SELECT business_id, count(*) AS raters FROM cells GROUP BY ALL))
+    ANTI JOIN cells USING (user_id, business_id)
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY raters DESC, business_id) <= 10),
+per_user AS (
+    SELECT recommender, user_id, n_targets, count(business_id) AS n_listed, count(hit) AS hits
+    FROM (FROM users, unnest(['neighbors', 'popular']) AS r(recommender))
+    LEFT JOIN listed USING (recommender, user_id) LEFT JOIN targets USING (user_id, business_id) GROUP BY ALL)
+SELECT r.recommender, count(user_id) AS n_users, count(*) FILTER (n_listed > 0) AS n_served,
+       (SELECT count(DISTINCT business_id) FROM listed WHERE listed.recommender = r.recommender) AS n_businesses,
+       coalesce(sum(hits), 0)::BIGINT AS n_hits, avg(sign(hits)) AS hit_rate, avg(hits / n_targets) AS mean_recall
+FROM unnest(['neighbors', 'popular']) AS r(recommender) LEFT JOIN per_user USING (recommender)
+GROUP BY r.recommender"""

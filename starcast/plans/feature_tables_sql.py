@@ -10,18 +10,26 @@ MODEL_FEATURES = (
 
 _INDICATORS = ", ".join(f"(list_contains(tokens, names[{slot + 1}]) IS TRUE)::INT AS cat_{slot}" for slot in range(5))
 
-FEATURE_TABLES = f"""{USABLE_INPUTS},
-tokenized AS (SELECT *, string_split(categories, ', ') AS tokens FROM business_profiles),
+
+def feature_tables(
+    users: str = "user_profiles",
+    businesses: str = "business_profiles",
+    photos: str = "photos",
+    vocabulary: str = "category_counts",
+) -> str:
+    """Common table expressions from the named profile tables to ``training_rows`` and ``scoring_rows``."""
+    return f"""{USABLE_INPUTS},
+tokenized AS (SELECT *, string_split(categories, ', ') AS tokens FROM {businesses}),
 category_counts AS (SELECT category, count(*) AS n FROM tokenized, unnest(tokens) AS t(category) GROUP BY ALL),
-vocabulary AS (FROM category_counts ORDER BY n DESC, category LIMIT 5),
+vocabulary AS (FROM {vocabulary} ORDER BY n DESC, category LIMIT 5),
 photo_counts AS (
-    SELECT business_id, count(*) AS photo_ct FROM photos
+    SELECT business_id, count(*) AS photo_ct FROM {photos}
     WHERE business_id IS NOT NULL AND label IN ('food', 'drink', 'inside', 'outside') GROUP BY ALL),
 user_features AS (
     SELECT user_id, review_count AS review_count_user, average_stars, fans, useful,
            (elite IS NOT NULL)::INT AS elite, funny, cool, compliment_hot,
            if(friends NOT IN ('', 'None'), len(string_split(friends, ', ')), 0)::INT AS friends_count
-    FROM user_profiles),
+    FROM {users}),
 business_features AS (
     SELECT business_id, review_count AS review_count_bus, latitude, longitude, stars AS bus_stars, is_open,
            (({CARD_VALUE} = 'True') IS TRUE)::INT AS if_credit_card,
@@ -33,6 +41,9 @@ business_features AS (
 training_rows AS (FROM ratings JOIN user_features USING (user_id) JOIN business_features USING (business_id)),
 scoring_rows AS (FROM requests JOIN user_features USING (user_id) JOIN business_features USING (business_id))"""
 
+
+FEATURE_TABLES = feature_tables()
+
 USER_FEATURES = f"WITH {FEATURE_TABLES} SELECT * FROM user_features"
 
 BUSINESS_FEATURES = f"WITH {FEATURE_TABLES} SELECT * FROM business_features"

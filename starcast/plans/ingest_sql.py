@@ -111,5 +111,6 @@ READ_PHOTOS_JSON = f"WITH {_PHOTO_RECORDS} SELECT * EXCLUDE (file_name, line_no)
 
 UPSERT_USER_PROFILES = f"WITH {_USER_RECORDS}, {_merged('user_profiles', 'user_id')} SELECT * FROM merged"
 
-UPSERT_BUSINESS_PROFILES = f"""WITH {_BUSINESS_RECORDS}, {_merged("business_profiles", "business_id")}
-SELECT {_BUSINESS_SUMMARY}, outcome FROM merged"""
+MERGED_BUSINESSES = f"{_BUSINESS_RECORDS}, {_merged('business_profiles', 'business_id')}"
+
+UPSERT_BUSINESS_PROFILES = f"WITH {MERGED_BUSINESSES} SELECT {_BUSINESS_SUMMARY}, outcome FROM merged"

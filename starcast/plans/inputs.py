@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,13 +41,13 @@ class Inputs:
         """The requests that have both ids."""
         return usable(self.table("score_pairs"))
 
-    def rejected(self) -> DataFrame:
-        """The ratings and requests left out above, each with its ``table_name`` and ``reason``."""
-        train, val, requests = (
+    def rejected(self, *tables: str) -> DataFrame:
+        """The ratings and requests left out above, or those of ``tables``, with ``table_name`` and ``reason``."""
+        parts = (
             unusable(self.table(name)).withColumn("table_name", F.lit(name))
-            for name in ("ratings_train", "ratings_val", "score_pairs")
+            for name in tables or ("ratings_train", "ratings_val", "score_pairs")
         )
-        return train.unionByName(val).unionByName(requests, allowMissingColumns=True)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def profiles(self) -> Profiles:
         return Profiles(self.table("user_profiles"), self.table("business_profiles"), self.table("photos"))

@@ -48,13 +48,23 @@ scored AS (
 
 SCORED_REQUESTS = f"{USABLE_INPUTS}, {neighborhood('ratings')}"
 
-_LISTS = f"""{SCORED_REQUESTS},
+RECOMMENDATIONS = """
 lists AS (
     SELECT business_id,
            row_number() OVER (PARTITION BY business_id
                               ORDER BY similarity DESC, n_common DESC, neighbor_id)::INT AS neighbor_rank,
            neighbor_id, n_common, similarity
-    FROM similarities WHERE similarity > 0 QUALIFY neighbor_rank <= 14)"""
+    FROM similarities WHERE similarity > 0 QUALIFY neighbor_rank <= 14),
+votes AS (
+    SELECT user_id, neighbor_id AS business_id, count(*) AS n_sources, sum(similarity * stars) AS score
+    FROM cells JOIN lists USING (business_id) GROUP BY user_id, neighbor_id),
+recommended AS (
+    SELECT user_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, business_id)::INT AS list_rank,
+           business_id, n_sources, score
+    FROM votes ANTI JOIN cells USING (user_id, business_id) QUALIFY list_rank <= 10)"""
+
+_LISTS = f"{SCORED_REQUESTS}, {RECOMMENDATIONS}"
 
 ITEM_CF_PREDICT = f"""WITH {SCORED_REQUESTS}
 SELECT line_no, user_id, business_id, branch, score AS item_based_prediction FROM scored"""
@@ -94,11 +104,4 @@ FROM common c SEMI JOIN lists l
     ON c.business_id = least(l.business_id, l.neighbor_id)
    AND c.neighbor_id = greatest(l.business_id, l.neighbor_id)"""
 
-RECOMMEND_BUSINESSES = f"""WITH {_LISTS},
-votes AS (
-    SELECT user_id, neighbor_id AS business_id, count(*) AS n_sources, sum(similarity * stars) AS score
-    FROM cells JOIN lists USING (business_id) GROUP BY user_id, neighbor_id)
-SELECT user_id,
-       row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, business_id)::INT AS list_rank,
-       business_id, n_sources, score
-FROM votes ANTI JOIN cells USING (user_id, business_id) QUALIFY list_rank <= 10"""
+RECOMMEND_BUSINESSES = f"WITH {_LISTS} SELECT * FROM recommended"

@@ -1,5 +1,7 @@
 """SQL for the results of ``refresh``, computed afresh before and after the batch."""
 
+from starcast.plans.feature_tables_sql import MODEL_FEATURES, TRAINING_FEATURES, feature_tables
+from starcast.plans.ingest_sql import MERGED_BUSINESSES, READ_PHOTOS_JSON, UPSERT_USER_PROFILES
 from starcast.plans.inputs_sql import USABLE_INPUTS
 from starcast.plans.item_cf_sql import neighborhood
 
@@ -21,3 +23,13 @@ old_scores AS (WITH {neighborhood("train")} SELECT line_no, score AS old_predict
 {neighborhood("ratings")}
 SELECT line_no, user_id, business_id, old_prediction, score AS prediction
 FROM scored JOIN old_scores USING (line_no) WHERE abs(score - old_prediction) > 1e-6"""
+
+REFRESH_FEATURES = f"""WITH old_rows AS ({TRAINING_FEATURES}),
+old_vocabulary AS (WITH {feature_tables()} FROM vocabulary),
+new_users AS ({UPSERT_USER_PROFILES}),
+new_businesses AS (WITH {MERGED_BUSINESSES} FROM merged),
+new_photos AS (FROM photos UNION ALL BY NAME ({READ_PHOTOS_JSON})),
+{feature_tables("new_users", "new_businesses", "new_photos", "old_vocabulary")}
+SELECT *, if((subset, line_no) IN (SELECT (subset, line_no) FROM old_rows), 'changed', 'inserted') AS outcome
+FROM (SELECT subset, line_no, user_id, business_id, stars AS label, {MODEL_FEATURES} FROM training_rows
+      EXCEPT FROM old_rows)"""

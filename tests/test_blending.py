@@ -19,6 +19,7 @@ from starcast.operators.features import FeatureTables
 from starcast.plans import blending, item_cf_sql
 from starcast.plans.feature_tables_sql import SCORING_FEATURES
 from starcast.plans.inputs import Inputs
+from starcast.plans.tree_model import tune_model
 from starcast.sources.sinks import RejectedInputError
 from starcast.sources.storage import Location
 from tests.brute_force import BruteForce, random_ratings
@@ -78,6 +79,14 @@ def test_the_whole_job_on_tables(spark, data_dir, tmp_path):
     assert set_aside + len(rows) == Inputs(spark, data_dir).table("score_pairs").count()
 
 
+def test_the_full_search_scores_the_validation_ratings_with_its_winner(spark, planted_dir, tmp_path):
+    rows = blending.full_search_predict(spark, planted_dir, str(tmp_path), SHORT_SEARCH.grid).orderBy("line_no").collect()
+    best = tune_model(spark, planted_dir, str(tmp_path), SHORT_SEARCH.grid).where("is_best").first()
+    assert [row[:4] for row in rows] == sorted(rows_of(Inputs(spark, planted_dir).held_out()))
+    assert {row[-4:] for row in rows} == {(*best[:3], best.mean_mse)}
+    assert written_predictions(tmp_path) == [(row.user_id, row.business_id, row.prediction) for row in rows]
+
+
 def test_strict_mode_publishes_nothing(spark, odd_dir, tmp_path):
     with pytest.raises(RejectedInputError, match="non_finite_stars"):
         blending.blended_predict(spark, odd_dir, str(tmp_path), blending.BlendOptions(strict=True))

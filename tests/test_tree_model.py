@@ -220,6 +220,30 @@ def test_tuning_uses_the_chosen_features(spark, funny_photos_dir):
     assert wider.mean_mse < 0.05 < 0.25 < plain.mean_mse
 
 
+def test_selection_saves_the_better_feature_set(spark, funny_photos_dir, tmp_path):
+    sets = {"base": FeatureChoice(), "funny": FeatureChoice(user_extras=["funny"])}
+    rows = tree_model.select_model(spark, funny_photos_dir, str(tmp_path), sets, Grid((1.0,), (1,), (1, 2)), 2).collect()
+    base, funny = [row for row in rows if row.is_best]
+    assert len(rows) == 4 and [row for row in rows if row.is_chosen] == [funny] and funny[3:7] == (2, 18, 1_500, 1_500)
+    assert funny.val_rmse < 0.25 < base.val_rmse < base.baseline_rmse
+    assert all(row.val_rmse is None for row in rows if not row.is_best)
+    assert "funny" in RatingModel.load(Location(spark, str(tmp_path)).latest() / "model").fill_values
+
+
+def test_contributions_are_each_features_own_effect(steps):
+    explained = RatingModel.fit(steps, [], TreeSetting(1.0, 2, 2)).explain(steps.rows.where("a = 7 AND b = 0"))
+    found = rows_of(explained.select("feature", "contribution", "base_value", MODEL_SCORE).distinct())
+    assert_same_rows(found, [("a", 1.5, 3.0, 4.0), ("b", -0.5, 3.0, 4.0), ("noise", 0.0, 3.0, 4.0)])
+
+
+def test_every_request_is_explained_in_full(spark, planted_dir):
+    table = tree_model.explain_model_predictions(spark, planted_dir, setting=SHORT).toPandas()
+    requests = table.groupby("line_no")
+    assert set(requests.size()) == {17} and table.feature_value.isna().any()
+    assert np.allclose(requests.base_value.first() + requests.contribution.sum(), requests.model_prediction.first())
+    assert set(table.contribution.abs().groupby(table.feature).mean().nlargest(2).index) == {"bus_stars", "average_stars"}
+
+
 def test_training_error_never_rises_along_the_curve(spark, odd_dir):
     curve = tree_model.boosting_curve(spark, odd_dir, TreeSetting(0.06, 160, 4)).orderBy("n_trees").collect()
     errors = [row.train_rmse for row in curve]
