@@ -42,9 +42,10 @@ def scan_licenses(
     """For each row of ``files (repo, path, text)``: all but its text, and ``license, similarity, evidence, stated``.
 
     ``evidence`` is the path of the file that states the licence: the file itself, or the licence file
-    that it inherits from. ``stated`` lists all licences found in the file itself. The most similar
-    one wins, and of equals the first by name. A licence file that is not recognized still hides
-    those above it, and passes on ``UNRECOGNIZED``.
+    that it inherits from. A notice states the licence of its most similar template, ties going to the
+    first by name, and the same rule chooses among a folder's licence files. ``stated`` lists all that
+    a file states; its first notice counts, as later ones tend to be about bundled work. A licence file
+    that is not recognized still hides those above it, and passes on ``UNRECOGNIZED``.
 
     Without any evidence the three columns are null. Null and empty texts state nothing, and texts of
     any length are searched whole. The null repo is a repo like any other, and a null path lies in its
@@ -61,10 +62,13 @@ def scan_licenses(
     )
     scanned = materialize(scanned.withColumn("notices", _notices(F.col("text"))).drop("text"))
 
-    cosines = _cosines(scanned.select("row", F.posexplode("notices").alias("notice_no", "text")), templates)
-    stated = cosines.where(F.col("similarity") >= min_similarity).groupBy("row").agg(
-        F.min(F.struct(-F.col("similarity"), "license", "similarity")).alias("best"),
-        F.sort_array(F.collect_set("license")).alias("stated"),
+    cosines = _cosines(scanned.select("row", F.posexplode("notices").alias("notice_no", "text")).dropna(), templates)
+    closest = F.min(F.struct(-F.col("similarity"), "license", "similarity")).alias("match")
+    matches = cosines.where(F.col("similarity") >= min_similarity).groupBy(_NOTICE).agg(closest)
+    stated = matches.groupBy("row").agg(
+        # The opening and the notice after it overlap, so they compete as equals.
+        F.min(F.struct(F.greatest("notice_no", F.lit(1)), "match"))["match"].alias("best"),
+        F.sort_array(F.collect_set("match.license")).alias("stated"),
     )
     name = F.coalesce("best.license", F.when(F.col("is_license_file"), UNRECOGNIZED))
     own = F.struct(name.alias("license"), "best.similarity", F.col("record.path").alias("evidence"))
@@ -80,15 +84,12 @@ def scan_licenses(
 
 
 def _notices(text: Column) -> Column:
-    """The notices of a text in lower case.
-
-    A licence file's title says most about it, so there the opening lines are a notice of their own.
-    """
+    """The notices of a text in lower case. The first is a licence file's opening, with its title, or else null."""
     legal_line = rf"^[^\n]*?(?:{_LEGAL_WORDING})[^\n]*+"
     # The count bounds the regular expression's depth. A longer run goes on as the next notice.
     notice = rf"(?md){legal_line}(?:\n(?:[^\n]*+\n){{0,{_NOTICE_GAP - 1}}}?{legal_line}){{0,30}}"
     opening = F.when(F.col("is_license_file"), F.regexp_extract(text, r"^(?:\s*+[^\n]++){0,5}", 0))
-    return F.array_compact(F.array_append(F.regexp_extract_all(text, F.lit(notice), 0), opening))
+    return F.array_prepend(F.regexp_extract_all(text, F.lit(notice), 0), opening)
 
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,11 +102,12 @@ def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> tuple[DataFrame, float]:
     """``term, idf, postings (template, license, weight)`` with unit-length templates, and the IDF of other terms."""
-    wordings = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
+    wordings = [(name, text) for name in templates for text in (*templates[name], f"SPDX-License-Identifier: {name}")]
     if not 0 < sum(len(text) for _, text in wordings) <= MAX_TEMPLATE_CHARS:
         raise ValueError(f"need some templates, of at most {MAX_TEMPLATE_CHARS} characters in all")
     rows = [(number, *wording) for number, wording in enumerate(wordings)]
-    terms = _term_frequencies(small_table(spark, rows, "template int, license string, text string"), ["template", "license"])
+    numbered = small_table(spark, rows, "template int, license string, text string")
+    terms = _term_frequencies(numbered, ["template", "license"])
     rarest = 1 + math.log(1 + len(wordings))
     terms = terms.withColumn("idf", rarest - F.log(1 + F.count("*").over(Window.partitionBy("term"))))
     weight = F.col("tf") * F.col("idf")
@@ -131,6 +133,6 @@ def _folder_licenses(judged: DataFrame) -> DataFrame:
     best = F.min(F.struct(-F.zeroifnull("own.similarity"), "own"))["own"]
     licensed = judged.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(best.alias("own"))
     levels = judged.select("folder").distinct().withColumn("depth", F.expr("explode(sequence(0, size(folder.parts)))"))
-    ancestors = levels.withColumn("ancestor", F.col("folder").withField("parts", F.slice("folder.parts", 1, F.col("depth"))))
-    found = lookup(ancestors, (materialize(licensed), "ancestor"))
+    ancestor = F.col("folder").withField("parts", F.slice("folder.parts", 1, F.col("depth")))
+    found = lookup(levels.withColumn("ancestor", ancestor), (materialize(licensed), "ancestor"))
     return materialize(found.groupBy("folder").agg(F.max_by("own", "depth").alias("inherited")))

@@ -64,7 +64,7 @@ def test_similarity_is_the_tf_idf_cosine(spark):
         words = re.findall(r"\w+", wording.lower())
         return Counter([*words, *pairwise(words)])
 
-    known = [terms(wording) for name, (own,) in templates.items() for wording in (own, f"SPDX-License-Identifier: {name}")]
+    known = [terms(wording) for name in "AB" for wording in (*templates[name], f"SPDX-License-Identifier: {name}")]
 
     def unit_vector(wording):
         idf = {term: 1 + math.log(5 / (1 + sum(term in other for other in known))) for term in terms(wording)}
@@ -73,7 +73,13 @@ def test_similarity_is_the_tf_idf_cosine(spark):
 
     cosine = sum(value * unit_vector(templates["A"][0])[term] for term, value in unit_vector(text).items())
     (row,) = scan_licenses(files_frame(spark, [("r", "a.txt", text)]), templates, min_similarity=0.01).collect()
-    assert (row.license, row.similarity, row.stated) == ("A", pytest.approx(cosine), ["A", "B"])
+    assert (row.license, row.similarity, row.stated) == ("A", pytest.approx(cosine), ["A"])
+
+
+def test_the_first_notice_counts_and_bundled_licences_are_listed(spark):
+    text = as_header(MIT) + "Licensed under the Apache License, Version 2.0."
+    (row,) = scan_licenses(files_frame(spark, [("r", "LICENSE", text)])).collect()
+    assert (row.license, row.stated) == ("MIT", ["Apache-2.0", "MIT"])
 
 
 def test_no_rows_give_no_rows(spark):
