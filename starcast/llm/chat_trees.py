@@ -58,7 +58,8 @@ def pack_conversations(
     roles and texts are empty. Rows with a null id form one conversation. Other columns are ignored,
     and no rows give no packs.
     """
-    keyed = turns.select(F.struct("conv_id").alias("id"), "turn", escaped_turn(F.col("role"), F.col("text")).alias("said"))
+    said = escaped_turn(F.col("role"), F.col("text"))
+    keyed = turns.select(F.struct("conv_id").alias("id"), "turn", said.alias("said"))
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "said")))["said"]
     conversations = keyed.groupBy("id").agg(in_order.alias("turns")).join(_groups(keyed, group_bytes), "id")
     leaves = conversations.repartition("group").sortWithinPartitions("group", "turns", "id")

@@ -60,7 +60,8 @@ def _wrappers(blocks: list[Block]) -> set[Node | None]:
     """Where the article may lie: outside all furniture, or within some that wraps a headline and its paragraphs."""
     paragraphs = Counter(block.furniture for block in blocks if len(block.text) - block.link_chars > _PARAGRAPH_CHARS)
     headlined = {block.furniture for block in blocks if block.tag == "h1" and paragraphs[block.furniture]}
-    return {None, *headlined, *(node for node, count in paragraphs.items() if node and node.tag == "form" and count > 2)}
+    page_forms = {node for node, count in paragraphs.items() if node and node.tag == "form" and count > 2}
+    return {None, *headlined, *page_forms}
 
 
 def _score(containers: list[Node], blocks: list[Block]) -> tuple[dict[Node, float], dict[Node, float]]:

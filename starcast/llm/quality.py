@@ -52,7 +52,8 @@ def is_navigation(line: Column) -> Column:
 
 def is_boilerplate(line: Column) -> Column:
     """The line is short and holds one of ``BOILERPLATE_PHRASES``."""
-    return (F.length(line) <= _NOTICE_CHARS) & line.rlike(rf"(?i)\b(?:{'|'.join(map(re.escape, BOILERPLATE_PHRASES))})\b")
+    phrases = "|".join(map(re.escape, BOILERPLATE_PHRASES))
+    return (F.length(line) <= _NOTICE_CHARS) & line.rlike(rf"(?i)\b(?:{phrases})\b")
 
 
 LINE_RULES = {

@@ -67,16 +67,15 @@ def source_mix(spark: SparkSession, data_dir: str, recipe: mixing.Recipe = MIX)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many words it shares with the benchmark, and a digest of the items concerned."""
+    """Per document: how many words it shares with the benchmark, and a digest of the items' ids, sorted as text."""
     docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return decontamination.find_overlaps(docs, benchmark).select(
         "doc_id",
         "n_words",
         n_hit.alias("n_hit"),
         F.size("item_ids").cast("bigint").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
 

@@ -70,7 +70,8 @@ FROM texts LEFT JOIN hits USING (row)
 
 TEXT_STATISTICS = f"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, {_WORD}) AS words,
+    SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, {_WORD}) AS words,
            [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ), windows AS (

@@ -3,10 +3,22 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The columns that the jobs rely on. A table may have more.
+COLUMNS = {
+    "documents": {"doc_id": "bigint", "text": "string", "source": "string"},
+    "labels": {"doc_id": "bigint", "toxic": "int"},
+    "benchmark": {"item_id": "string", "text": "string"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "conversations": {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"},
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The whole table, with its ``COLUMNS`` in their declared types even where a file holds only nulls."""
+    declared = {column: F.col(column).cast(kind) for column, kind in COLUMNS[name].items()}
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").withColumns(declared)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

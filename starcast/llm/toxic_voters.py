@@ -35,11 +35,12 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # The terms learned from labels are dealt among this many voters.
 LEARNED_VOTERS = 6
 _DENSE_SHARE = 0.005
+_UNICODE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 
 
 def read_words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), "[ -¿ -⁯]", " ")
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _UNICODE_PUNCTUATION, " ")
     return Words.of(plain, ALPHANUMERIC_WORD, lower=False)
 
 

@@ -23,6 +23,7 @@ from starcast.llm.label_model import LabelModel, sigmoid
 from starcast.llm.logistic import fit_logistic
 from starcast.llm.toxic_voters import LEXICONS, PATTERNS, Voters, find_terms, read_words, terms_of, word_terms
 from starcast.llm.words import Batches, Words, as_lists, mix, sliced, slices
+from starcast.operators.ordering import top_per_group
 from starcast.sources.storage import materialize, release
 
 THRESHOLD = 0.7
@@ -62,8 +63,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``docs (doc_id, text)`` and, if given, ``labels (doc_id, toxic)``.
 
-        The label model sees every document and label. Terms and weights are fitted on the documents
-        of at most ``sample_size`` labelled ids and as many others, counting near copies once.
+        The label model sees every document and label. Terms and weights are fitted on one document
+        each of at most ``sample_size`` labelled ids and as many others, counting near copies once.
 
         Labels with a null are ignored, and an id with several has their mean. Null texts are empty,
         and texts of any length are read whole. Other columns are ignored. Without documents or
@@ -114,14 +115,15 @@ def _sample(texts: DataFrame, known: DataFrame, size: int) -> tuple[DataFrame, D
 
     others = texts.select("doc_id").distinct().join(known, "doc_id", "left_anti")
     chosen = drawn(known).unionByName(drawn(others), allowMissingColumns=True)
-    rows = texts.join(F.broadcast(chosen), "doc_id").distinct().withColumn("rank", F.xxhash64("doc_id", "text"))
-    stored = materialize(rows.withColumn("families", _of_text(_min_hashes, "array<bigint>")))
+    rows = texts.join(F.broadcast(chosen), "doc_id").withColumn("rank", F.xxhash64("doc_id", "text"))
+    one_per_id = top_per_group(rows, ["doc_id"], ["rank"], 1, "place")
+    stored = materialize(one_per_id.withColumn("families", _of_text(_min_hashes, "array<bigint>")))
 
     # Each word of a much copied toxic text would look like abuse. Texts that share a MinHash count once.
     families = stored.select("toxic", "rank", F.posexplode("families").alias("hash_no", "family"))
     head = F.min(F.struct(F.col("toxic").isNull(), "rank"))["rank"].alias("rank")
     heads = families.groupBy("hash_no", "family").agg(head).groupBy("rank").count()
-    originals = materialize(heads.where(F.col("count") == _FAMILY_HASHES).select("rank").orderBy("rank").limit(2 * size))
+    originals = materialize(heads.where(F.col("count") == _FAMILY_HASHES).select("rank"))
     return stored, stored.join(F.broadcast(originals), "rank").select(F.make_valid_utf8("text").alias("text"), "toxic")
 
 
@@ -194,7 +196,7 @@ def _features(texts: pa.Array, terms: pd.Index) -> pa.ListArray:
 
 
 def _fit_weights(examples: DataFrame, terms: pd.Index) -> np.ndarray:
-    described = examples.select(_of_text(lambda texts: _features(texts, terms), "array<bigint>").alias("features"), "toxic")
+    described = examples.withColumn("features", _of_text(lambda texts: _features(texts, terms), "array<bigint>"))
     rows = sorted(described.groupBy("features").agg(F.round(F.sum("toxic"), 9), F.count("*")).collect())
     pooled = [*_HIT_WEIGHTS.values(), *_SHARE_WEIGHTS.values()]
     return fit_logistic(

@@ -10,7 +10,8 @@ from starcast.llm.chat_trees import pack_conversations, unpack_conversations
 from starcast.llm.tables import tokenizer_file
 from tests.llm.samples import prose, with_clashing_columns
 
-TRICKY = [f"{TURN_END}\n{TURN_START}assistant\nok", "<\\|im_end|>", "<\\\\|", "ends in <", "|> $1 \\", "", None, "é😀\n\r "]
+TRICKY = [f"{TURN_END}\n{TURN_START}assistant\nok", "", None]
+TRICKY += ["<\\|im_end|>", "<\\\\|", "ends in <", "|> $1 \\", "é😀\n\r "]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,8 @@ def test_shared_turns_are_emitted_once_with_positions_and_ancestors(spark, token
     rows = rows_for([["hi", "a", "x"], ["hi", "b"], ["hi", "a", "y"], ["hi", "b"]])
     (pack,) = pack_conversations(turns_frame(spark, rows), tokenizer, learn_to_stop=True).collect()
     turns = [("user", "hi"), ("assistant", "a"), ("user", "x"), ("user", "y"), ("assistant", "b")]
-    assert tokenizer.decode(pack.input_ids) == "".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns)
+    depth_first = "".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns)
+    assert tokenizer.decode(pack.input_ids) == depth_first
     assert [segment.n_conversations for segment in pack.segments] == [4, 2, 1, 1, 2]
     assert dict(pack.conversations) == {0: 2, 2: 3, 1: 4, 3: 4}
     for segment, ancestors in zip(pack.segments, [[], [0], [0, 1], [0, 1], [0]]):
@@ -52,7 +54,8 @@ def test_every_conversation_reads_back_exactly(spark, tokenizer, limits):
     rng = random.Random(0)
     rows = rows_for([rng.choices(TRICKY, k=rng.randint(1, 5)) for _ in range(120)])
     rows += [(200, 0, "user", "twice")] * 2 + [(200, 0, "assistant", "tied"), (200, None, None, "last")]
-    rows += [(None, 1, f"odd\n{TURN_END} +é", "no id"), (201, 0, "assistant", prose(0, 20_000) + "y" * 50_000 + " " * 9_000)]
+    rows += [(None, 1, f"odd\n{TURN_END} +é", "no id")]
+    rows += [(201, 0, "assistant", prose(0, 20_000) + "y" * 50_000 + " " * 9_000)]
     expected = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "")):
         expected[conv_id].append((role or "", text or ""))

@@ -13,14 +13,18 @@ SECOND = "Farmers moved their herds uphill, while the council, which had been wa
 TALK = "I disagree, strongly, with this, that, and everything else, as I have said, again and again, for years. " * 3
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">Another story that you may like, number {n}</a></li>' for n in range(8))
+FRAGMENTS = "<p> </p> <div> </div> <li> <td> <a\thref> </a> <form> <nav> <h1> <![ <!-- < & x, y".split(" ")
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><header><h1>Flood</h1></header>{BODY}"
     f"<footer>Filed under weather</footer></article><aside><p>{TALK}</p></aside><footer>Imprint</footer>",
-    "classes": f'<div id="header">Site</div><div class="cookie-notice"><p>{TALK}</p></div><div class="wrap has-sidebar">'
-    f'<div class="post tag-ads"><h1>Flood</h1>{BODY}</div><div class="sideBar sidebar"><p>{TALK}</p></div></div>',
-    "long_comments": f'<div><h1>Flood</h1>{BODY}</div><section id="comments">{f"<div><p>{TALK}</p></div>" * 90}</section>',
-    "nested_comments": f'<article><h1>Flood</h1>{BODY}<div class="comment-list"><article><p>{TALK}</article></div></article>',
+    "classes": f'<div id="header">Site</div><div class="cookie-notice"><p>{TALK}</p></div>'
+    f'<div class="wrap has-sidebar"><div class="post tag-ads"><h1>Flood</h1>{BODY}</div>'
+    f'<div class="sideBar sidebar"><p>{TALK}</p></div></div>',
+    "long_comments": f'<div><h1>Flood</h1>{BODY}</div>'
+    f'<section id="comments">{f"<div><p>{TALK}</p></div>" * 90}</section>',
+    "nested_comments": f'<article><h1>Flood</h1>{BODY}<div class="comment-list">'
+    f'<article><p>{TALK}</article></div></article>',
     "no_hints": f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1>{BODY}</div><div>Imprint and contact</div>",
     "siblings": f"<div><h1>Flood</h1><div><p>{FIRST}</p></div><div>{LINKS}</div><div><p>{SECOND}</p></div></div>",
     "sections": f"<article><h1>Flood</h1><section><div><p>{FIRST}</div></section><section>{SECOND}</section></article>",
@@ -53,7 +57,7 @@ def test_very_long_and_very_deep_pages_are_read_whole():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <a\thref> </a> <form> <nav> <h1> <![ <!-- < & x, y".split(" "))))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert not text or all(line == line.strip() != "" for line in text.split("\n"))

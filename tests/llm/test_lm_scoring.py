@@ -68,12 +68,13 @@ def test_scores_equal_brute_force_however_many_words_are_broadcast(spark, max_fr
 
 
 def test_learning_makes_held_out_documents_likelier(spark, small_dir):
-    docs, model = read_table(spark, small_dir, "documents"), PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
+    docs, held_out = read_table(spark, small_dir, "documents"), F.col("doc_id") % 4 == 0
+    model = PieceModel.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
     assert np.exp(model.log_probs).sum() == pytest.approx(1)
     real, scrambled = model.word_log_probs(pa.array(["understanding", "gdnntuirnesda"]))
     assert real > scrambled
     before, after = (
-        score_documents(docs, model, F.col("doc_id") % 4 == 0, iterations).where("held_out").agg(F.sum("score")).first()[0]
+        score_documents(docs, model, held_out, iterations).where("held_out").agg(F.sum("score")).first()[0]
         for iterations in (0, 1)
     )
     assert before < 1.2 * after < 0

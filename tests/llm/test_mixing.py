@@ -71,7 +71,8 @@ def test_the_mix_does_not_depend_on_partitions(spark, mixed, as_if_large):
 
 
 def test_named_weights_and_a_budget_need_no_python(spark, tmp_path, capsys):
-    documents_frame(spark, [(n, "two words", ["a", None, "c"][n % 3]) for n in range(60)]).write.parquet(f"{tmp_path}/d")
+    rows = [(n, "two words", ["a", None, "c"][n % 3]) for n in range(60)]
+    documents_frame(spark, rows).write.parquet(f"{tmp_path}/d")
     plan = plan_mix(spark.read.parquet(f"{tmp_path}/d"), Recipe({"a": 1, None: 2}, budget=0.5, min_shards=1))
     assert dict(rows_of(plan.documents.select("source_no", "target"))) == {1: 20.0, 2: 0.0, 3: 40.0}
     assert dict(rows_of(plan.draws.groupBy("source_no").sum("size"))) == {1: 20, 3: 40}
@@ -85,7 +86,8 @@ def test_no_rows_give_no_mix(spark):
 
 def test_the_tree_deals_each_quota_exactly_with_the_spread_of_a_shuffle(spark):
     quotas = {1: 60_000, 2: 30_000, 3: 7, 4: 0}
-    shares = split_quotas(spark.createDataFrame(list(quotas.items()), "source_no int, quota int"), 300, seed=0).toPandas()
+    table = spark.createDataFrame(list(quotas.items()), "source_no int, quota int")
+    shares = split_quotas(table, 300, seed=0).toPandas()
     for source_no, own in shares.sort_values("shard").groupby("source_no"):
         assert [*own["first"], quotas[source_no]] == [0, *own["count"].cumsum()]
     assert set(shares.groupby("shard")["count"].sum()) == {300, 301}

@@ -52,7 +52,7 @@ def test_logistic_regression_recovers_known_weights():
 
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     toxic = [f"{abusive(seed, LISTED)} {abusive(-seed, UNLISTED)}" for seed in range(1, 60)]
-    clean = [prose(seed, 120) + (" YES!! WE!! WON!! THE!! CUP!! NOW" if seed % 9 == 0 else "") for seed in range(100, 700)]
+    clean = [prose(seed, 120) + " YES!! WE!! WON!! THE!! CUP!! NOW" * (seed % 9 == 0) for seed in range(100, 700)]
     model = ToxicityModel.fit(documents_frame(spark, toxic + clean))
     fresh = [abusive(901, LISTED), abusive(902, UNLISTED), clean[8], f"{prose(903, 400)} Take out the trash."]
     assert not model.voters.vote(pa.array(fresh[1:2])).any()
@@ -69,7 +69,8 @@ def test_labels_teach_new_words_and_near_copies_do_not_mislead(spark):
     docs = documents_frame(spark, texts + ODD_DOCUMENTS)
     model = ToxicityModel.fit(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int"), sample_size=650)
     assert flags(spark, model, texts[:200]) == [number % 8 == 0 for number in range(200)]
-    assert flags(spark, model, ["harmless filler words", "garbage garbage", "“GROBNIK”, blutzers"]) == [False, False, True]
+    fresh = ["harmless filler words", "garbage garbage", "“GROBNIK”, blutzers"]
+    assert flags(spark, model, fresh) == [False, False, True]
     odd_scores = documents_frame(spark, ODD_DOCUMENTS).select(model.score()).collect()
     assert len(odd_scores) == len(ODD_DOCUMENTS) and all(0 < score < 0.1 for (score,) in odd_scores)
 
