@@ -78,7 +78,7 @@ def recommend_popular(cells: DataFrame, users: DataFrame, length: int = LIST_LEN
     """
     ranking, _ = number_rows(cells.groupBy("business_id").count(), [F.desc("count"), "business_id"], "place")
     depths = users.join(cells.groupBy("user_id").count(), "user_id", "left")
-    places = depths.select("user_id", F.explode(F.sequence(F.lit(0), F.zeroifnull("count") + length - 1)).alias("place"))
+    places = depths.selectExpr("user_id", f"explode(sequence(0, zeroifnull(count) + {length - 1})) AS place")
     unrated = lookup(places, (ranking, "place")).join(cells, PAIR, "left_anti")
     return top_per_group(unrated, ["user_id"], ["place"], length, "list_rank").select(*PAIR, "list_rank")
 

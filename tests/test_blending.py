@@ -80,7 +80,7 @@ def test_the_whole_job_on_tables(spark, data_dir, tmp_path):
 
 
 def test_the_full_search_scores_the_validation_ratings_with_its_winner(spark, planted_dir, tmp_path):
-    rows = blending.full_search_predict(spark, planted_dir, str(tmp_path), SHORT_SEARCH.grid).orderBy("line_no").collect()
+    rows = sorted(blending.full_search_predict(spark, planted_dir, str(tmp_path), SHORT_SEARCH.grid).collect())
     best = tune_model(spark, planted_dir, str(tmp_path), SHORT_SEARCH.grid).where("is_best").first()
     assert [row[:4] for row in rows] == sorted(rows_of(Inputs(spark, planted_dir).held_out()))
     assert {row[-4:] for row in rows} == {(*best[:3], best.mean_mse)}
@@ -197,7 +197,9 @@ def test_recommendations_equal_scoring_the_whole_catalogue(spark, tmp_path, monk
 
     ratings = [(*rating[:2], stars(*rating)) for rating in random_ratings(5, users=30, businesses=60, rows=700)]
     add_rows(tmp_path, "ratings_train", numbered(ratings))
-    profiles = [{"user_id": f"u{n}", "average_stars": n % 5 or None, "fans": n % 7, "useful": n % 11} for n in range(4, 33)]
+    profiles = [
+        {"user_id": f"u{n}", "average_stars": n % 5 or None, "fans": n % 7, "useful": n % 11} for n in range(4, 33)
+    ]
     add_rows(tmp_path, "user_profiles", profiles)
     profiles = [{"business_id": f"b{n}", "stars": n % 9, "is_open": n % 2} for n in range(2, 66)]
     add_rows(tmp_path, "business_profiles", profiles)

@@ -82,14 +82,16 @@ def test_a_long_deep_fit_follows_tree_by_tree_boosting_and_serves_what_it_measur
     for n_trees in (20, 60, 100):
         assert np.sqrt(astuple(grown.curve[n_trees])) == pytest.approx(expected[n_trees], rel=0.003)
 
-    served = RatingModel(grown.trees, setting, [], FeatureChoice(), training.fill_values).predict(rows.where("part = 0"))
+    model = RatingModel(grown.trees, setting, [], FeatureChoice(), training.fill_values)
+    served = model.predict(rows.where("part = 0"))
     assert served.agg(rmse(MODEL_SCORE)).first()[0] ** 2 == pytest.approx(grown.curve[100].held_out_mse)
 
 
 def test_a_setting_scores_the_same_in_any_grid(spark, training, tmp_path):
     (alone,) = tuning.cross_validate(training, Grid((0.3,), (5,), (3,)), Location(spark, str(tmp_path / "a")), 2)
     among = tuning.cross_validate(training, Grid((0.1, 0.3), (5, 7), (3, 9)), Location(spark, str(tmp_path / "b")), 2)
-    assert [trial.mean_mse for trial in among if trial.setting == alone.setting] == [pytest.approx(alone.mean_mse, 1e-12)]
+    (same,) = [trial for trial in among if trial.setting == alone.setting]
+    assert same.mean_mse == pytest.approx(alone.mean_mse, rel=1e-12)
 
 
 def test_leaf_size_and_bin_count_shape_the_trees_and_are_saved(spark, steps, tmp_path):
@@ -222,7 +224,8 @@ def test_tuning_uses_the_chosen_features(spark, funny_photos_dir):
 
 def test_selection_saves_the_better_feature_set(spark, funny_photos_dir, tmp_path):
     sets = {"base": FeatureChoice(), "funny": FeatureChoice(user_extras=["funny"])}
-    rows = tree_model.select_model(spark, funny_photos_dir, str(tmp_path), sets, Grid((1.0,), (1,), (1, 2)), 2).collect()
+    grid = Grid((1.0,), (1,), (1, 2))
+    rows = tree_model.select_model(spark, funny_photos_dir, str(tmp_path), sets, grid, folds=2).collect()
     base, funny = [row for row in rows if row.is_best]
     assert len(rows) == 4 and [row for row in rows if row.is_chosen] == [funny] and funny[3:7] == (2, 18, 1_500, 1_500)
     assert funny.val_rmse < 0.25 < base.val_rmse < base.baseline_rmse
@@ -241,7 +244,8 @@ def test_every_request_is_explained_in_full(spark, planted_dir):
     requests = table.groupby("line_no")
     assert set(requests.size()) == {17} and table.feature_value.isna().any()
     assert np.allclose(requests.base_value.first() + requests.contribution.sum(), requests.model_prediction.first())
-    assert set(table.contribution.abs().groupby(table.feature).mean().nlargest(2).index) == {"bus_stars", "average_stars"}
+    sizes = table.contribution.abs().groupby(table.feature).mean()
+    assert set(sizes.nlargest(2).index) == {"bus_stars", "average_stars"}
 
 
 def test_training_error_never_rises_along_the_curve(spark, odd_dir):
