@@ -4,6 +4,16 @@ _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghi
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC_WORD = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _passages(texts: str, n: str) -> str:
+    """``row, n, start, passage`` for all runs of ``n`` words in a table of ``row, words``."""
+    return f"""
+    SELECT row, n, start, list(word) OVER (PARTITION BY row, n ORDER BY start
+                                           ROWS BETWEEN CURRENT ROW AND n - 1 FOLLOWING) AS passage
+    FROM (SELECT row, {n} AS n, unnest(range(len(words))) AS start, unnest(words) AS word FROM {texts})
+    QUALIFY len(passage) = n"""
+
+
 WORD_COUNT_SCORES = f"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, list_append(regexp_extract_all({_LOWER}, {_WORD}), '') AS tokens,
@@ -27,12 +37,9 @@ FROM tokens JOIN counts USING (token) GROUP BY row, doc_id, held_out
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS words FROM documents
-), sets AS (
-    SELECT row, doc_id, list_distinct([array_to_string(words[i:i + 3], ' ')
-        FOR i IN generate_series(1, greatest(len(words) - 3, least(len(words), 1)))]) AS shingles
-    FROM texts
-), held AS (
-    SELECT row, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
+), held AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY row) AS size
+    FROM (SELECT DISTINCT row, passage AS shingle FROM ({_passages("texts", "least(len(words), 4)")}))
 ), links AS MATERIALIZED (
     SELECT a.row AS a, b.row AS b FROM held a JOIN held b USING (shingle)
     GROUP BY a.row, b.row, a.size, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
@@ -42,22 +49,21 @@ WITH RECURSIVE texts AS MATERIALIZED (
     SELECT reached.row, min(doc_id) AS component_id, count(*) AS component_size
     FROM reached JOIN texts ON texts.row = other GROUP BY reached.row
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, component_size FROM sets JOIN components USING (row)
+SELECT doc_id, (SELECT count(*) FROM held WHERE held.row = texts.row) AS n_shingles, component_id, component_size
+FROM texts JOIN components USING (row)
 """
 
 BENCHMARK_OVERLAP = f"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row, doc_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC_WORD}) AS words
     FROM documents
-), items AS (
-    SELECT item_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC_WORD}) AS words, least(len(words), 10) AS n
-    FROM benchmark WHERE n > 0
+), items AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, item_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC_WORD}) AS words,
+           least(len(words), 10) AS width
+    FROM benchmark WHERE width > 0
 ), windows AS (
-    SELECT item_id, unnest([words[i:i + n - 1] FOR i IN generate_series(1, len(words) - n + 1)]) AS passage FROM items
-), passages AS (
-    SELECT row, n, unnest(generate_series(1, len(words) - n + 1)) AS start,
-           unnest([words[i:i + n - 1] FOR i IN generate_series(1, len(words) - n + 1)]) AS passage
-    FROM texts, (SELECT DISTINCT n FROM items)
+    SELECT item_id, passage FROM ({_passages("items", "width")}) JOIN items USING (row)
+), passages AS ({_passages("texts, (SELECT DISTINCT width FROM items)", "width")}
 ), hits AS (
     SELECT row, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item_id::TEXT))) AS ids
     FROM (SELECT row, item_id, unnest(range(start, start + n)) AS place FROM passages JOIN windows USING (passage))
@@ -74,10 +80,7 @@ WITH texts AS MATERIALIZED (
            regexp_extract_all(whole, {_WORD}) AS words,
            [line FOR line IN split(whole, chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
-), windows AS (
-    SELECT row, unnest(generate_series(1, len(words) - 4)) AS start,
-           unnest([words[i:i + 4] FOR i IN generate_series(1, len(words) - 4)]) AS passage
-    FROM texts
+), windows AS ({_passages("texts", "5")}
 ), repeats AS (
     SELECT row, count(DISTINCT start + step) AS n
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY row, passage) > 1), range(5) AS steps(step) GROUP BY row
