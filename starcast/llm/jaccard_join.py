@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.rows import text_key
+from starcast.llm.settings import with_text_settings
 from starcast.llm.shingle_sets import DIGEST, ShingleSets, least_overlap
 from starcast.llm.signature_tree import LINK_SCHEMA, PAIR_SCHEMA, all_pairs, is_enough, spanning_links
 from starcast.operators.components import component_roots
@@ -36,6 +37,7 @@ TILE_TOKENS = 1 << 19
 _TOKENS_PER_SET = 256
 
 
+@with_text_settings
 def near_duplicate_groups(
     docs: DataFrame, n: int = SHINGLE_WORDS, similarity: float = SIMILARITY, tile_tokens: int = TILE_TOKENS
 ) -> DataFrame:
@@ -88,6 +90,7 @@ def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, similarity: fl
     return records.dropDuplicates(["key"]).join(surplus, "key", "left_anti").select("record.*")
 
 
+@with_text_settings
 def similar_pairs(
     docs: DataFrame, n: int = SHINGLE_WORDS, similarity: float = SIMILARITY, tile_tokens: int = TILE_TOKENS
 ) -> tuple[DataFrame, DataFrame]:
