@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.bloom import BloomFilter
 from starcast.llm.rows import text_key
+from starcast.llm.settings import with_text_settings
 from starcast.llm.words import ALPHANUMERIC_WORD, Batches, Words, as_lists, bounds_of, sliced
 from starcast.operators.skew import lookup
 from starcast.sources.storage import materialize
@@ -30,6 +31,7 @@ GRAM = 5
 _FINGERPRINT = "fingerprint bigint, window int, position bigint, before array<bigint>, after array<bigint>"
 
 
+@with_text_settings
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Per row of ``docs (doc_id, text)``, what it shares with ``benchmark (item_id, text)``.
 

@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcast.llm.settings import with_text_settings
 from starcast.llm.subword_lattice import PieceModel
 from starcast.llm.words import Batches, as_lists, sliced
 from starcast.session import task_count
@@ -31,6 +32,7 @@ _COUNTING_BYTES = 8 << 20
 _LATTICE_BYTES = 1 << 16
 
 
+@with_text_settings
 def score_documents(
     docs: DataFrame,
     model: PieceModel,

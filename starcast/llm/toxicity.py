@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.label_model import LabelModel, sigmoid
 from starcast.llm.logistic import fit_logistic
+from starcast.llm.settings import with_text_settings
 from starcast.llm.toxic_voters import LEXICONS, PATTERNS, Voters, find_terms, read_words, terms_of, word_terms
 from starcast.llm.words import Batches, Words, as_lists, mix, sliced, slices
 from starcast.operators.ordering import top_per_group
@@ -53,6 +54,7 @@ class ToxicityModel:
     weights: np.ndarray
 
     @classmethod
+    @with_text_settings
     def fit(
         cls,
         docs: DataFrame,
