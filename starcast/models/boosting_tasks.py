@@ -8,6 +8,7 @@ depends on how the rows are partitioned.
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,11 @@ class Binning:
 
     def codes(self, bins: np.ndarray) -> list[np.ndarray]:
         """Each bundle's code for each row."""
-        return [np.ravel_multi_index(bins[bundle], self.sizes[bundle]).astype(self.dtype) for bundle in self.bundles]
+
+        def extended(code: np.ndarray, feature: int) -> np.ndarray:
+            return code * int(self.sizes[feature]) + bins[feature]
+
+        return [reduce(extended, others, bins[first]).astype(np.intp) for first, *others in self.bundles]
 
     def decoders(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per bundle, its bins and the 0/1 matrix that says which of them each code stands for."""
@@ -171,9 +176,10 @@ class _Tallies:
             tallied.append((rows, slots.take(rows, mode="wrap")))
         rows, slots = map(np.concatenate, zip(*tallied))
         weights, cells = weights.take(rows, mode="wrap"), np.empty_like(slots)
+        slot_starts = {width: slots * width for width in {histogram.shape[1] for histogram in self.histograms}}
         for histogram, own_codes in zip(self.histograms, codes):
-            np.multiply(slots, histogram.shape[1], out=cells)
-            cells += own_codes.take(rows, mode="wrap")
+            own_codes.take(rows, mode="wrap", out=cells)
+            cells += slot_starts[histogram.shape[1]]
             np.add.at(histogram.ravel(), cells, weights)
 
     def flattened(self, decoders: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -194,5 +200,11 @@ def _row(**values) -> pa.RecordBatch:
         if kind == "int":
             columns[name] = pa.array([value], pa.int32())
         else:
-            columns[name] = pa.array([None if value is None else value.tobytes()], pa.binary())
+            columns[name] = pa.nulls(1, pa.binary()) if value is None else _as_binary(value)
     return pa.record_batch(columns)
+
+
+def _as_binary(values: np.ndarray) -> pa.Array:
+    """One binary value over the array's own memory."""
+    data = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.array([0, data.size], np.int32)), data])
