@@ -76,9 +76,9 @@ def scan_licenses(
     judged = materialize(judged.drop("best"))
 
     inherited = lookup(judged.where("own IS NULL").select("row", "folder"), (_folder_licenses(judged), "folder"))
-    verdict, record = F.coalesce("own", "inherited"), F.col("record")
+    finding, record = F.coalesce("own", "inherited"), F.col("record")
     for field in ("license", "similarity", "evidence"):
-        record = record.withField(field, verdict[field])
+        record = record.withField(field, finding[field])
     record = record.withField("stated", F.coalesce("stated", F.array()))
     return judged.join(inherited, "row", "left").select(record.alias("record")).select("record.*")
 

@@ -41,8 +41,8 @@ def test_failing_lines_are_removed_and_counted_by_rule(spark):
 
 def test_a_document_may_lose_up_to_the_limit(spark):
     docs = documents_frame(spark, ["Fine.\nmenu1", "Fine.\nmenu12", "menu", "", None, " \n ", "Fine.\n" * 50_000])
-    verdicts = sorted(rows_of(clean_lines(docs, max_loss=0.5).select("doc_id", "lost_share", "kept")))
-    assert [row[1:] for row in verdicts] == [(0.5, True), (6 / 11, False), *[(1.0, False)] * 4, (0.0, True)]
+    outcomes = sorted(rows_of(clean_lines(docs, max_loss=0.5).select("doc_id", "lost_share", "kept")))
+    assert [row[1:] for row in outcomes] == [(0.5, True), (6 / 11, False), *[(1.0, False)] * 4, (0.0, True)]
 
 
 def test_callers_can_bring_their_own_rules(spark):
@@ -58,6 +58,6 @@ def test_statistics_equal_brute_force(spark):
     assert_same_rows(rows_of(found), [(doc_id, *brute_statistics(text)) for doc_id, text, _ in rows])
 
 
-def test_odd_and_missing_rows_each_get_a_verdict(spark):
+def test_odd_and_missing_rows_are_each_judged(spark):
     assert clean_lines(documents_frame(spark, ODD_DOCUMENTS)).where("NOT kept").count() == len(ODD_DOCUMENTS)
     assert clean_lines(documents_frame(spark, [])).isEmpty()
