@@ -55,7 +55,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
     passages = items.selectExpr("fingerprint", "passage", "before AS item_before", "after AS item_after").distinct()
     windows = sorted({window, *(row.window for row in items.select("window").distinct().collect())})
 
-    keyed = docs.select(text_key().alias("key"), "text")
+    keyed = docs.select(text_key(docs).alias("key"), "text")
     scanned = keyed.mapInArrow(
         partial(_document_fingerprints, windows=windows, gram=gram, wanted=BloomFilter.of(items.select("fingerprint"))),
         f"key {keyed.schema['key'].dataType.simpleString()}, n_words bigint, suspects array<struct<{_FINGERPRINT}>>",
@@ -89,7 +89,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, g
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_overlaps`` finds nothing."""
     contaminated = find_overlaps(docs, benchmark, window, gram).where(F.size("spans") > 0).select("key")
-    records = docs.select(text_key().alias("key"), F.struct("*").alias("record"))
+    records = docs.select(text_key(docs).alias("key"), F.struct("*").alias("record"))
     return records.join(materialize(contaminated.distinct()), "key", "left_anti").select("record.*")
 
 

@@ -86,7 +86,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, n: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """One row of ``docs``, unchanged, for each of its ``near_duplicate_groups``. A repeated row stays once."""
     surplus = materialize(near_duplicate_groups(docs, n, similarity).where("NOT is_first").select("key").distinct())
-    records = docs.select(text_key().alias("key"), F.struct("*").alias("record"))
+    records = docs.select(text_key(docs).alias("key"), F.struct("*").alias("record"))
     return records.dropDuplicates(["key"]).join(surplus, "key", "left_anti").select("record.*")
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 _COPIES_PER_ARRAY = 1 << 16
 
 
-def text_key() -> Column:
-    """``doc_id`` and a hash of ``text``, as a struct that is never null. It ties a verdict to its document."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+def text_key(docs: DataFrame) -> Column:
+    """``doc_id`` and a hash of ``text``, as a struct that is never null. It ties a finding to its document."""
+    return _key(docs, "text_hash", F.xxhash64("text"))
 
 
 def fold(n_folds: int) -> Column:
@@ -23,7 +23,7 @@ def as_records(docs: DataFrame) -> DataFrame:
     columns = [F.col("`{}`".format(name.replace("`", "``"))) for name in docs.columns]
     # A hash skips nulls and refuses maps, hence the flags and the casts.
     content = F.xxhash64(*[part for column in columns for part in (column.isNull(), column.cast("string"))])
-    return docs.select(F.struct("doc_id", content.alias("row_hash")).alias("key"), F.struct(*columns).alias("record"))
+    return docs.select(_key(docs, "row_hash", content).alias("key"), F.struct(*columns).alias("record"))
 
 
 def number_copies(counted: DataFrame) -> DataFrame:
@@ -51,3 +51,9 @@ def shuffled_offsets(
     within = Window.partitionBy(group, "_range").orderBy("_order", *identity)
     offset = F.col("_before") + F.sum(weight).over(within) - weight
     return ranged.join(earlier, [group, "_range"]).withColumn("offset", offset).drop("_order", "_range", "_before")
+
+
+def _key(docs: DataFrame, name: str, content: Column) -> Column:
+    # With the very type that it has once stored, a key is joined to stored ones without a cast and a second shuffle.
+    stored_type = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, {name}: bigint>"
+    return F.struct("doc_id", content).cast(stored_type)

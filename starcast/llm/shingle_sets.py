@@ -47,7 +47,7 @@ class ShingleSets:
 
     @classmethod
     def of(cls, docs: DataFrame, n: int, threshold: Fraction) -> ShingleSets:
-        keyed = docs.select(text_key().alias("key"), "text")
+        keyed = docs.select(text_key(docs).alias("key"), "text")
         schema = f"key {keyed.schema['key'].dataType.simpleString()}, size bigint, {_DIGEST_SCHEMA}"
         members = materialize(keyed.mapInArrow(partial(_described, n=n), schema))
         nodes = materialize(_sieve(keyed, members, n, threshold).withColumn("node", F.monotonically_increasing_id()))
