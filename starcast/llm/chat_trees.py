@@ -7,8 +7,13 @@ segment's ``ancestors``; a model thus computes just what it would on each conver
 
 A popular opening, such as a common system prompt, makes a tree too large for one task. Its
 branches are dealt into groups of bounded size, each of which repeats the opening.
+
+The shuffle that gathers a conversation's turns takes them to a *home* group, chosen by its id. It is
+packed there if it shares no turn, or only an opening so common that every home has many like it.
+Hashes of the turns tell which others have a branch to join, and only those are shuffled again.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby, takewhile
@@ -23,12 +28,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starcast.llm.chat_template import encode_turn, escaped_turn, parse_turns, unescape
+from starcast.llm.settings import with_text_settings
 from starcast.llm.words import Batches
 from starcast.operators.skew import lookup
-from starcast.sources.storage import materialize
+from starcast.sources.storage import materialize, release
 
 PACK_TOKENS = 16_384
 GROUP_BYTES = 1 << 20
+# An opening is common if its conversations hold more than this share of all bytes, and more than one group.
+_COMMON_SHARE = 0.05
 _TURN_OVERHEAD = 32
 _TOKENS_PER_BATCH = 1 << 18
 
@@ -40,6 +48,7 @@ _PACK = (
 )
 
 
+@with_text_settings
 def pack_conversations(
     turns: DataFrame,
     tokenizer: tiktoken.Encoding,
@@ -51,8 +60,8 @@ def pack_conversations(
 
     A segment is a turn's range of tokens, end excluded, with the ranges of its ancestors and the
     number of conversations that share it, by which a trainer can weigh its loss. The mask covers
-    assistant texts, and with ``learn_to_stop`` their end markers. A pack is closed at
-    ``pack_tokens``; a longer conversation gets a longer pack and is never cut.
+    assistant texts, and with ``learn_to_stop`` their end markers. A pack may hold several trees. It is
+    closed at ``pack_tokens``; a longer conversation gets a longer pack and is never cut.
 
     Turns are ordered by ``turn``, null last, then by role and text; repeated rows all stay. Null
     roles and texts are empty. Rows with a null id form one conversation. Other columns are ignored,
@@ -60,9 +69,7 @@ def pack_conversations(
     """
     said = escaped_turn(F.col("role"), F.col("text"))
     keyed = turns.select(F.struct("conv_id").alias("id"), "turn", said.alias("said"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", "said")))["said"]
-    conversations = keyed.groupBy("id").agg(in_order.alias("turns")).join(_groups(keyed, group_bytes), "id")
-    leaves = conversations.repartition("group").sortWithinPartitions("group", "turns", "id")
+    leaves = _grouped(keyed, group_bytes).sortWithinPartitions("group", "turns", "id")
 
     schema = StructType.fromDDL(_PACK.format(id_type=turns.schema["conv_id"].dataType.simpleString()))
     shared, arrow_schema = turns.sparkSession.sparkContext.broadcast(tokenizer), to_arrow_schema(schema)
@@ -115,23 +122,49 @@ def conversation_digests(packs: DataFrame, tokenizer: tiktoken.Encoding) -> Data
     )
 
 
-def _groups(keyed: DataFrame, group_bytes: int) -> DataFrame:
-    """``id, group``, found from hashes of the turns. A branch of up to ``group_bytes`` stays in one group."""
+def _grouped(keyed: DataFrame, group_bytes: int) -> DataFrame:
+    """``group, id, turns`` for each conversation, with every group whole in one partition."""
+    nodes = materialize(_nodes(keyed))
+    (n_bytes,) = nodes.where("depth = 1").agg(F.zeroifnull(F.sum("bytes"))).first()
+    moves = _moves(nodes, group_bytes, common_bytes=max(group_bytes, _COMMON_SHARE * n_bytes))
+    release(nodes)
+
+    home = F.pmod(F.xxhash64("id"), F.lit(max(1, math.ceil(n_bytes / group_bytes))))
+    gathered = keyed.unionByName(moves, allowMissingColumns=True).withColumn("home", home).repartition("home")
+    ranked = F.when(F.col("said").isNotNull(), F.struct(F.col("turn").isNull(), "turn", "said"))
+    conversations = gathered.groupBy("home", "id").agg(
+        F.sort_array(F.collect_list(ranked))["said"].alias("turns"), F.max("group").alias("group")
+    )
+    staying = conversations.where("group IS NULL").select(F.col("home").alias("group"), "id", "turns")
+    moving = conversations.where("group IS NOT NULL").select("group", "id", "turns")
+    return staying.union(moving.repartition("group"))
+
+
+def _nodes(keyed: DataFrame) -> DataFrame:
+    """Per turn: hashes of its ``node`` in the tree and of the ``branch`` taken there, and the conversation's size."""
     n_bytes = F.octet_length("said.text") + _TURN_OVERHEAD
     steps = keyed.select("id", "turn", F.xxhash64("said").alias("step"), n_bytes.alias("bytes"))
     along = Window.partitionBy("id").orderBy(F.asc_nulls_last("turn"), "step")
-    nodes = steps.withColumn("depth", F.row_number().over(along)).select(
+    return steps.withColumn("depth", F.row_number().over(along)).select(
         "id",
         "depth",
         F.bit_xor(F.xxhash64("depth", "step")).over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("node"),
         F.coalesce(F.lead("step").over(along), F.xxhash64("id")).alias("branch"),
         F.sum("bytes").over(Window.partitionBy("id")).alias("bytes"),
     )
-    nodes = materialize(nodes)
-    heavy = nodes.groupBy("node").agg(F.ceil(F.sum("bytes") / group_bytes).alias("n_groups")).where("n_groups > 1")
-    forks = lookup(nodes, (materialize(heavy), "node"), how="left").where("depth = 1 OR n_groups IS NOT NULL")
-    group = F.xxhash64("node", F.pmod("branch", "n_groups"))
-    return forks.groupBy("id").agg(F.max_by(group, "depth").alias("group"))
+
+
+def _moves(nodes: DataFrame, group_bytes: int, common_bytes: float) -> DataFrame:
+    """``id, group`` for the conversations that leave home. A branch of up to ``group_bytes`` meets in one group."""
+    weights = nodes.groupBy("node").agg(F.sum("bytes").alias("weight"), F.count("*").alias("n_conversations"))
+    shared = materialize(weights.where("n_conversations > 1").drop("n_conversations"))
+    n_groups = F.ceil(F.col("weight") / group_bytes)
+    fork_depth = F.when((F.col("depth") == 1) | (n_groups > 1), F.col("depth"))
+    group = F.max_by(F.xxhash64("node", F.pmod("branch", n_groups)), fork_depth).alias("group")
+    sharing = lookup(nodes, (shared, "node")).groupBy("id").agg(group, F.min("weight").alias("lightest"))
+    moves = materialize(sharing.where(F.col("lightest") <= common_bytes).drop("lightest"))
+    release(shared)
+    return moves
 
 
 class _Pack:

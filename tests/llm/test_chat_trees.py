@@ -79,3 +79,19 @@ def test_a_hot_opening_is_split_but_still_shared(spark, tokenizer, as_if_large):
 
 def test_no_rows_give_no_packs(spark, tokenizer):
     assert unpack_conversations(pack_conversations(turns_frame(spark, []), tokenizer), tokenizer).collect() == []
+
+
+def test_rare_branches_meet_and_lone_conversations_fill_packs_however_rows_are_dealt(spark, tokenizer, as_if_large):
+    lone = [[f"question {number}", "answer"] for number in range(200)]
+    common = [["opening", f"answer {number}"] for number in range(200)]
+    rare = {f"rare {number}": first for number, first in enumerate(["opening", "other"] * 5)}
+    forked = [[first, second, end] for second, first in rare.items() for end in "ab"]
+    turns = turns_frame(spark, rows_for(forked + lone + common))
+    packs, dealt_anew = (
+        sorted(pack_conversations(frame, tokenizer, group_bytes=5_000).collect())
+        for frame in (turns, turns.repartition(7))
+    )
+    assert packs == dealt_anew and len(packs) <= 15
+    assert sorted(conv_id for pack in packs for conv_id, _ in pack.conversations) == list(range(420))
+    emitted = "".join(tokenizer.decode(pack.input_ids) for pack in packs)
+    assert [emitted.count(text) for text in ("other", *rare)] == [1] * 11
