@@ -15,7 +15,6 @@ size does not depend on the data, are summed and collected.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -127,21 +126,14 @@ class _Grower:
         self.levels = np.array([max(node, 1).bit_length() - 1 for node in range(shape[1])])
 
     def orders(self, pass_no: int) -> Orders:
-        """Nodes too small to split share a histogram per level, and each level's largest node needs none."""
+        """The open nodes are the new tree's root and those with rows enough for two leaves."""
         depth, n_nodes = self.setting.max_depth, len(self.splits)
         levels = [level for level in range(depth + 1) if 0 <= pass_no - level < self.setting.n_trees]
         can_split = np.isin(self.levels, levels) & (self.node_rows[:n_nodes] >= 2 * self.setting.min_leaf_rows)
+        can_split[1] = 0 in levels
         self.open_nodes = np.flatnonzero(can_split)
-        self.slots = self.levels.copy()
-        self.slots[self.open_nodes] = depth + np.arange(len(self.open_nodes))
-        largest = [2**level + self.node_rows[2**level : 2 << level].argmax() for level in range(1, depth)]
-        self.inferred = [node for node in largest if can_split[node]]
-        tallied = self.slots.copy()
-        tallied[self.inferred] = -1
-        # Node 0 has no rows. Its slot tells the tasks how many histograms to send.
-        tallied[0] = depth + len(self.open_nodes) - 1
         finished = self.grown.trees.values[pass_no - depth - 1].astype(np.float32) if pass_no > depth else None
-        return Orders(levels, self.splits, self.estimates, tallied, finished)
+        return Orders(levels, self.splits, self.estimates, self.open_nodes, finished)
 
     def record(self, pass_no: int, tallies: np.ndarray) -> None:
         trees, n_nodes, n_finished = self.grown.trees, len(self.splits), pass_no - self.setting.max_depth
@@ -152,13 +144,9 @@ class _Grower:
             trees.values[n_finished] = rounded(self.setting.learning_rate * leaves.real / np.maximum(leaves.imag, 1))
             trees.leaf_rows[n_finished] = leaves.imag
 
-        histograms = histograms.reshape(-1, len(self.bin_features))
-        slot_levels = np.concatenate([range(self.setting.max_depth), self.levels[self.open_nodes]])
-        for node in self.inferred:
-            histograms[self.slots[node]] = histograms[0] - histograms[slot_levels == self.levels[node]].sum(axis=0)
-        nodes = np.insert(self.open_nodes, 0, 1) if pass_no < self.setting.n_trees else self.open_nodes
+        nodes = self.open_nodes
         self.splits, self.node_rows = np.full(n_nodes, len(self.bin_features) - 1), np.zeros(2 * n_nodes)
-        self.splits[nodes], sides = self._best_splits(histograms[self.slots[nodes]])
+        self.splits[nodes], sides = self._best_splits(histograms.reshape(-1, len(self.bin_features)))
         children, self.estimates = 2 * nodes + [[0], [1]], self.estimates[:n_nodes].repeat(2)
         # The tallied residuals lack the parent's estimate, which the children's replace.
         means = sides.real / np.maximum(sides.imag, 1) + self.estimates[children]
@@ -175,12 +163,14 @@ class _Grower:
         """
         # The bins of each feature add up to the whole node.
         whole = histograms[:, self.bin_features == 0].sum(axis=1, keepdims=True)
-        left = histograms.cumsum(axis=1) - whole * self.bin_features
-        right = whole - left
-        allowed = self.usable_bins & (np.minimum(left.imag, right.imag) >= self.setting.min_leaf_rows)
-        gains = left.real**2 / np.maximum(left.imag, 1) + right.real**2 / np.maximum(right.imag, 1)
+        running = histograms.cumsum(axis=1)
+        sums, counts = running.real - whole.real * self.bin_features, running.imag - whole.imag * self.bin_features
+        right_counts = whole.imag - counts
+        allowed = self.usable_bins & (np.minimum(counts, right_counts) >= self.setting.min_leaf_rows)
+        gains = sums**2 / np.maximum(counts, 1) + (whole.real - sums) ** 2 / np.maximum(right_counts, 1)
         best, found = np.where(allowed, gains, -1).argmax(axis=1), allowed.any(axis=1)
-        sides = np.array([side[np.arange(len(best)), best] * found for side in (left, right)])
+        left = running[np.arange(len(best)), best] - whole[:, 0] * self.bin_features[best]
+        sides = np.array([left, whole[:, 0] - left]) * found
         return np.where(found, best, len(self.bin_features) - 1), sides
 
 
@@ -217,7 +207,4 @@ def _totals(advanced: DataFrame, senders: int) -> dict[int, np.ndarray]:
         senders = math.ceil(senders / _TALLIES_PER_SUM)
         gathered = tallies.repartition("fit", F.pmod(F.xxhash64("tallies"), F.lit(senders)))
         tallies = gathered.mapInArrow(boosting_tasks.add_tallies, ROW_SCHEMA).select("fit", "tallies")
-    totals = defaultdict(complex)
-    for fit, sent in tallies.collect():
-        totals[fit] += np.frombuffer(sent, complex)
-    return totals
+    return boosting_tasks.totals_by_fit(tallies.toArrow().to_batches())

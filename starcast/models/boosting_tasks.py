@@ -6,9 +6,11 @@ part counts rows. Residuals are multiples of ``RESOLUTION``, so their sums are e
 depends on how the rows are partitioned.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +18,11 @@ import pyarrow as pa
 # A row is a block of the fits that share ``held_out``, or, where ``fit`` is set, one task's tallies for that fit.
 ROW_SCHEMA = "fit int, tallies binary, held_out int, n_train int, bins binary, residuals binary, nodes binary"
 RESOLUTION = 2.0**-20
-_BLOCK_ROWS = 12_000
-_BUNDLE_CODES = 256
+_BLOCK_ROWS = 30_000
+_BATCHES_PER_BLOCK = 3
+# A joint histogram has a cell per feature code and node code. These bounds keep it in a core's cache.
+_FEATURE_CODES = 128
+_NODE_CODES = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -34,42 +39,38 @@ class Binning:
         self.firsts = np.cumsum(self.sizes) - self.sizes
         self.features = np.repeat(np.arange(len(edges)), self.sizes)
         self.dtype = np.min_scalar_type(self.sizes.max())
-        bundles: list[list[int]] = []
-        for feature in np.argsort(self.sizes, kind="stable"):
-            if not bundles or self.sizes[[*bundles[-1], feature]].prod() > _BUNDLE_CODES:
-                bundles.append([])
-            bundles[-1].append(feature)
-        self.bundles = bundles
+        self.bundles = _bundled(dict(enumerate(self.sizes.tolist())), _FEATURE_CODES)
+        *self.first_codes, self.n_codes = np.cumsum([0, *(self.sizes[bundle].prod() for bundle in self.bundles)])
 
     def codes(self, bins: np.ndarray) -> list[np.ndarray]:
-        """Each bundle's code for each row."""
+        """Each bundle's code for each row. The codes of all bundles are numbered in one sequence."""
 
         def extended(code: np.ndarray, feature: int) -> np.ndarray:
             return code * int(self.sizes[feature]) + bins[feature]
 
-        return [reduce(extended, others, bins[first]).astype(np.intp) for first, *others in self.bundles]
+        own_codes = (reduce(extended, others, bins[first]) for first, *others in self.bundles)
+        return [np.add(own, first, dtype=np.intp) for own, first in zip(own_codes, self.first_codes)]
 
-    def decoders(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per bundle, its bins and the 0/1 matrix that says which of them each code stands for."""
-        for bundle in self.bundles:
-            own_bins = np.flatnonzero(np.isin(self.features, bundle))
-            meant = np.indices(self.sizes[bundle]).reshape(len(bundle), -1) + self.firsts[bundle, None]
-            yield own_bins, (meant[:, :, None] == own_bins).any(axis=0).astype(complex)
+    def by_bin(self, by_code: np.ndarray) -> np.ndarray:
+        """From tallies by node and code to tallies by node and bin."""
+        by_feature = {}
+        for bundle, tallies in zip(self.bundles, np.split(by_code.T.copy(), self.first_codes[1:])):
+            by_feature.update(zip(bundle, _margins(tallies, self.sizes[bundle])))
+        return np.concatenate([by_feature[feature] for feature in sorted(by_feature)]).T
 
 
 @dataclass(frozen=True)
 class Orders:
     """What one fit needs done in a pass. It has an open tree at each of ``levels``; the root is level 0.
 
-    ``splits``, ``estimates`` and ``slots`` are by node, each level belonging to its own tree. An
-    estimate is what the tree would add if it ended there. A node's rows are tallied in the histogram
-    that its slot names, or nowhere for -1. Slot 0 is for all rows.
+    ``splits`` and ``estimates`` are by node, each level belonging to its own tree. An estimate is what
+    the tree would add if it ended there. Each of the ascending ``open_nodes`` needs a histogram.
     """
 
     levels: Sequence[int]
     splits: np.ndarray
     estimates: np.ndarray
-    slots: np.ndarray
+    open_nodes: np.ndarray
     leaf_values: np.ndarray | None
 
     @property
@@ -87,9 +88,9 @@ def pack_blocks(batches: Batches, binning: Binning, depths: Mapping[int, Mapping
     ``depths[held_out][fit]`` is a fit's depth. For each fit a block keeps its rows' residuals, and the
     node of each row in the open tree of each level.
     """
-    for batch in batches:
-        groups, trains, residuals = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:3])
-        bins = np.array([np.searchsorted(edges, batch[name].to_numpy()) for name, edges in binning.edges.items()])
+    for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+        groups, trains, residuals = (column.to_numpy() for column in table.columns[:3])
+        bins = np.array([np.searchsorted(edges, table[name].to_numpy()) for name, edges in binning.edges.items()])
         for held_out in np.unique(groups).tolist():
             members, own_depths = np.flatnonzero(groups == held_out), depths[held_out].values()
             for rows in np.array_split(members, -(-len(members) // _BLOCK_ROWS)):
@@ -108,7 +109,6 @@ def advance_blocks(
 ) -> Batches:
     """Carry out ``orders`` on each block; emit the new blocks and then each fit's tallies."""
     tallies: dict[int, _Tallies] = {}
-    own_bins = (np.arange(len(binning.features)) - binning.firsts[binning.features]).astype(binning.dtype)
     for block in (row for batch in batches for row in batch.to_struct_array()):
         held_out, n_train = block["held_out"].as_py(), block["n_train"].as_py()
         bins = np.frombuffer(block["bins"].as_buffer(), binning.dtype).reshape(len(binning.sizes), -1)
@@ -116,77 +116,115 @@ def advance_blocks(
         fit_depths = list(depths[held_out].values())
         nodes = np.frombuffer(block["nodes"].as_buffer(), _node_type(fit_depths)).reshape(-1, bins.shape[1]).copy()
 
-        goes_right, codes = bins[binning.features] > own_bins[:, None], binning.codes(bins[:, :n_train])
+        codes = binning.codes(bins[:, :n_train])
         for fit, own_residuals, own_nodes in zip(depths[held_out], residuals, np.split(nodes, np.cumsum(fit_depths))):
             if fit in orders:
                 if fit not in tallies:
                     tallies[fit] = _Tallies(orders[fit], binning)
-                _step_down(own_residuals, own_nodes, goes_right, orders[fit])
+                _step_down(own_residuals, own_nodes, bins, binning, orders[fit])
                 tallies[fit].add(own_residuals, own_nodes[:, :n_train], codes)
         yield _row(held_out=held_out, n_train=n_train, bins=bins, residuals=residuals, nodes=nodes)
-    decoders = list(binning.decoders())
     for fit, own in tallies.items():
-        yield _row(fit=fit, tallies=own.flattened(decoders))
+        yield _row(fit=fit, tallies=own.flattened())
 
 
 def add_tallies(batches: Batches) -> Batches:
     """Sum the tallies of each fit."""
+    return (_row(fit=fit, tallies=total) for fit, total in totals_by_fit(batches).items())
+
+
+def totals_by_fit(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for fit, tallies in zip(batch["fit"].to_pylist(), batch["tallies"]):
             totals[fit] = totals.get(fit, 0) + np.frombuffer(tallies.as_buffer(), complex)
-    return (_row(fit=fit, tallies=total) for fit, total in totals.items())
+    return totals
 
 
-def _step_down(residuals: np.ndarray, nodes: np.ndarray, goes_right: np.ndarray, orders: Orders) -> None:
+def _step_down(residuals: np.ndarray, nodes: np.ndarray, bins: np.ndarray, binning: Binning, orders: Orders) -> None:
     """Subtract the tree that was finished last, and move each row down one level in every open tree."""
     if orders.leaf_values is not None:
         residuals -= orders.leaf_values.take(nodes[-1] - len(orders.leaf_values))
-    split_starts, rows = orders.splits * len(residuals), np.arange(len(residuals))
+    features = binning.features[orders.splits]
+    last_left = (orders.splits - binning.firsts[features]).astype(binning.dtype)
+    feature_starts, rows = features * len(residuals), np.arange(len(residuals))
     for level in reversed(orders.levels):
         if level > 1:
+            parents = nodes[level - 2].astype(np.intp)
             # Every index is in range, and ``wrap`` is the mode that spends least on checking that.
-            cells = split_starts.take(nodes[level - 2], mode="wrap")
+            cells = feature_starts.take(parents, mode="wrap")
             cells += rows
-            np.add(2 * nodes[level - 2], goes_right.take(cells, mode="wrap"), out=nodes[level - 1])
+            goes_right = bins.take(cells, mode="wrap") > last_left.take(parents, mode="wrap")
+            np.add(2 * nodes[level - 2], goes_right, out=nodes[level - 1])
         elif level == 1:
-            nodes[0] = goes_right[orders.splits[1]] + np.uint8(2)
+            nodes[0] = (bins[features[1]] > last_left[1]) + np.uint8(2)
 
 
 class _Tallies:
-    """One fit's squared errors (training, then held out), leaves and histograms over a task's blocks."""
+    """One fit's squared errors (training, then held out), leaves and histograms over a task's blocks.
+
+    A row weighs the same in all open trees, so their levels are bundled as features are: one addition
+    tallies a row under the joint code of its nodes at several levels.
+    """
 
     def __init__(self, orders: Orders, binning: Binning) -> None:
-        self.orders, self.n_bins, n_slots = orders, len(binning.features), orders.slots.max() + 1
+        self.orders, self.binning = orders, binning
         self.errors, self.leaves = np.zeros(2, complex), np.zeros(2 * len(orders.splits), complex)
-        self.histograms = [np.zeros((n_slots, binning.sizes[bundle].prod()), complex) for bundle in binning.bundles]
+        by_level = {level: orders.open_nodes[orders.open_nodes >> level == 1] for level in range(orders.depth)}
+        self.open_nodes = {level: nodes for level, nodes in by_level.items() if len(nodes)}
+        # The other nodes of a level share its last slot.
+        self.n_slots = {level: min(len(nodes) + 1, 1 << level) for level, nodes in self.open_nodes.items()}
+        self.offsets, self.histograms = np.zeros(len(orders.splits), np.intp), {}
+        for levels in _bundled(self.n_slots, _NODE_CODES):
+            stride = binning.n_codes
+            for level in reversed(levels):
+                self.offsets[1 << level : 2 << level] = stride * (self.n_slots[level] - 1)
+                self.offsets[self.open_nodes[level]] = stride * np.arange(len(self.open_nodes[level]))
+                stride *= self.n_slots[level]
+            self.histograms[tuple(levels)] = np.zeros(stride, complex)
 
     def add(self, residuals: np.ndarray, nodes: np.ndarray, codes: Sequence[np.ndarray]) -> None:
         n_train, orders = nodes.shape[1], self.orders
         self.errors += [side @ side + 1j * len(side) for side in np.split(residuals.astype(float), [n_train])]
-        if orders.depth in orders.levels:
-            np.add.at(self.leaves, nodes[-1], residuals[:n_train] + np.complex128(1j))
-
-        expected = sum(orders.estimates.take(nodes[level - 1], mode="wrap") for level in orders.levels if level)
-        weights = residuals[:n_train] - expected + np.complex128(1j)
-        tallied = [(np.arange(n_train), np.zeros(n_train, np.intp))]
-        for level in set(orders.levels) - {0, orders.depth}:
-            slots = orders.slots.take(nodes[level - 1], mode="wrap")
-            rows = np.flatnonzero(slots >= 0)
-            tallied.append((rows, slots.take(rows, mode="wrap")))
-        rows, slots = map(np.concatenate, zip(*tallied))
-        weights, cells = weights.take(rows, mode="wrap"), np.empty_like(slots)
-        slot_starts = {width: slots * width for width in {histogram.shape[1] for histogram in self.histograms}}
-        for histogram, own_codes in zip(self.histograms, codes):
-            own_codes.take(rows, mode="wrap", out=cells)
-            cells += slot_starts[histogram.shape[1]]
-            np.add.at(histogram.ravel(), cells, weights)
-
-    def flattened(self, decoders: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        by_bin = np.zeros((len(self.histograms[0]), self.n_bins), complex)
-        for histogram, (own_bins, decoder) in zip(self.histograms, decoders):
-            by_bin[:, own_bins] = histogram @ decoder
-        return np.concatenate([self.errors, self.leaves[len(self.orders.splits) :], by_bin.ravel()])
+        nodes_at = {level: nodes[level - 1].astype(np.intp) for level in orders.levels if level}
+        weights, cells = residuals[:n_train] + np.complex128(1j), np.empty(n_train, np.intp)
+        if orders.depth in nodes_at:
+            np.add.at(self.leaves, nodes_at[orders.depth], weights)
+
+        weights.real = residuals[:n_train] - sum(orders.estimates.take(own, mode="wrap") for own in nodes_at.values())
+        for levels, histogram in self.histograms.items():
+            offsets = sum(self.offsets.take(nodes_at[level], mode="wrap") for level in levels if level)
+            for own_codes in codes:
+                np.add.at(histogram, np.add(offsets, own_codes, out=cells), weights)
+
+    def flattened(self) -> np.ndarray:
+        by_code = np.empty((len(self.orders.open_nodes), self.binning.n_codes), complex)
+        for levels, histogram in self.histograms.items():
+            margins = _margins(histogram.reshape(-1, self.binning.n_codes), [self.n_slots[level] for level in levels])
+            for nodes, by_slot in zip(map(self.open_nodes.get, levels), margins):
+                by_code[self.orders.open_nodes.searchsorted(nodes)] = by_slot[: len(nodes)]
+        by_bin = self.binning.by_bin(by_code).ravel() if len(by_code) else []
+        return np.concatenate([self.errors, self.leaves[len(self.orders.splits) :], by_bin])
+
+
+def _bundled(sizes: Mapping[int, int], most_codes: int) -> list[list[int]]:
+    """Deal the keys, largest first, into bundles whose sizes multiply to ``most_codes`` at most, or that hold one."""
+    bundles: list[list[int]] = []
+    for key in sorted(sizes, key=sizes.get, reverse=True):
+        with_room = [bundle for bundle in bundles if math.prod(map(sizes.get, [*bundle, key])) <= most_codes]
+        if with_room:
+            min(with_room, key=lambda bundle: math.prod(map(sizes.get, bundle))).append(key)
+        else:
+            bundles.append([key])
+    return bundles
+
+
+def _margins(joint: np.ndarray, sizes: Sequence[int]) -> Iterator[np.ndarray]:
+    """The rows of ``joint`` are numbered by digits of the given ``sizes``. Yield their sums by each digit."""
+    for size in sizes:
+        by_digit = joint.reshape(size, -1, joint.shape[1])
+        yield by_digit.sum(axis=1)
+        joint = by_digit.sum(axis=0)
 
 
 def _node_type(depths) -> np.dtype:
