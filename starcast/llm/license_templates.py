@@ -35,6 +35,15 @@ def _gnu(name: str, version: str, date: str) -> tuple[str, ...]:
     return f"Licensed under the {name}, version {version}.", _GNU_HEADER.format(**parts), _GNU_OPENING.format(**parts)
 
 
+def _gnu_documentation(version: str, date: str) -> tuple[str, ...]:
+    name = "GNU Free Documentation License"
+    return (
+        f"Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, "
+        f"Version {version} or any later version published by the Free Software Foundation.",
+        _GNU_OPENING.format(name=name, version=version, date=date),
+    )
+
+
 def _creative_commons(short: str, name: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {short} 4.0.",
@@ -71,21 +80,53 @@ TEMPLATES = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software. Permission is granted to anyone to use "
+        "this software for any purpose, including commercial applications, and to alter it and redistribute it freely.",
+    ),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0.",
+        "Boost Software License - Version 1.0 - August 17th, 2003",
+    ),
+    "Artistic-1.0-Perl": (
+        'The "Artistic License" Preamble The intent of this document is to state the conditions under which a Package '
+        "may be copied, such that the Copyright Holder maintains some semblance of artistic control over the "
+        "development of the package.",
+    ),
+    "EPL-2.0": (
+        "Eclipse Public License - v 2.0",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+        "License 2.0 which is available at http://www.eclipse.org/legal/epl-2.0.",
+    ),
+    "MPL-1.1": (
+        "Mozilla Public License Version 1.1",
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may not '
+        "use this file except in compliance with the License. You may obtain a copy of the License at "
+        'http://www.mozilla.org/MPL/ Software distributed under the License is distributed on an "AS IS" basis, '
+        "WITHOUT WARRANTY OF ANY KIND, either express or implied. See the License for the specific language "
+        "governing rights and limitations under the License.",
+    ),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
         "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
+    "GPL-1.0": _gnu("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": _gnu("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": _gnu("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": _gnu("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": _gnu("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": _gnu("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": _gnu_documentation("1.2", "November 2002"),
+    "GFDL-1.3": _gnu_documentation("1.3", "3 November 2008"),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "CC0-1.0": ("Dedicated to the public domain under CC0 1.0.", "Creative Commons Legal Code CC0 1.0 Universal"),
     "Unlicense": (
         "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "

@@ -33,6 +33,7 @@ _LEGAL_WORDING = (
 # Legal lines up to this far apart belong to one notice, as do the lines between them.
 _NOTICE_GAP = 3
 _COPYRIGHT_HOLDER = r"(?:copyright\s*(?:\(c\)|©)?|©)\s*\d{4}(?:(?!all rights reserved)[^\n.]){0,120}"
+_POSTAL_ADDRESS = r"\b\d{1,5} [^\n]{1,60}, [a-z]{2}\s+\d{5}(?:-\d{4})?,?\s+usa"
 _NOTICE = ["row", "notice_no"]
 
 
@@ -85,7 +86,8 @@ def scan_licenses(
 
 def _notices(text: Column) -> Column:
     """The notices of a text in lower case. The first is a licence file's opening, with its title, or else null."""
-    legal_line = rf"^[^\n]*?(?:{_LEGAL_WORDING})[^\n]*+"
+    # A title often has its version on a line of its own.
+    legal_line = rf"^[^\n]*?(?:{_LEGAL_WORDING})[^\n]*+(?:\n[^\w\n]*+version \d[^\n]*+)?"
     # The count bounds the regular expression's depth. A longer run goes on as the next notice.
     notice = rf"(?md){legal_line}(?:\n(?:[^\n]*+\n){{0,{_NOTICE_GAP - 1}}}?{legal_line}){{0,30}}"
     opening = F.when(F.col("is_license_file"), F.regexp_extract(text, r"^(?:\s*+[^\n]++){0,5}", 0))
@@ -94,7 +96,8 @@ def _notices(text: Column) -> Column:
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys, term, tf`` for the words and word pairs of each ``text``, without whose copyright it is."""
-    words = F.regexp_extract_all(F.regexp_replace(F.lower("text"), _COPYRIGHT_HOLDER, ""), F.lit(r"[\p{L}\p{N}]+"), 0)
+    wording = F.regexp_replace(F.lower("text"), f"{_COPYRIGHT_HOLDER}|{_POSTAL_ADDRESS}", "")
+    words = F.regexp_extract_all(wording, F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     terms = texts.select(*keys, words.alias("words")).select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
     return terms.dropna(subset="term").groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))

@@ -82,5 +82,14 @@ def test_the_first_notice_counts_and_bundled_licences_are_listed(spark):
     assert (row.license, row.stated) == ("MIT", ["Apache-2.0", "MIT"])
 
 
+def test_a_version_below_the_title_counts_and_the_holders_address_does_not(spark):
+    body = "\n\n  ---\n\n1. Definitions.\n\n" + prose(0, 40)
+    titled = [(f"MPL-{version}", f"MOZILLA PUBLIC LICENSE\n   Version {version}{body}") for version in ("1.1", "2.0")]
+    address = "Inc.\n 12 Example Lane, Ninth Floor, Sampletown, XY  01234-5678  USA\n"
+    addressed = [(name, TEMPLATES[name][-1].replace("Inc.", address)) for name in ("GFDL-1.2", "GPL-1.0", "LGPL-2.0")]
+    found = scan_licenses(files_frame(spark, [(name, "LICENSE", text) for name, text in titled + addressed])).collect()
+    assert [(row.license, row.similarity) for row in found] == [(row.repo, pytest.approx(1)) for row in found]
+
+
 def test_no_rows_give_no_rows(spark):
     assert scan_licenses(files_frame(spark, [])).isEmpty()
