@@ -5,7 +5,8 @@ each level of each tree, which for the standard grid comes to over 100,000. Here
 
 * All fits advance together, each with its own residuals.
 * Trees overlap: while one gets its last level, the next ones get their upper levels. In choosing a
-  split, the trees that are still open count with the levels that they have so far.
+  split, the trees that are still open count with the levels that they have so far. The last trees
+  get such successors too, which are then dropped, so a fit is exactly the start of any longer one.
 
 Every split and every leaf value comes from all training rows, and leaf values from their current
 residuals, so the training error cannot rise. Rows stay in their partitions. Only histograms, whose
@@ -128,9 +129,9 @@ class _Grower:
     def orders(self, pass_no: int) -> Orders:
         """The open nodes are the new tree's root and those with rows enough for two leaves."""
         depth, n_nodes = self.setting.max_depth, len(self.splits)
-        levels = [level for level in range(depth + 1) if 0 <= pass_no - level < self.setting.n_trees]
+        levels = range(min(pass_no, depth) + 1)
         can_split = np.isin(self.levels, levels) & (self.node_rows[:n_nodes] >= 2 * self.setting.min_leaf_rows)
-        can_split[1] = 0 in levels
+        can_split[1] = True
         self.open_nodes = np.flatnonzero(can_split)
         finished = self.grown.trees.values[pass_no - depth - 1].astype(np.float32) if pass_no > depth else None
         return Orders(levels, self.splits, self.estimates, self.open_nodes, finished)
@@ -152,6 +153,7 @@ class _Grower:
         means = sides.real / np.maximum(sides.imag, 1) + self.estimates[children]
         self.estimates[children[sides.imag > 0]] = rounded(self.setting.learning_rate * means[sides.imag > 0])
         self.node_rows[children] = sides.imag
+        nodes = nodes[pass_no - self.levels[nodes] < self.setting.n_trees]
         places = pass_no - self.levels[nodes], nodes
         trees.features[places] = self.bin_features[self.splits[nodes]]
         trees.thresholds[places] = self.bin_ends[self.splits[nodes]]
