@@ -188,6 +188,8 @@ def test_a_handful_of_ratings_is_enough_to_recommend_and_compare(spark, tmp_path
 def test_recommendations_equal_scoring_the_whole_catalogue(spark, tmp_path, monkeypatch):
     for name, value in {"_SEGMENTS_PER_BLOCK": 7, "_ENTRIES_PER_TILE": 50, "_ENTRIES_PER_STEP": 3}.items():
         monkeypatch.setattr(shortlists, name, value)
+    # Two runs of several blocks for each of the three tiles, on any number of cores.
+    monkeypatch.setattr(shortlists, "task_count", lambda *_, **__: 6)
     users, catalogue = [f"u{n}" for n in range(4, 33)], [f"b{n}" for n in range(2, 66)]
 
     def stars(user, business, noise):

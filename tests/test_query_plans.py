@@ -4,12 +4,17 @@ import re
 
 import pytest
 
+from starcast.models.blend import SavedModel, model_scores
+from starcast.models.boosted_trees import fit_model
 from starcast.models.neighborhood import CF_SCORE, Neighborhood, SavedNeighborhood
+from starcast.models.settings import TreeSetting
+from starcast.operators.features import FeatureTables
 from starcast.plans import feature_steps, feature_tables, item_cf, rating_tables
+from starcast.plans.inputs import Inputs
 from starcast.sources import buckets
 from starcast.sources.storage import Location
 from tests.brute_force import BruteForce, random_ratings
-from tests.support import ratings_frame, requests_frame
+from tests.support import ratings_frame, requests_frame, rows_of
 
 
 @pytest.fixture
@@ -50,3 +55,17 @@ def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, monkeypatch,
     plan = plan_of(scored)
     assert len(re.findall(r"PartitionFilters: .*bucket#\d+ = \d+", plan)) == plan.count(") Scan parquet") >= 4
     assert scored.first()[CF_SCORE] == pytest.approx(BruteForce(ratings).score("u1", "b2"))
+
+
+def test_a_small_batch_reads_only_its_own_features(spark, small_dir, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 40)
+    folder, inputs = Location(spark, str(tmp_path)), Inputs(spark, small_dir)
+    tables = FeatureTables.build(inputs.profiles())
+    model = fit_model(inputs.ratings(), tables, TreeSetting(0.5, 2, 2, min_leaf_rows=20))
+    SavedModel.save(model, tables, folder)
+    expected = tuple(model_scores(model, tables, inputs.requests()).first())
+    scored = SavedModel(folder).scores(requests_frame(spark, [expected[:2]]))
+    plan = plan_of(scored)
+    assert len(re.findall(r"PartitionFilters: .*bucket#\d+ = \d+", plan)) == plan.count(") Scan parquet") == 2
+    assert rows_of(scored) == [expected]
+    assert SavedModel(folder).scores(requests_frame(spark, [])).isEmpty()
