@@ -14,7 +14,7 @@ import corpus_pipeline
 from starcast.llm import queries, queries_sql
 from starcast.llm.tables import read_table
 from starcast.sources.storage import materialize
-from tests.llm.samples import ODD_DOCUMENTS
+from tests.llm.samples import CLASHING_NAMES, ODD_DOCUMENTS, documents_frame, prose
 from tests.support import assert_same_rows, rows_of
 
 
@@ -94,6 +94,30 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus_dir):
     assert sharded == mixed and tables[-1].select("shard").distinct().count() == queries.N_SHARDS
 
 
+def test_each_stage_keeps_odd_rows_and_clashing_columns_as_it_says(spark, small_dir):
+    leak = max((item.text for item in read_table(spark, small_dir, "benchmark").collect()), key=len)
+    # The abuse is made up for the test.
+    abusive = [(None, "You stupid, worthless idiot.", None)] * 2
+    original = prose("copied", 200)
+    copies = [(9011, original, "odd"), (None, f"{original} again", None)]
+    rows = [*ODD_DOCUMENTS, *abusive, (9010, original, None), *copies, (9007, leak, "odd")]
+    names = ("toxic", "votes", "item_id", "origin", "ticket", "position", "shard", "slot")
+    tables = [documents_frame(spark, rows).selectExpr("*", *[f"'kept' AS {name}" for name in names])]
+    for _, stage in corpus_pipeline.STAGES:
+        tables.append(materialize(stage(spark, tables[-1], small_dir)))
+    kept = [Counter(rows_of(table.select("doc_id", "text", "source"))) for table in tables]
+    raw, civil, distinct, clean, mixed, sharded = kept
+
+    assert civil == raw - Counter(abusive)
+    assert distinct == Counter(set(civil) - {*copies, (9005, "ONE", "odd")})
+    assert clean == distinct - Counter([(9007, leak, "odd")])
+    assert set() < set(mixed) <= {row for row in clean if (row[1] or "").strip()} and sharded == mixed
+    assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
+    for row in tables[-1].collect():
+        assert {row[name] for name in (*CLASHING_NAMES, *names[:-2])} == {"kept"} and row.a_map == {1: 2}
+        assert 0 <= row.shard < queries.N_SHARDS and row.slot == 0
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark", "labels"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
