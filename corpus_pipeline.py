@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that
 the stage before it kept. Its result is written as Parquet to the shared folder and read again, so a
 lost executor costs a task of one stage and never an earlier stage.
+
+Every stage reads texts whole, whatever their length, and gives no rows for no rows. Columns that it
+does not need travel unchanged, nulls included, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +16,48 @@ from starcast.sources.storage import supersede
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier does not reject."""
+    """The documents that the toxicity classifier does not reject.
+
+    The text alone decides, so equal texts stay or go together, with or without an id. Null and empty
+    texts score like any text without a toxic term. A score exactly at the threshold is rejected.
+    """
     model = queries.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score() < toxicity.THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, the document with the smallest id."""
+    """Of each group of copies and near copies, the document with the smallest id.
+
+    A null id comes last, and a hash of the text settles equal ids. Rows that agree in id and text
+    stay once. Null and wordless texts are copies of nothing else, and stay.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that share no passage with the benchmark."""
+    """The documents that share no passage with the benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Repeated rows and rows
+    with a null id are each judged by their own text.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, which may be never."""
+    """Each document as often as the mix takes it, which may be never.
+
+    Null and wordless texts are never taken. The null source is the last source. Repeated rows and
+    rows with a null id each count as a document, and a seeded hash orders a source's documents.
+    """
     return mixing.mix_documents(docs, queries.MIX).select("record.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in a random order, each with its ``shard`` and ``slot``."""
+    """The documents in a random order, each with its ``shard`` and ``slot``.
+
+    Every row stays, even with nulls or an empty text, and repeated rows are scattered independently.
+    Earlier columns named ``shard`` or ``slot`` are replaced.
+    """
     return sharding.shuffle_into_shards(docs, queries.N_SHARDS)
 
 
