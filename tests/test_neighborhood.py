@@ -106,6 +106,12 @@ def test_tiled_similarity_table_is_whole(spark):
     assert_same_rows(rows_of(table), BruteForce(ratings).similarity_table())
 
 
+def test_similarity_table_is_whole_with_many_popular_businesses(spark, as_if_large):
+    ratings = random_ratings(4)
+    table = pearson_similarity(rating_matrix(ratings_frame(spark, ratings)))
+    assert_same_rows(rows_of(table), BruteForce(ratings).similarity_table())
+
+
 @settings(max_examples=6, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.tuples(st.sampled_from("uvwx"), st.sampled_from("abc"), st.integers(2, 10)), min_size=6))
 def test_similarity_is_right_for_any_half_stars(spark, drawn):
