@@ -72,6 +72,20 @@ def test_shared_passes_survive_losing_every_cached_block(steps, monkeypatch):
     assert curves(steps, fits, in_parts(steps)) == cached
 
 
+def test_passes_never_merge_the_blocks_of_several_tasks(steps, monkeypatch):
+    tasks, seen, totals = 3 * steps.rows.sparkSession.sparkContext.defaultParallelism, [], boosting._totals
+
+    def counting(advanced, senders):
+        seen.append(advanced.where("fit IS NOT NULL").count())
+        return totals(advanced, senders)
+
+    monkeypatch.setattr(boosting, "task_count", lambda *_, **__: tasks)
+    monkeypatch.setattr(boosting, "_PASSES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(boosting, "_totals", counting)
+    grow(steps, [Fit(TreeSetting(0.3, 1, 1))])
+    assert seen == [tasks] * 3
+
+
 def test_a_long_deep_fit_follows_tree_by_tree_boosting_and_serves_what_it_measured(training):
     setting, rows = TreeSetting(0.06, 100, 7), in_parts(training)
     (grown,) = grow(training, [Fit(setting, 0)], rows)
