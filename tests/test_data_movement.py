@@ -4,6 +4,7 @@ import pytest
 
 from starcast.models.neighborhood import predict_ratings
 from starcast.operators.ratings import union_ratings
+from starcast.operators.similarity import pearson_similarity
 from tests.traffic import shuffled
 
 
@@ -38,3 +39,10 @@ def test_scoring_shuffles_neither_pairs_of_ratings_nor_walked_histories(spark, w
     with shuffled(spark) as traffic:
         compute(predict_ratings(ratings, ratings))
     assert traffic.n_rows < n_pairs / 2
+
+
+def test_the_similarity_table_moves_less_than_half_an_id_per_pair_of_ratings(spark):
+    cells, n_pairs = town_ratings(spark, 20, 4, 80), 20 * 4 * 80 * 79 // 2
+    with shuffled(spark) as traffic:
+        compute(pearson_similarity(cells))
+    assert traffic.n_bytes < 16 * n_pairs
