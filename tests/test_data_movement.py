@@ -3,6 +3,7 @@
 import pytest
 
 from starcast.models.neighborhood import predict_ratings
+from starcast.operators.neighbors import recommend_from_lists
 from starcast.operators.ratings import union_ratings
 from starcast.operators.similarity import pearson_similarity
 from tests.traffic import shuffled
@@ -46,3 +47,11 @@ def test_the_similarity_table_moves_less_than_half_an_id_per_pair_of_ratings(spa
     with shuffled(spark) as traffic:
         compute(pearson_similarity(cells))
     assert traffic.n_bytes < 16 * n_pairs
+
+
+def test_recommending_shuffles_ratings_and_not_their_votes(spark):
+    cells = spark.range(2_000).selectExpr("id div 20 AS user_id", "id % 100 AS business_id", "4d AS stars")
+    lists = spark.range(1_400).selectExpr("id % 100 AS business_id", "id + 100 AS neighbor_id", "1d AS similarity")
+    with shuffled(spark) as traffic:
+        assert len(recommend_from_lists(cells, lists).collect()) == 1_000
+    assert traffic.n_rows < 3 * 2_000
