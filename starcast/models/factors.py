@@ -1,7 +1,7 @@
 """A latent factor model: user and business offsets, and alternating least squares on what they leave over.
 
-An id's normal equations are sums over its ratings, so they are aggregated in parts and solved once.
-However many ratings an id has, they never meet in one task.
+An id's normal equations are sums over its ratings. For a much rated id they are aggregated in parts,
+so its ratings never meet in one task. Other ids' ratings are smaller than such parts, and travel instead.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.scores import FALLBACK_RATING
 from starcast.models.biases import fit_biases
-from starcast.operators.ratings import PAIR, distinct_businesses, rating_matrix, user_mean_rating
-from starcast.operators.skew import lookup, repeated_lookup
+from starcast.operators.numbering import Numbering
+from starcast.operators.ratings import PAIR, rating_matrix, user_mean_rating
+from starcast.operators.skew import frequent_keys, lookup, per_key, repeated_lookup
 from starcast.session import task_count
 from starcast.sources.storage import materialize, supersede
 
@@ -41,14 +42,17 @@ class FactorModel:
     @classmethod
     def fit(cls, ratings: DataFrame, setting: FactorSetting = FactorSetting()) -> FactorModel:
         """Learn from the last rating of each pair."""
-        matrix = materialize(rating_matrix(ratings))
+        user_numbers, business_numbers = (Numbering.of(ratings, key) for key in PAIR)
+        numbered = user_numbers.encode(business_numbers.encode(ratings.select(*PAIR, "stars", "position")))
+        matrix = materialize(rating_matrix(numbered))
         cells = matrix.select(*PAIR, "stars")
         once_each = cells.withColumns({"n_ratings": F.lit(1), "total_stars": F.col("stars")})
         biases = fit_biases(once_each, setting.bias_sweeps, setting.bias_shrinkage)
         if biases.global_mean is None:
             # Without a single rating both tables are empty, and every request is a cold start.
-            users = biases.users.selectExpr("user_id", "0d user_bias", "array(0d) user_factors", "0d user_mean")
-            businesses = biases.businesses.selectExpr("business_id", "0d business_bias", "array(0d) business_factors")
+            users = user_numbers.table.selectExpr("user_id", "0d user_bias", "array(0d) user_factors", "0d user_mean")
+            unrated = business_numbers.table
+            businesses = unrated.selectExpr("business_id", "0d business_bias", "array(0d) business_factors")
             return cls(0.0, users, businesses)
 
         users, businesses = (
@@ -57,11 +61,12 @@ class FactorModel:
         )
         rest = F.col("stars") - biases.global_mean - F.col("user_bias") - F.col("business_bias")
         examples = lookup(cells, (users, "user_id"), (businesses, "business_id")).select(*PAIR, rest.alias("rest"))
-        user_factors, business_factors = _alternate(materialize(examples), setting)
+        user_factors, business_factors = _alternate(materialize(examples), business_numbers, setting)
 
         user_means = user_mean_rating(matrix).select("user_id", "user_mean")
         per_user = users.join(user_factors.toDF("user_id", "user_factors"), "user_id").join(user_means, "user_id")
         per_business = businesses.join(business_factors.toDF("business_id", "business_factors"), "business_id")
+        per_user, per_business = user_numbers.decode(per_user), business_numbers.decode(per_business)
         return cls(biases.global_mean, materialize(per_user), materialize(per_business))
 
     def predict(self, requests: DataFrame, fallback: float = FALLBACK_RATING) -> DataFrame:
@@ -79,18 +84,23 @@ class FactorModel:
         return rows.select(*requests.columns, branch.alias("branch"), prediction.alias("prediction"))
 
 
-def _alternate(examples: DataFrame, setting: FactorSetting) -> tuple[DataFrame, DataFrame]:
+def _alternate(examples: DataFrame, business_numbers: Numbering, setting: FactorSetting) -> tuple[DataFrame, DataFrame]:
     """The ``factors`` of the users and of the businesses that explain ``rest``, starting from hashes of the ids."""
     seeds = [F.xxhash64("business_id", F.lit(index)) / float(1 << 63) for index in range(setting.rank)]
-    users = businesses = distinct_businesses(examples).withColumn("factors", F.array(*seeds))
+    users = businesses = business_numbers.table.select("number", F.array(*seeds)).toDF("business_id", "factors")
     tasks = task_count(examples.sparkSession, examples.count(), least=50_000, most=2_000_000)
+    hot = {key: frequent_keys(examples, key) for key in PAIR}
+
+    def solved(rows: DataFrame, key: str) -> DataFrame:
+        return per_key(rows, key, hot[key], tasks, lambda part: _least_squares(part, key, setting))
+
     with (
         repeated_lookup(examples, "user_id", tasks) as with_users,
         repeated_lookup(examples, "business_id", tasks) as with_businesses,
     ):
         for _ in range(setting.iterations):
-            users = supersede(users, _least_squares(with_businesses(businesses), "user_id", setting))
-            businesses = supersede(businesses, _least_squares(with_users(users), "business_id", setting))
+            users = supersede(users, solved(with_businesses(businesses), "user_id"))
+            businesses = supersede(businesses, solved(with_users(users), "business_id"))
     return users, businesses
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from starcast.models.factors import FactorModel, FactorSetting
 from starcast.models.neighborhood import predict_ratings
 from starcast.operators.neighbors import recommend_from_lists
 from starcast.operators.ratings import union_ratings
@@ -55,3 +56,12 @@ def test_recommending_shuffles_ratings_and_not_their_votes(spark):
     with shuffled(spark) as traffic:
         assert len(recommend_from_lists(cells, lists).collect()) == 1_000
     assert traffic.n_rows < 3 * 2_000
+
+
+def test_a_further_step_of_the_factor_model_moves_no_ids(spark):
+    ratings, n_bytes = town_ratings(spark, 100, 3, 3, id_hashes=10), []
+    for iterations in (1, 2):
+        with shuffled(spark) as traffic:
+            FactorModel.fit(ratings, FactorSetting(iterations=iterations, bias_sweeps=1))
+        n_bytes.append(traffic.n_bytes)
+    assert n_bytes[1] - n_bytes[0] < 600 * 320
