@@ -95,6 +95,11 @@ class RatingModel:
 
 def fit_model(ratings: DataFrame, tables: FeatureTables, setting: TreeSetting = DEFAULT_SETTING) -> RatingModel:
     """Fit on the usable ``ratings`` that have both profiles in ``tables``."""
-    with temporary_folder(ratings.sparkSession) as folder:
-        training = TrainingSet.of(tables.attach(ratings), tables.features, folder)
+    return fit_featured(tables.attach(ratings), tables, setting)
+
+
+def fit_featured(featured: DataFrame, tables: FeatureTables, setting: TreeSetting = DEFAULT_SETTING) -> RatingModel:
+    """``fit_model`` for ratings that already have the features of ``tables`` attached."""
+    with temporary_folder(featured.sparkSession) as folder:
+        training = TrainingSet.of(featured, tables.features, folder)
         return RatingModel.fit(training, tables.vocabulary, setting, tables.choice)

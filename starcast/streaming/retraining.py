@@ -1,8 +1,10 @@
 """Refitting the model as the feed grows, and publishing a refit only if it is better."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.boosted_trees import MODEL_SCORE, fit_model
+from starcast.models.boosted_trees import MODEL_SCORE, fit_featured
 from starcast.models.settings import SHORT_SETTING, TreeSetting
 from starcast.operators.evaluation import rmse
 from starcast.operators.features import FeatureTables
@@ -10,7 +12,7 @@ from starcast.operators.ratings import PAIR, distinct_pairs, union_ratings, usab
 from starcast.operators.reports import small_table
 from starcast.operators.skew import lookup
 from starcast.plans.inputs import Inputs
-from starcast.sources.storage import Location, output_folder
+from starcast.sources.storage import Location, materialize, output_folder
 from starcast.sources.tables import SCHEMAS
 from starcast.streaming.batch_tables import BatchLog
 from starcast.streaming.feed import distinct_feed
@@ -43,7 +45,7 @@ def stream_model_refresh(
 
 
 class _Trainer:
-    """Keeps nothing between batches but what is stored, so a restart decides as the first run would have."""
+    """Decides only from the inputs and what is stored, so a restart decides as the first run would have."""
 
     def __init__(self, inputs: Inputs, output: Location, setting: TreeSetting, min_growth: float) -> None:
         self.inputs, self.setting, self.min_growth = inputs, setting, min_growth
@@ -52,6 +54,16 @@ class _Trainer:
         self.decisions = BatchLog(output / "decisions", _DECISION)
         self.models = output / "models"
 
+    @cached_property
+    def train(self) -> DataFrame:
+        """The training ratings with their features, joined once for all fits."""
+        featured = self.tables.attach(self.inputs.ratings("train"))
+        return materialize(featured.select("position", "stars", *self.tables.features))
+
+    @cached_property
+    def held_out(self) -> DataFrame:
+        return materialize(self.tables.attach(self.inputs.held_out()).select("stars", *self.tables.features))
+
     def take(self, rows: DataFrame, batch_id: int) -> None:
         fresh = lookup(usable(rows), (distinct_pairs(self.inputs.held_out()), PAIR), how="left_anti")
         self.arrived.append(batch_id, fresh.selectExpr("rating_id AS line_no", *PAIR, "stars"))
@@ -67,8 +79,9 @@ class _Trainer:
         if last and n_ratings <= last.n_ratings * (1 + self.min_growth):
             return
 
-        model = fit_model(ratings, self.tables, self.setting)
-        (error,) = model.predict(self.tables.attach(self.inputs.held_out())).agg(rmse(MODEL_SCORE)).first()
+        fed = self.tables.attach(ratings.where("subset = 'feed'")).select(self.train.columns)
+        model = fit_featured(self.train.union(fed), self.tables, self.setting)
+        (error,) = model.predict(self.held_out).agg(rmse(MODEL_SCORE)).first()
         if error is None:
             raise ValueError("no validation rating has both a user and a business profile")
         best = last and (last.rmse if last.published else last.best_rmse_before)

@@ -4,9 +4,13 @@ import pytest
 
 from starcast.models.factors import FactorModel, FactorSetting
 from starcast.models.neighborhood import predict_ratings
+from starcast.models.settings import TreeSetting
+from starcast.operators.features import FeatureTables
 from starcast.operators.neighbors import recommend_from_lists
 from starcast.operators.ratings import union_ratings
 from starcast.operators.similarity import pearson_similarity
+from starcast.plans.inputs import Inputs
+from starcast.streaming.retraining import stream_model_refresh
 from tests.traffic import shuffled
 
 
@@ -32,6 +36,19 @@ def without_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def attached(monkeypatch):
+    """How many rows each call of ``FeatureTables.attach`` was given."""
+    counts, attach = [], FeatureTables.attach
+
+    def counting(tables, rows):
+        counts.append(rows.count())
+        return attach(tables, rows)
+
+    monkeypatch.setattr(FeatureTables, "attach", counting)
+    return counts
+
+
 def compute(frame):
     frame.write.format("noop").mode("append").save()
 
@@ -65,3 +82,9 @@ def test_a_further_step_of_the_factor_model_moves_no_ids(spark):
             FactorModel.fit(ratings, FactorSetting(iterations=iterations, bias_sweeps=1))
         n_bytes.append(traffic.n_bytes)
     assert n_bytes[1] - n_bytes[0] < 600 * 320
+
+
+def test_refits_join_features_to_the_stored_ratings_only_once(spark, planted_dir, attached):
+    fits = stream_model_refresh(spark, planted_dir, setting=TreeSetting(0.5, 1, 1), min_growth=0).collect()
+    assert len(fits) == 2
+    assert sum(attached) == max(fit.n_ratings for fit in fits) + Inputs(spark, planted_dir).held_out().count()
