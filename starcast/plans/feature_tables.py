@@ -8,7 +8,7 @@ from starcast.operators.features import FEATURES, FeatureTables
 from starcast.operators.ratings import PAIR
 from starcast.plans.inputs import Inputs
 from starcast.sources.sinks import publish_table
-from starcast.sources.storage import output_folder
+from starcast.sources.storage import materialize, output_folder
 
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +68,13 @@ def assemble_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     inputs = Inputs(spark, data_dir)
     tables = FeatureTables.build(inputs.profiles())
     ratings = labelled(inputs.ratings())
-    fill_values = vectors.fit_fill_values(tables.attach(ratings), FEATURES)
+    rows = ratings.unionByName(inputs.requests().withColumn("subset", F.lit("score")), allowMissingColumns=True)
+    featured = materialize(tables.attach(rows).drop(*PAIR))
+    fill_values = vectors.fit_fill_values(featured.where("subset <> 'score'"), FEATURES)
     with output_folder(spark, out_dir).new_version() as draft:
         (draft / "fill_values.json").write_json(fill_values)
         (draft / "vocabulary.json").write_json(tables.vocabulary)
-    rows = ratings.unionByName(inputs.requests().withColumn("subset", F.lit("score")), allowMissingColumns=True)
-    return tables.attach(rows).select("subset", "line_no", "label", vectors.assemble_features(fill_values))
+    return featured.select("subset", "line_no", "label", vectors.assemble_features(fill_values))
 
 
 def labelled(ratings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from starcast.operators.features import FeatureTables
 from starcast.operators.neighbors import recommend_from_lists
 from starcast.operators.ratings import union_ratings
 from starcast.operators.similarity import pearson_similarity
+from starcast.plans.feature_tables import assemble_features
 from starcast.plans.inputs import Inputs
 from starcast.streaming.retraining import stream_model_refresh
 from tests.traffic import shuffled
@@ -88,3 +89,11 @@ def test_refits_join_features_to_the_stored_ratings_only_once(spark, planted_dir
     fits = stream_model_refresh(spark, planted_dir, setting=TreeSetting(0.5, 1, 1), min_growth=0).collect()
     assert len(fits) == 2
     assert sum(attached) == max(fit.n_ratings for fit in fits) + Inputs(spark, planted_dir).held_out().count()
+
+
+def test_assembling_joins_features_to_each_row_only_once(spark, planted_dir, attached):
+    inputs = Inputs(spark, planted_dir)
+    vectors = assemble_features(spark, planted_dir)
+    with shuffled(spark) as traffic:
+        compute(vectors)
+    assert (sum(attached), traffic.n_rows) == (inputs.ratings().count() + inputs.requests().count(), 0)
