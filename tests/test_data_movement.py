@@ -9,6 +9,7 @@ from starcast.operators.features import FeatureTables
 from starcast.operators.neighbors import recommend_from_lists
 from starcast.operators.ratings import union_ratings
 from starcast.operators.similarity import pearson_similarity
+from starcast.operators.skew import lookup
 from starcast.plans.feature_tables import assemble_features
 from starcast.plans.inputs import Inputs
 from starcast.streaming.retraining import stream_model_refresh
@@ -97,3 +98,11 @@ def test_assembling_joins_features_to_each_row_only_once(spark, planted_dir, att
     with shuffled(spark) as traffic:
         compute(vectors)
     assert (sum(attached), traffic.n_rows) == (inputs.ratings().count() + inputs.requests().count(), 0)
+
+
+def test_chained_lookups_leave_behind_the_columns_that_nobody_reads(spark, without_broadcasts):
+    rows = spark.range(5_000).selectExpr("id % 10 AS a", "id % 7 AS b", "sha2(string(id), 512) AS unread")
+    sides = [(spark.range(10).selectExpr(f"id AS {key}", f"id AS {key}_value"), key) for key in "ab"]
+    with shuffled(spark) as traffic:
+        compute(lookup(rows, *sides).select("a_value", "b_value"))
+    assert traffic.n_bytes < 5_000 * 64
