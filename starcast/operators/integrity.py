@@ -11,6 +11,7 @@ from starcast.operators.features import Profiles
 from starcast.operators.ratings import PAIR, distinct_businesses, distinct_pairs, distinct_users
 from starcast.operators.reports import with_all_groups
 from starcast.operators.skew import lookup
+from starcast.sources.storage import materialize
 
 
 def cold_start_flags(requests: DataFrame, ratings: DataFrame, profiles: Profiles) -> DataFrame:
@@ -33,25 +34,42 @@ def integrity_report(tables: Mapping[str, DataFrame], profiles: Profiles) -> Dat
         )
         for name, rows in tables.items()
     ]
-    pairs = reduce(DataFrame.unionByName, ids).groupBy("table_name", *PAIR).agg(F.count("*").alias("n"))
-    valid, has_user, has_business = F.col("user_id").isNotNull(), *map(F.col, _profile_ids(profiles))
+    rows = reduce(DataFrame.unionByName, ids)
+    valid, profile_ids = rows.where(F.col("user_id").isNotNull()), dict(zip(PAIR, _profile_ids(profiles).values()))
+
+    def per_id(key: str) -> DataFrame:
+        """Each id's ``n`` rows in a table, and how many ``profiles`` each of them would be joined to."""
+        counted = valid.groupBy("table_name", key).agg(F.count("*").alias("n"))
+        matches = profile_ids[key].groupBy(key).agg(F.count("*").alias("profiles"))
+        return materialize(counted.join(matches, key, "left").fillna({"profiles": 0}))
+
+    # Most ids have exactly one profile. Only the rows of the others need to meet the profiles.
+    users, businesses = map(per_id, PAIR)
+    irregular = [
+        (materialize(table.where("profiles <> 1").selectExpr(key, f"profiles AS {key}_profiles").distinct()), key)
+        for key, table in zip(PAIR, (users, businesses))
+    ]
+    pairs = rows.groupBy("table_name", *PAIR).agg(F.count("*").alias("n"))
+    flagged = lookup(pairs, *irregular, how="left", keys_from=rows)
+    of_user, of_business = (F.coalesce(f"{key}_profiles", F.lit(1)) for key in PAIR)
+    is_valid, copies = F.col("user_id").isNotNull(), F.greatest(of_user, F.lit(1)) * F.greatest(of_business, F.lit(1))
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n")))
+        return F.sum(F.when(condition, F.col("n") * copies))
 
     counts = {
-        "n_rows": F.sum("n"),
-        "n_invalid": rows_where(~valid),
-        "n_users": F.count_distinct("user_id"),
-        "n_businesses": F.count_distinct("business_id"),
-        "n_pairs": F.count("user_id"),
-        "n_no_user_profile": rows_where(valid & ~has_user),
-        "n_no_business_profile": rows_where(valid & ~has_business),
-        "n_with_profiles": rows_where(has_user & has_business),
+        "n_rows": F.sum(F.col("n") * copies),
+        "n_invalid": rows_where(~is_valid),
+        "n_pairs": F.sum(F.when(is_valid, copies)),
+        "n_no_user_profile": rows_where(of_user == 0),
+        "n_no_business_profile": rows_where(of_business == 0),
+        "n_with_profiles": rows_where(is_valid & (of_user > 0) & (of_business > 0)),
     }
-    flagged = _flag_members(pairs, _profile_ids(profiles))
     report = flagged.groupBy("table_name").agg(*[count.alias(name) for name, count in counts.items()])
-    return with_all_groups(report, "table_name", list(tables), list(counts))
+    for name, table in (("n_users", users), ("n_businesses", businesses)):
+        report = report.join(table.groupBy("table_name").agg(F.count("*").alias(name)), "table_name", "left")
+    names = [*list(counts)[:2], "n_users", "n_businesses", *list(counts)[2:]]
+    return with_all_groups(report.select("table_name", *names), "table_name", list(tables), names)
 
 
 def subset_overlap(ratings: DataFrame, first: str, second: str) -> DataFrame:

@@ -5,7 +5,8 @@ import pytest
 from starcast.models.factors import FactorModel, FactorSetting
 from starcast.models.neighborhood import predict_ratings
 from starcast.models.settings import TreeSetting
-from starcast.operators.features import FeatureTables
+from starcast.operators.features import FeatureTables, Profiles
+from starcast.operators.integrity import integrity_report
 from starcast.operators.neighbors import recommend_from_lists
 from starcast.operators.ratings import union_ratings
 from starcast.operators.similarity import pearson_similarity
@@ -106,3 +107,14 @@ def test_chained_lookups_leave_behind_the_columns_that_nobody_reads(spark, witho
     with shuffled(spark) as traffic:
         compute(lookup(rows, *sides).select("a_value", "b_value"))
     assert traffic.n_bytes < 5_000 * 64
+
+
+def test_the_integrity_report_shuffles_each_pair_once(spark):
+    ratings = town_ratings(spark, 1, 100, 100)
+    # Spark takes the result of a join to be large, so these profiles are not broadcast.
+    large = spark.range(10**7).where("id = 0")
+    users, businesses = (ratings.select(key).distinct().crossJoin(large) for key in ("user_id", "business_id"))
+    with shuffled(spark) as traffic:
+        (report,) = integrity_report({"train": ratings}, Profiles(users, businesses, None)).collect()
+    assert tuple(report) == ("train", 10_000, 0, 100, 100, 10_000, 0, 0, 10_000)
+    assert traffic.n_rows < 2 * 10_000
