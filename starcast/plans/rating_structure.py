@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.models.biases import SHRINKAGE, SWEEPS, fit_biases
 from starcast.models.factors import FactorModel, FactorSetting
 from starcast.operators.components import rating_components
+from starcast.operators.numbering import Numbering
 from starcast.operators.ratings import PAIR, rating_totals, stack_entities
 from starcast.plans.inputs import Inputs
 from starcast.sources.storage import materialize
@@ -13,9 +14,11 @@ from starcast.sources.storage import materialize
 
 def bias_baseline(spark: SparkSession, data_dir: str, sweeps: int = SWEEPS, shrinkage: float = SHRINKAGE) -> DataFrame:
     """How lenient each user and how good each business is, as offsets from the mean of all ratings."""
-    biases = fit_biases(materialize(rating_totals(Inputs(spark, data_dir).ratings(), *PAIR)), sweeps, shrinkage)
+    ratings = Inputs(spark, data_dir).ratings().select(*PAIR, "stars")
+    users, businesses = (Numbering.of(ratings, key) for key in PAIR)
+    biases = fit_biases(materialize(rating_totals(users.encode(businesses.encode(ratings)), *PAIR)), sweeps, shrinkage)
     global_mean = F.lit(biases.global_mean).cast("double").alias("global_mean")
-    both = stack_entities(biases.users, biases.businesses)
+    both = stack_entities(users.decode(biases.users), businesses.decode(biases.businesses))
     return both.select("entity", "entity_id", "n_ratings", global_mean, "bias")
 
 

@@ -13,6 +13,7 @@ from starcast.operators.similarity import pearson_similarity
 from starcast.operators.skew import lookup
 from starcast.plans.feature_tables import assemble_features
 from starcast.plans.inputs import Inputs
+from starcast.plans.rating_structure import bias_baseline
 from starcast.streaming.retraining import stream_model_refresh
 from tests.traffic import shuffled
 
@@ -118,3 +119,14 @@ def test_the_integrity_report_shuffles_each_pair_once(spark):
         (report,) = integrity_report({"train": ratings}, Profiles(users, businesses, None)).collect()
     assert tuple(report) == ("train", 10_000, 0, 100, 100, 10_000, 0, 0, 10_000)
     assert traffic.n_rows < 2 * 10_000
+
+
+def test_a_further_sweep_over_the_biases_moves_no_ids(spark, tmp_path):
+    ratings, n_bytes = town_ratings(spark, 100, 3, 3, id_hashes=10), []
+    for table in ("ratings_train", "ratings_val"):
+        ratings.write.parquet(str(tmp_path / f"{table}.parquet"))
+    for sweeps in (1, 2):
+        with shuffled(spark) as traffic:
+            bias_baseline(spark, str(tmp_path), sweeps)
+        n_bytes.append(traffic.n_bytes)
+    assert n_bytes[1] - n_bytes[0] < 600 * 320
