@@ -9,20 +9,22 @@ rather than with the length of its paths.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.ratings import distinct_businesses, distinct_pairs, stack_entities
+from starcast.operators.numbering import Numbering
+from starcast.operators.ratings import PAIR, distinct_pairs, stack_entities
 from starcast.operators.skew import lookup
 from starcast.sources.storage import materialize, supersede
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:
     """``entity, entity_id, component, n_users, n_businesses``; a component is named by its smallest business."""
-    pairs = materialize(distinct_pairs(ratings))
+    businesses = Numbering.of(ratings, "business_id")
+    pairs = materialize(distinct_pairs(businesses.encode(ratings.select(PAIR))))
     homes = materialize(pairs.groupBy("user_id").agg(F.min("business_id").alias("low")))
     roots = component_roots(lookup(pairs, (homes, "user_id")).select("business_id", "low"))
 
     nodes = stack_entities(
         homes.withColumnRenamed("low", "node"),
-        distinct_businesses(pairs).withColumn("node", F.col("business_id")),
+        businesses.table.selectExpr("business_id", "number AS node"),
     )
     rooted = lookup(nodes, (roots, "node"), how="left")
     members = materialize(rooted.select("entity", "entity_id", F.coalesce("root", "node").alias("component")))
@@ -30,7 +32,9 @@ def rating_components(ratings: DataFrame) -> DataFrame:
         F.count_if(F.col("entity") == "user").alias("n_users"),
         F.count_if(F.col("entity") == "business").alias("n_businesses"),
     )
-    return lookup(members, (sizes, "component")).select(*members.columns, "n_users", "n_businesses")
+    named = materialize(businesses.decode(sizes.withColumn("business_id", F.col("component"))))
+    sized = lookup(members, (named, "component")).withColumn("component", F.col("business_id"))
+    return sized.select(*members.columns, "n_users", "n_businesses")
 
 
 def component_roots(links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from starcast.models.factors import FactorModel, FactorSetting
 from starcast.models.neighborhood import predict_ratings
 from starcast.models.settings import TreeSetting
+from starcast.operators import components
 from starcast.operators.features import FeatureTables, Profiles
 from starcast.operators.integrity import integrity_report
 from starcast.operators.neighbors import recommend_from_lists
@@ -130,3 +131,15 @@ def test_a_further_sweep_over_the_biases_moves_no_ids(spark, tmp_path):
             bias_baseline(spark, str(tmp_path), sweeps)
         n_bytes.append(traffic.n_bytes)
     assert n_bytes[1] - n_bytes[0] < 600 * 320
+
+
+def test_components_are_contracted_on_numbers_and_named_by_ids(spark, monkeypatch):
+    ratings, kinds, roots = town_ratings(spark, 1, 2, 3), set(), components.component_roots
+
+    def noting(links):
+        kinds.update(kind for _, kind in links.dtypes)
+        return roots(links)
+
+    monkeypatch.setattr(components, "component_roots", noting)
+    names = [row.component for row in components.rating_components(ratings).collect()]
+    assert (kinds, names) == ({"int"}, [min(row.business_id for row in ratings.collect())] * 5)
