@@ -1,5 +1,7 @@
 """Bounds on what the rating jobs shuffle, which is what fills the disks on large inputs."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from starcast.models.factors import FactorModel, FactorSetting
@@ -16,6 +18,8 @@ from starcast.plans.feature_tables import assemble_features
 from starcast.plans.inputs import Inputs
 from starcast.plans.rating_structure import bias_baseline
 from starcast.streaming.retraining import stream_model_refresh
+from tests.planted import planted_tables
+from tests.support import add_rows
 from tests.traffic import shuffled
 
 
@@ -89,10 +93,13 @@ def test_a_further_step_of_the_factor_model_moves_no_ids(spark):
     assert n_bytes[1] - n_bytes[0] < 600 * 320
 
 
-def test_refits_join_features_to_the_stored_ratings_only_once(spark, planted_dir, attached):
-    fits = stream_model_refresh(spark, planted_dir, setting=TreeSetting(0.5, 1, 1), min_growth=0).collect()
+def test_refits_join_features_to_the_stored_ratings_only_once(spark, tmp_path, attached):
+    data_dir, moment = str(tmp_path), datetime(2024, 3, 1, tzinfo=timezone.utc)
+    for table, rows in {**planted_tables(), "rating_feed": [(1, "new", "new", 4.0, moment, moment)]}.items():
+        add_rows(data_dir, table, rows)
+    fits = stream_model_refresh(spark, data_dir, setting=TreeSetting(0.5, 1, 1), min_growth=0).collect()
     assert len(fits) == 2
-    assert sum(attached) == max(fit.n_ratings for fit in fits) + Inputs(spark, planted_dir).held_out().count()
+    assert sum(attached) == max(fit.n_ratings for fit in fits) + Inputs(spark, data_dir).held_out().count()
 
 
 def test_assembling_joins_features_to_each_row_only_once(spark, planted_dir, attached):
