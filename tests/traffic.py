@@ -26,3 +26,12 @@ def shuffled(spark):
     for stage in map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         traffic.n_rows += stage.shuffleWriteRecords()
         traffic.n_bytes += stage.shuffleWriteBytes()
+
+
+@contextmanager
+def broadcasts_up_to(spark, n_bytes):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(n_bytes))
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
