@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # A row is a block of the fits that share ``held_out``, or, where ``fit`` is set, one task's tallies for that fit.
-ROW_SCHEMA = "fit int, tallies binary, held_out int, n_train int, bins binary, residuals binary, nodes binary"
+ROW_SCHEMA = "fit int, tallies binary, held_out int, n_train int, codes binary, residuals binary, nodes binary"
 RESOLUTION = 2.0**-20
 _BLOCK_ROWS = 30_000
 _BATCHES_PER_BLOCK = 3
@@ -31,6 +31,7 @@ class Binning:
     """The bins of the features, each of which has one more than it has ``edges``.
 
     Features with few bins are bundled under a joint code, so that one addition tallies them all.
+    Blocks hold only these codes.
     """
 
     def __init__(self, edges: Mapping[str, Sequence[float]]) -> None:
@@ -38,18 +39,24 @@ class Binning:
         self.sizes = np.array([len(own) + 1 for own in edges.values()])
         self.firsts = np.cumsum(self.sizes) - self.sizes
         self.features = np.repeat(np.arange(len(edges)), self.sizes)
-        self.dtype = np.min_scalar_type(self.sizes.max())
         self.bundles = _bundled(dict(enumerate(self.sizes.tolist())), _FEATURE_CODES)
-        *self.first_codes, self.n_codes = np.cumsum([0, *(self.sizes[bundle].prod() for bundle in self.bundles)])
-
-    def codes(self, bins: np.ndarray) -> list[np.ndarray]:
-        """Each bundle's code for each row. The codes of all bundles are numbered in one sequence."""
-
-        def extended(code: np.ndarray, feature: int) -> np.ndarray:
-            return code * int(self.sizes[feature]) + bins[feature]
-
-        own_codes = (reduce(extended, others, bins[first]) for first, *others in self.bundles)
-        return [np.add(own, first, dtype=np.intp) for own, first in zip(own_codes, self.first_codes)]
+        widths = [int(self.sizes[bundle].prod()) for bundle in self.bundles]
+        *self.first_codes, self.n_codes = np.cumsum([0, *widths])
+        self.width, self.dtype = max(widths), np.min_scalar_type(max(widths))
+        self.bundle_of, self.strides = np.zeros((2, len(edges)), np.intp)
+        for number, bundle in enumerate(self.bundles):
+            self.bundle_of[bundle], self.strides[bundle] = number, widths[number] // self.sizes[bundle].cumprod()
+
+    def codes(self, bins: np.ndarray) -> np.ndarray:
+        """From ``bins[feature, row]`` to ``codes[bundle, row]``."""
+        by_bundle = [sum(self.strides[feature] * bins[feature] for feature in bundle) for bundle in self.bundles]
+        return np.array(by_bundle, self.dtype)
+
+    def goes_right(self, splits: np.ndarray) -> np.ndarray:
+        """``[split, code]``, for the codes of the bundle that has the split's feature."""
+        features = self.features[splits, None]
+        bins = np.arange(self.width) // self.strides[features] % self.sizes[features]
+        return self.firsts[features] + bins > splits[:, None]
 
     def by_bin(self, by_code: np.ndarray) -> np.ndarray:
         """From tallies by node and code to tallies by node and bin."""
@@ -91,6 +98,7 @@ def pack_blocks(batches: Batches, binning: Binning, depths: Mapping[int, Mapping
     for table in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
         groups, trains, residuals = (column.to_numpy() for column in table.columns[:3])
         bins = np.array([np.searchsorted(edges, table[name].to_numpy()) for name, edges in binning.edges.items()])
+        codes = binning.codes(bins)
         for held_out in np.unique(groups).tolist():
             members, own_depths = np.flatnonzero(groups == held_out), depths[held_out].values()
             for rows in np.array_split(members, -(-len(members) // _BLOCK_ROWS)):
@@ -98,32 +106,43 @@ def pack_blocks(batches: Batches, binning: Binning, depths: Mapping[int, Mapping
                 yield _row(
                     held_out=held_out,
                     n_train=trains[rows].sum(),
-                    bins=bins[:, rows].astype(binning.dtype),
+                    codes=codes[:, rows],
                     residuals=np.tile(rounded(residuals[rows]).astype(np.float32), len(own_depths)),
                     nodes=np.zeros((sum(own_depths), len(rows)), _node_type(own_depths)),
                 )
 
 
 def advance_blocks(
-    batches: Batches, binning: Binning, depths: Mapping[int, Mapping[int, int]], orders: Mapping[int, Orders]
+    batches: Batches,
+    binning: Binning,
+    depths: Mapping[int, Mapping[int, int]],
+    orders: Mapping[int, Orders],
+    missed: Sequence[Mapping[int, Orders]] = (),
+    emit_blocks: bool = True,
 ) -> Batches:
-    """Carry out ``orders`` on each block; emit the new blocks and then each fit's tallies."""
+    """Carry out ``orders`` on each block; emit the new blocks, if wanted, and then each fit's tallies.
+
+    The blocks first catch up on the ``missed`` orders of the passes that emitted none.
+    """
     tallies: dict[int, _Tallies] = {}
+    steps: dict[int, list[_Step]] = {}
     for block in (row for batch in batches for row in batch.to_struct_array()):
         held_out, n_train = block["held_out"].as_py(), block["n_train"].as_py()
-        bins = np.frombuffer(block["bins"].as_buffer(), binning.dtype).reshape(len(binning.sizes), -1)
-        residuals = np.frombuffer(block["residuals"].as_buffer(), np.float32).reshape(-1, bins.shape[1]).copy()
+        codes = np.frombuffer(block["codes"].as_buffer(), binning.dtype).reshape(len(binning.bundles), -1)
+        residuals = np.frombuffer(block["residuals"].as_buffer(), np.float32).reshape(-1, codes.shape[1]).copy()
         fit_depths = list(depths[held_out].values())
-        nodes = np.frombuffer(block["nodes"].as_buffer(), _node_type(fit_depths)).reshape(-1, bins.shape[1]).copy()
+        nodes = np.frombuffer(block["nodes"].as_buffer(), _node_type(fit_depths)).reshape(-1, codes.shape[1]).copy()
 
-        codes = binning.codes(bins[:, :n_train])
         for fit, own_residuals, own_nodes in zip(depths[held_out], residuals, np.split(nodes, np.cumsum(fit_depths))):
             if fit in orders:
                 if fit not in tallies:
                     tallies[fit] = _Tallies(orders[fit], binning)
-                _step_down(own_residuals, own_nodes, bins, binning, orders[fit])
-                tallies[fit].add(own_residuals, own_nodes[:, :n_train], codes)
-        yield _row(held_out=held_out, n_train=n_train, bins=bins, residuals=residuals, nodes=nodes)
+                    steps[fit] = [_Step(of_pass[fit], binning) for of_pass in (*missed, orders)]
+                for step in steps[fit]:
+                    step.apply(own_residuals, own_nodes, codes)
+                tallies[fit].add(own_residuals, own_nodes[:, :n_train], codes[:, :n_train])
+        if emit_blocks:
+            yield _row(held_out=held_out, n_train=n_train, codes=codes, residuals=residuals, nodes=nodes)
     for fit, own in tallies.items():
         yield _row(fit=fit, tallies=own.flattened())
 
@@ -141,23 +160,30 @@ def totals_by_fit(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return totals
 
 
-def _step_down(residuals: np.ndarray, nodes: np.ndarray, bins: np.ndarray, binning: Binning, orders: Orders) -> None:
-    """Subtract the tree that was finished last, and move each row down one level in every open tree."""
-    if orders.leaf_values is not None:
-        residuals -= orders.leaf_values.take(nodes[-1] - len(orders.leaf_values))
-    features = binning.features[orders.splits]
-    last_left = (orders.splits - binning.firsts[features]).astype(binning.dtype)
-    feature_starts, rows = features * len(residuals), np.arange(len(residuals))
-    for level in reversed(orders.levels):
-        if level > 1:
-            parents = nodes[level - 2].astype(np.intp)
-            # Every index is in range, and ``wrap`` is the mode that spends least on checking that.
-            cells = feature_starts.take(parents, mode="wrap")
-            cells += rows
-            goes_right = bins.take(cells, mode="wrap") > last_left.take(parents, mode="wrap")
-            np.add(2 * nodes[level - 2], goes_right, out=nodes[level - 1])
-        elif level == 1:
-            nodes[0] = (bins[features[1]] > last_left[1]) + np.uint8(2)
+class _Step:
+    """Subtracts the tree that was finished last, and moves each row down one level in every open tree."""
+
+    def __init__(self, orders: Orders, binning: Binning) -> None:
+        self.orders, self.width = orders, binning.width
+        self.bundles = binning.bundle_of[binning.features[orders.splits]]
+        children = 2 * np.arange(len(orders.splits))[:, None] + binning.goes_right(orders.splits)
+        self.children = children.astype(_node_type([orders.depth]))
+        self.index_type = np.min_scalar_type(children.size)
+
+    def apply(self, residuals: np.ndarray, nodes: np.ndarray, codes: np.ndarray) -> None:
+        # Every index is in range, and ``wrap`` is the mode that spends least on checking that.
+        if (values := self.orders.leaf_values) is not None:
+            residuals -= values.take(nodes[-1] - len(values), mode="wrap")
+        bundle_starts, rows = self.bundles * len(residuals), np.arange(len(residuals))
+        for level in reversed(self.orders.levels):
+            if level > 1:
+                cells = bundle_starts.take(nodes[level - 2], mode="wrap")
+                cells += rows
+                choices = np.multiply(nodes[level - 2], self.width, dtype=self.index_type)
+                choices += codes.take(cells, mode="wrap")
+                nodes[level - 1] = self.children.take(choices, mode="wrap")
+            elif level == 1:
+                nodes[0] = self.children[1].take(codes[self.bundles[1]], mode="wrap")
 
 
 class _Tallies:
@@ -182,8 +208,10 @@ class _Tallies:
                 self.offsets[self.open_nodes[level]] = stride * np.arange(len(self.open_nodes[level]))
                 stride *= self.n_slots[level]
             self.histograms[tuple(levels)] = np.zeros(stride, complex)
+        n_cells = max(map(len, self.histograms.values()), default=0)
+        self.offsets = self.offsets.astype(np.min_scalar_type(n_cells))
 
-    def add(self, residuals: np.ndarray, nodes: np.ndarray, codes: Sequence[np.ndarray]) -> None:
+    def add(self, residuals: np.ndarray, nodes: np.ndarray, codes: np.ndarray) -> None:
         n_train, orders = nodes.shape[1], self.orders
         self.errors += [side @ side + 1j * len(side) for side in np.split(residuals.astype(float), [n_train])]
         nodes_at = {level: nodes[level - 1].astype(np.intp) for level in orders.levels if level}
@@ -194,8 +222,9 @@ class _Tallies:
         weights.real = residuals[:n_train] - sum(orders.estimates.take(own, mode="wrap") for own in nodes_at.values())
         for levels, histogram in self.histograms.items():
             offsets = sum(self.offsets.take(nodes_at[level], mode="wrap") for level in levels if level)
-            for own_codes in codes:
-                np.add.at(histogram, np.add(offsets, own_codes, out=cells), weights)
+            for first, own_codes in zip(self.binning.first_codes, codes):
+                cells[:] = offsets + own_codes
+                np.add.at(histogram[first:], cells, weights)
 
     def flattened(self) -> np.ndarray:
         by_code = np.empty((len(self.orders.open_nodes), self.binning.n_codes), complex)

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark import cloudpickle
@@ -15,6 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The threshold of a node that is not split: every finite value goes left.
 NO_SPLIT = sys.float_info.max
+# Trees are walked together as far as they have this many leaves in all.
+_LEAVES_PER_WALK = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,8 +37,8 @@ class Trees:
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The score of each row, where ``columns[feature, row]`` is finite."""
         scores = np.full(columns.shape[1], self.base)
-        for values, path in zip(self.values, self._paths(columns)):
-            scores += values[path[-1] - len(values)]
+        for values, leaves in zip(self.values, self._leaves(columns)):
+            scores += values.take(leaves)
         return scores
 
     def node_values(self) -> np.ndarray:
@@ -49,11 +51,15 @@ class Trees:
 
     def contributions(self, columns: np.ndarray) -> np.ndarray:
         """``[feature, row]``: the changes in ``node_values`` along the row's paths, by the feature split on."""
-        credits, rows = np.zeros(columns.shape), np.arange(columns.shape[1])
-        for features, node_values, path in zip(self.features, self.node_values(), self._paths(columns)):
-            for parents, children in pairwise(path):
-                credits[features[parents], rows] += node_values[children] - node_values[parents]
-        return credits
+        credits = np.zeros(columns.shape[::-1])
+        n_leaves = self.values.shape[1]
+        for features, node_values, leaves in zip(self.features, self.node_values(), self._leaves(columns)):
+            by_leaf, nodes = np.zeros((n_leaves, len(columns))), np.arange(n_leaves, 2 * n_leaves)
+            while nodes[0] > 1:
+                by_leaf[np.arange(n_leaves), features[nodes // 2]] += node_values[nodes] - node_values[nodes // 2]
+                nodes //= 2
+            credits += by_leaf.take(leaves, axis=0)
+        return credits.T
 
     def reachable(self, known: Sequence[int], rows: np.ndarray) -> np.ndarray:
         """``[row, tree, leaf]``: whether a row of which only the ``known`` features are given can end there."""
@@ -71,18 +77,29 @@ class Trees:
         return np.union1d(self.thresholds[self.features == feature], NO_SPLIT).tolist()
 
     def to_json(self) -> dict:
-        return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        return {name: np.asarray(value).tolist() for name, value in asdict(self).items()}
 
     @classmethod
     def from_json(cls, stored: dict) -> Trees:
         return cls(**{name: np.array(value) if isinstance(value, list) else value for name, value in stored.items()})
 
-    def _paths(self, columns: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """Per tree, each row's node at every level from the root to the leaves."""
-        rows = np.arange(columns.shape[1])
-        for column_starts, thresholds in zip(self.features * len(rows), self.thresholds):
-            path = [nodes := np.ones_like(rows)]
-            for _ in range(len(thresholds).bit_length() - 1):
-                nodes = 2 * nodes + (columns.take(column_starts[nodes] + rows) > thresholds[nodes])
-                path.append(nodes)
-            yield path
+    @cached_property
+    def _splits(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct ``(feature, threshold)`` of all trees, and ``[tree, node]``: which of them the node tests."""
+        pairs = np.column_stack([self.features.ravel(), self.thresholds.ravel()])
+        distinct, tested = np.unique(pairs, axis=0, return_inverse=True)
+        return distinct, tested.reshape(self.features.shape)
+
+    def _leaves(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, each row's leaf. Trees share most splits, so each is tested once, into one bit per row."""
+        (splits, tested), n_rows, n_leaves = self._splits, columns.shape[1], self.values.shape[1]
+        exceeds = np.array([np.packbits(columns[int(feature)] > threshold) for feature, threshold in splits])
+        n_together = max(1, _LEAVES_PER_WALK // n_leaves)
+        for trees in np.split(tested, range(n_together, len(tested), n_together)):
+            leaves = np.zeros((len(trees), n_rows), np.min_scalar_type(n_leaves - 1))
+            reached = np.full((len(trees), 1, exceeds.shape[1]), 0xFF, np.uint8)
+            while (width := reached.shape[1]) < n_leaves:
+                right = reached & exceeds[trees[:, width : 2 * width]]
+                leaves += leaves + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=n_rows)
+                reached = np.stack([reached ^ right, right], axis=2).reshape(len(trees), 2 * width, exceeds.shape[1])
+            yield from leaves
