@@ -53,3 +53,18 @@ def test_a_crowded_target_does_not_send_the_candidates_of_others_through_a_shuff
     assert traffic.n_rows < len(found) == 14 * 4_000
 
 
+def test_common_raters_are_searched_on_numbers_and_named_by_ids(spark, tmp_path, monkeypatch):
+    data_dir, kinds = town_dir(spark, tmp_path, towns=1, users=5, businesses=4), set()
+    search = item_cf.similarity.co_ratings
+
+    def noting(*tables):
+        kinds.update(kind for table in tables for _, kind in table.dtypes)
+        return search(*tables)
+
+    monkeypatch.setattr(item_cf.similarity, "co_ratings", noting)
+    found = item_cf.co_ratings(spark, data_dir).collect()
+    stars = {(row.user_id, row.business_id): row.stars for row in Inputs(spark, data_dir).ratings().collect()}
+    assert found and kinds == {"int", "double"}
+    assert all(a < b and [stars[user, a], stars[user, b]] == both for a, b, user, *both in found)
+
+
