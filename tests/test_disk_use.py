@@ -68,3 +68,9 @@ def test_common_raters_are_searched_on_numbers_and_named_by_ids(spark, tmp_path,
     assert all(a < b and [stars[user, a], stars[user, b]] == both for a, b, user, *both in found)
 
 
+def test_a_predictions_csv_leaves_no_shuffle_files(spark, tmp_path):
+    rows = spark.range(100).selectExpr("-id AS line_no", "'u' AS user_id", "'b' AS business_id", "3d AS prediction")
+    folder = Location(spark, str(tmp_path / "predictions"))
+    assert not shuffle_files_left(spark, lambda: write_predictions_csv(rows, folder, ["line_no"]))
+
+
