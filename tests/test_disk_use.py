@@ -74,3 +74,15 @@ def test_a_predictions_csv_leaves_no_shuffle_files(spark, tmp_path):
     assert not shuffle_files_left(spark, lambda: write_predictions_csv(rows, folder, ["line_no"]))
 
 
+def test_a_bucketed_table_leaves_no_shuffle_files(spark, tmp_path):
+    folder = Location(spark, str(tmp_path))
+    assert not shuffle_files_left(spark, lambda: BucketedTable.write(spark.range(100), "id", folder))
+
+
+def test_a_deployed_neighbourhood_keeps_no_scratch_copy_of_its_similarities(spark, tmp_path):
+    inputs = Inputs(spark, town_dir(spark, tmp_path, towns=1, users=5, businesses=4))
+    folder = Location(spark, str(Path(scratch(spark).path).parent))
+    before = set(folder.names())
+    deployed_neighborhood(inputs, Location(spark, str(tmp_path / "out")))
+    kept = {column for name in set(folder.names()) - before for column in (folder / name).read_table().columns}
+    assert not kept & {"similarity", "total_stars"}
