@@ -53,6 +53,16 @@ def test_a_crowded_target_does_not_send_the_candidates_of_others_through_a_shuff
     assert traffic.n_rows < len(found) == 14 * 4_000
 
 
+def test_candidates_reach_their_target_before_they_get_a_neighbour_id(spark):
+    ratings = materialize(town_ratings(spark, towns=1, users=3, businesses=150, id_hashes=10))
+    model = Neighborhood.fit(ratings)
+    with broadcasts_up_to(spark, -1):
+        candidates = model.candidates(ratings)
+        with shuffled(spark) as traffic:
+            n_candidates = len(candidates.toArrow())
+    assert traffic.n_rows < 1.2 * n_candidates
+
+
 def test_common_raters_are_searched_on_numbers_and_named_by_ids(spark, tmp_path, monkeypatch):
     data_dir, kinds = town_dir(spark, tmp_path, towns=1, users=5, businesses=4), set()
     search = item_cf.similarity.co_ratings
