@@ -88,3 +88,8 @@ def test_a_large_fit_shuffles_blocks_and_not_rows(training, monkeypatch):
     assert traffic.n_rows < 100 and grown.trees.to_json() == expected.trees.to_json()
 
 
+def test_a_new_model_scores_with_the_feature_tables_it_was_fitted_on(spark, planted_dir, monkeypatch):
+    built, build = [], FeatureTables.build
+    monkeypatch.setattr(FeatureTables, "build", lambda *arguments: built.append(arguments) or build(*arguments))
+    assert tree_model.model_predict(spark, planted_dir, setting=STUMP).count() > 0
+    assert len(built) == 1
