@@ -88,6 +88,18 @@ def test_a_large_fit_shuffles_blocks_and_not_rows(training, monkeypatch):
     assert traffic.n_rows < 100 and grown.trees.to_json() == expected.trees.to_json()
 
 
+def test_the_curve_joins_features_to_the_validation_ratings_only_once(spark, planted_dir, monkeypatch):
+    files = []
+
+    def noting(training, fits, rows):
+        files.extend(rows.inputFiles())
+        return grow(training, fits, rows)
+
+    monkeypatch.setattr(tree_model, "grow", noting)
+    assert tree_model.boosting_curve(spark, planted_dir, STUMP, step=1).count() == 1
+    assert files and not any(planted_dir in file for file in files)
+
+
 def test_a_new_model_scores_with_the_feature_tables_it_was_fitted_on(spark, planted_dir, monkeypatch):
     built, build = [], FeatureTables.build
     monkeypatch.setattr(FeatureTables, "build", lambda *arguments: built.append(arguments) or build(*arguments))
