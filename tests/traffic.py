@@ -1,9 +1,11 @@
 """How much data a piece of Spark work shuffles."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+
 
 @dataclass
 class Traffic:
@@ -22,8 +24,15 @@ def shuffled(spark):
         context.removeJobTag(tag)
     scheduler = context._jsc.sc()
     scheduler.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag))
-    for stage in map(scheduler.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    store, stages = scheduler.statusStore(), {}
+    for job in map(context.statusTracker().getJobInfo, scheduler.statusTracker().getJobIdsForTag(tag)):
+        for stage in job.stageIds:
+            # In a long session Spark soon forgets skipped stages. Those that ran must all be found.
+            with suppress(Py4JJavaError):
+                stages[stage] = store.lastStageAttempt(stage)
+        ran = [stage for stage in job.stageIds if stage in stages and stages[stage].status().name() == "COMPLETE"]
+        assert len(ran) >= store.job(job.jobId).numCompletedStages()
+    for stage in stages.values():
         traffic.n_rows += stage.shuffleWriteRecords()
         traffic.n_bytes += stage.shuffleWriteBytes()
 
