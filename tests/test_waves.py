@@ -68,3 +68,9 @@ def test_waves_change_no_score_of_very_active_users_or_popular_businesses(spark,
 
 def test_predictions_keep_neither_similarities_nor_a_matrix_of_ids(spark, planted_dir):
     assert_scores_from_numbers(spark, planted_dir, "item_cf_predict", item_cf_sql.ITEM_CF_PREDICT)
+
+
+def test_similar_businesses_keep_no_matrix_and_each_link_once(spark, planted_dir):
+    result, left = run_in_waves(spark, "similar_businesses", planted_dir)
+    assert_matches_sql(result, item_cf_sql.SIMILAR_BUSINESSES, planted_dir)
+    assert not any("stars" in table or {"neighbor_id", "neighbor_rank"} & {*table} == {"neighbor_id"} for table in left)
