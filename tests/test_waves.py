@@ -74,3 +74,9 @@ def test_similar_businesses_keep_no_matrix_and_each_link_once(spark, planted_dir
     result, left = run_in_waves(spark, "similar_businesses", planted_dir)
     assert_matches_sql(result, item_cf_sql.SIMILAR_BUSINESSES, planted_dir)
     assert not any("stars" in table or {"neighbor_id", "neighbor_rank"} & {*table} == {"neighbor_id"} for table in left)
+
+
+def test_a_link_gets_its_ids_once_for_both_ways(spark, planted_dir):
+    result, left = run_in_waves(spark, "filter_positive_neighbors", planted_dir)
+    assert_matches_sql(result, item_cf_sql.FILTER_POSITIVE_NEIGHBORS, planted_dir)
+    assert not any("stars" in table or "neighbor_id" in table for table in left)
