@@ -10,7 +10,7 @@ from starcast.models.neighborhood import Neighborhood
 from starcast.operators import waves
 from starcast.operators.ratings import rating_matrix
 from starcast.operators.similarity import Tiling, correlated_by_wave, measure_histories
-from starcast.plans import item_cf_sql
+from starcast.plans import cf_quality_sql, item_cf_sql
 from starcast.sources.storage import Location, materialize, scratch
 from tests.brute_force import BruteForce, random_ratings
 from tests.support import assert_matches_sql, assert_same_rows, ratings_frame, requests_frame, rows_of
@@ -80,3 +80,7 @@ def test_a_link_gets_its_ids_once_for_both_ways(spark, planted_dir):
     result, left = run_in_waves(spark, "filter_positive_neighbors", planted_dir)
     assert_matches_sql(result, item_cf_sql.FILTER_POSITIVE_NEIGHBORS, planted_dir)
     assert not any("stars" in table or "neighbor_id" in table for table in left)
+
+
+def test_the_held_out_error_keeps_no_similarities(spark, planted_dir):
+    assert_scores_from_numbers(spark, planted_dir, "cf_holdout_rmse", cf_quality_sql.CF_HOLDOUT_RMSE)
