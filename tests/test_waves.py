@@ -84,3 +84,7 @@ def test_a_link_gets_its_ids_once_for_both_ways(spark, planted_dir):
 
 def test_the_held_out_error_keeps_no_similarities(spark, planted_dir):
     assert_scores_from_numbers(spark, planted_dir, "cf_holdout_rmse", cf_quality_sql.CF_HOLDOUT_RMSE)
+
+
+def test_the_error_buckets_keep_no_similarities(spark, planted_dir):
+    assert_scores_from_numbers(spark, planted_dir, "cf_error_distribution", cf_quality_sql.CF_ERROR_DISTRIBUTION)
