@@ -92,3 +92,7 @@ def test_the_error_buckets_keep_no_similarities(spark, planted_dir):
 
 def test_the_error_by_history_keeps_no_similarities(spark, planted_dir):
     assert_scores_from_numbers(spark, planted_dir, "cf_error_by_history", cf_quality_sql.CF_ERROR_BY_HISTORY)
+
+
+def test_the_sweep_of_mean_weights_keeps_no_similarities(spark, planted_dir):
+    assert_scores_from_numbers(spark, planted_dir, "cf_weight_sweep", cf_quality_sql.CF_WEIGHT_SWEEP)
