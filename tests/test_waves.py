@@ -96,3 +96,9 @@ def test_the_error_by_history_keeps_no_similarities(spark, planted_dir):
 
 def test_the_sweep_of_mean_weights_keeps_no_similarities(spark, planted_dir):
     assert_scores_from_numbers(spark, planted_dir, "cf_weight_sweep", cf_quality_sql.CF_WEIGHT_SWEEP)
+
+
+def test_ranking_quality_keeps_only_its_scores(spark, planted_dir):
+    result, left = run_in_waves(spark, "cf_ranking_quality", planted_dir)
+    assert_matches_sql(result, cf_quality_sql.CF_RANKING_QUALITY, planted_dir)
+    assert len(left) == 1
