@@ -102,3 +102,9 @@ def test_ranking_quality_keeps_only_its_scores(spark, planted_dir):
     result, left = run_in_waves(spark, "cf_ranking_quality", planted_dir)
     assert_matches_sql(result, cf_quality_sql.CF_RANKING_QUALITY, planted_dir)
     assert len(left) == 1
+
+
+def test_the_leakage_comparison_keeps_only_its_figures(spark, planted_dir):
+    result, left = run_in_waves(spark, "leakage_comparison", planted_dir)
+    assert_matches_sql(result, cf_quality_sql.LEAKAGE_COMPARISON, planted_dir)
+    assert left == [dict(result.dtypes)] * 2
