@@ -108,3 +108,19 @@ def test_the_leakage_comparison_keeps_only_its_figures(spark, planted_dir):
     result, left = run_in_waves(spark, "leakage_comparison", planted_dir)
     assert_matches_sql(result, cf_quality_sql.LEAKAGE_COMPARISON, planted_dir)
     assert left == [dict(result.dtypes)] * 2
+
+
+@pytest.fixture(scope="module")
+def blended_at_once(spark, planted_dir):
+    return JOBS["blend_predictions"](spark, planted_dir).collect()
+
+
+def blend_in_waves(spark, job, data_dir):
+    """The rows of a job that may keep nothing but the two predictors' scores and the business features."""
+    result, left = run_in_waves(spark, job, data_dir)
+    assert sorted([*table][-1] for table in left) == ["cat_4", "item_based_prediction", "model_prediction"]
+    return rows_of(result)
+
+
+def test_a_blend_keeps_only_its_scores(spark, planted_dir, blended_at_once):
+    assert_same_rows(blend_in_waves(spark, "blend_predictions", planted_dir), blended_at_once)
