@@ -124,3 +124,9 @@ def blend_in_waves(spark, job, data_dir):
 
 def test_a_blend_keeps_only_its_scores(spark, planted_dir, blended_at_once):
     assert_same_rows(blend_in_waves(spark, "blend_predictions", planted_dir), blended_at_once)
+
+
+def test_joined_predictions_keep_only_their_scores(spark, planted_dir, blended_at_once):
+    scored = {row[1:3]: row[4:6] for row in blended_at_once if row.model_prediction is not None}
+    expected = [pair + both for pair, both in scored.items()]
+    assert_same_rows(blend_in_waves(spark, "join_predictions", planted_dir), expected)
