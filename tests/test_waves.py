@@ -130,3 +130,11 @@ def test_joined_predictions_keep_only_their_scores(spark, planted_dir, blended_a
     scored = {row[1:3]: row[4:6] for row in blended_at_once if row.model_prediction is not None}
     expected = [pair + both for pair, both in scored.items()]
     assert_same_rows(blend_in_waves(spark, "join_predictions", planted_dir), expected)
+
+
+def blend_error(rows):
+    return pytest.approx((sum((row.prediction - row.stars) ** 2 for row in rows) / len(rows)) ** 0.5)
+
+
+def test_the_error_of_a_blend_keeps_only_its_scores(spark, planted_dir, blended_at_once):
+    assert blend_in_waves(spark, "rmse", planted_dir) == [(len(blended_at_once), blend_error(blended_at_once))]
