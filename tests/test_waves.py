@@ -138,3 +138,9 @@ def blend_error(rows):
 
 def test_the_error_of_a_blend_keeps_only_its_scores(spark, planted_dir, blended_at_once):
     assert blend_in_waves(spark, "rmse", planted_dir) == [(len(blended_at_once), blend_error(blended_at_once))]
+
+
+def test_the_error_buckets_of_a_blend_keep_only_its_scores(spark, planted_dir, blended_at_once):
+    buckets = [min(4, int(round(abs(row.prediction - row.stars), 9))) for row in blended_at_once]
+    expected = {bucket: buckets.count(bucket) for bucket in range(5)}
+    assert dict(blend_in_waves(spark, "error_distribution", planted_dir)) == expected
