@@ -144,3 +144,8 @@ def test_the_error_buckets_of_a_blend_keep_only_its_scores(spark, planted_dir, b
     buckets = [min(4, int(round(abs(row.prediction - row.stars), 9))) for row in blended_at_once]
     expected = {bucket: buckets.count(bucket) for bucket in range(5)}
     assert dict(blend_in_waves(spark, "error_distribution", planted_dir)) == expected
+
+
+def test_the_sweep_of_blend_weights_keeps_only_its_scores(spark, planted_dir, blended_at_once):
+    errors = {percent: error for percent, _, _, error, _ in blend_in_waves(spark, "blend_weight_sweep", planted_dir)}
+    assert len(errors) == 21 and errors[5] == blend_error(blended_at_once)
