@@ -12,6 +12,7 @@ from starcast.operators.ratings import rating_matrix
 from starcast.operators.similarity import Tiling, correlated_by_wave, measure_histories
 from starcast.plans import cf_quality_sql, item_cf_sql
 from starcast.sources.storage import Location, materialize, scratch
+from starcast.streaming import feed_sql
 from tests.brute_force import BruteForce, random_ratings
 from tests.support import assert_matches_sql, assert_same_rows, ratings_frame, requests_frame, rows_of
 from tests.test_data_movement import town_ratings
@@ -149,3 +150,9 @@ def test_the_error_buckets_of_a_blend_keep_only_its_scores(spark, planted_dir, b
 def test_the_sweep_of_blend_weights_keeps_only_its_scores(spark, planted_dir, blended_at_once):
     errors = {percent: error for percent, _, _, error, _ in blend_in_waves(spark, "blend_weight_sweep", planted_dir)}
     assert len(errors) == 21 and errors[5] == blend_error(blended_at_once)
+
+
+def test_large_batches_of_the_feed_leave_no_scratch_tables(spark, odd_dir, tmp_path):
+    result, left = run_in_waves(spark, "stream_daily_error", odd_dir, str(tmp_path))
+    assert_matches_sql(result, feed_sql.STREAM_DAILY_ERROR, odd_dir)
+    assert not left
