@@ -156,3 +156,9 @@ def test_large_batches_of_the_feed_leave_no_scratch_tables(spark, odd_dir, tmp_p
     result, left = run_in_waves(spark, "stream_daily_error", odd_dir, str(tmp_path))
     assert_matches_sql(result, feed_sql.STREAM_DAILY_ERROR, odd_dir)
     assert not left
+
+
+def test_large_batches_of_requests_leave_no_scratch_tables(spark, planted_dir, tmp_path):
+    result, left = run_in_waves(spark, "stream_blended_scoring", planted_dir, str(tmp_path))
+    assert_same_rows(rows_of(result), rows_of(JOBS["stream_blended_scoring"](spark, planted_dir)))
+    assert not left
