@@ -23,6 +23,8 @@ _BATCHES_PER_BLOCK = 3
 # A joint histogram has a cell per feature code and node code. These bounds keep it in a core's cache.
 _FEATURE_CODES = 128
 _NODE_CODES = 256
+# With this many rows to a node, comparing whole columns node by node beats looking up each row's split.
+_ROWS_TO_COMPARE = 800
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -132,6 +134,7 @@ def advance_blocks(
         residuals = np.frombuffer(block["residuals"].as_buffer(), np.float32).reshape(-1, codes.shape[1]).copy()
         fit_depths = list(depths[held_out].values())
         nodes = np.frombuffer(block["nodes"].as_buffer(), _node_type(fit_depths)).reshape(-1, codes.shape[1]).copy()
+        sides = _Sides(codes, binning)
 
         for fit, own_residuals, own_nodes in zip(depths[held_out], residuals, np.split(nodes, np.cumsum(fit_depths))):
             if fit in orders:
@@ -139,7 +142,7 @@ def advance_blocks(
                     tallies[fit] = _Tallies(orders[fit], binning)
                     steps[fit] = [_Step(of_pass[fit], binning) for of_pass in (*missed, orders)]
                 for step in steps[fit]:
-                    step.apply(own_residuals, own_nodes, codes)
+                    step.apply(own_residuals, own_nodes, sides)
                 tallies[fit].add(own_residuals, own_nodes[:, :n_train], codes[:, :n_train])
         if emit_blocks:
             yield _row(held_out=held_out, n_train=n_train, codes=codes, residuals=residuals, nodes=nodes)
@@ -160,6 +163,23 @@ def totals_by_fit(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return totals
 
 
+class _Sides(dict):
+    """By split, which rows of a block go right. Nodes, trees and fits share splits, and each is tested once."""
+
+    def __init__(self, codes: np.ndarray, binning: Binning) -> None:
+        self.codes, self.binning = codes, binning
+
+    def __missing__(self, split: int) -> np.ndarray:
+        binning, feature = self.binning, self.binning.features[split]
+        bundle, stride = binning.bundle_of[feature], int(binning.strides[feature])
+        codes, span = self.codes[bundle], stride * int(binning.sizes[feature])
+        if feature != binning.bundles[bundle][0]:
+            # NumPy vectorises a division by a constant, but not the remainder.
+            codes = codes - codes // span * span
+        self[split] = codes >= stride * int(split + 1 - binning.firsts[feature])
+        return self[split]
+
+
 class _Step:
     """Subtracts the tree that was finished last, and moves each row down one level in every open tree."""
 
@@ -170,20 +190,30 @@ class _Step:
         self.children = children.astype(_node_type([orders.depth]))
         self.index_type = np.min_scalar_type(children.size)
 
-    def apply(self, residuals: np.ndarray, nodes: np.ndarray, codes: np.ndarray) -> None:
+    def apply(self, residuals: np.ndarray, nodes: np.ndarray, sides: _Sides) -> None:
         # Every index is in range, and ``wrap`` is the mode that spends least on checking that.
         if (values := self.orders.leaf_values) is not None:
             residuals -= values.take(nodes[-1] - len(values), mode="wrap")
-        bundle_starts, rows = self.bundles * len(residuals), np.arange(len(residuals))
         for level in reversed(self.orders.levels):
-            if level > 1:
-                cells = bundle_starts.take(nodes[level - 2], mode="wrap")
-                cells += rows
-                choices = np.multiply(nodes[level - 2], self.width, dtype=self.index_type)
-                choices += codes.take(cells, mode="wrap")
-                nodes[level - 1] = self.children.take(choices, mode="wrap")
-            elif level == 1:
-                nodes[0] = self.children[1].take(codes[self.bundles[1]], mode="wrap")
+            if level == 1:
+                nodes[0] = sides[self.orders.splits[1]].view(np.uint8) + 2
+            elif level and len(residuals) >= _ROWS_TO_COMPARE << level - 1:
+                nodes[level - 1] = self._compared(nodes[level - 2], 1 << level - 1, sides)
+            elif level:
+                nodes[level - 1] = self._looked_up(nodes[level - 2], sides.codes)
+
+    def _compared(self, parents: np.ndarray, first: int, sides: _Sides) -> np.ndarray:
+        right = np.zeros(len(parents), bool)
+        for node, split in enumerate(self.orders.splits[first : 2 * first].tolist(), first):
+            right |= (parents == node) & sides[split]
+        return parents + parents + right.view(np.uint8)
+
+    def _looked_up(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        cells = (self.bundles * len(parents)).take(parents, mode="wrap")
+        cells += np.arange(len(parents))
+        choices = np.multiply(parents, self.width, dtype=self.index_type)
+        choices += codes.take(cells, mode="wrap")
+        return self.children.take(choices, mode="wrap")
 
 
 class _Tallies:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starcast.models import boosting
+from starcast.models import boosting, boosting_tasks
 from starcast.models.boosting import Fit, grow
 from starcast.models.boosting_tasks import Binning, pack_blocks
 from starcast.models.settings import TreeSetting
@@ -105,3 +105,25 @@ def test_a_new_model_scores_with_the_feature_tables_it_was_fitted_on(spark, plan
     monkeypatch.setattr(FeatureTables, "build", lambda *arguments: built.append(arguments) or build(*arguments))
     assert tree_model.model_predict(spark, planted_dir, setting=STUMP).count() > 0
     assert len(built) == 1
+
+
+def test_large_blocks_descend_without_looking_up_rows_and_grow_the_same_trees(monkeypatch):
+    rng, sizes = np.random.default_rng(0), {"constant": 1, "flag": 2, "few": 3, "some": 7, "usual": 33, "many": 300}
+    binning = Binning({name: list(range(size - 1)) for name, size in sizes.items()})
+    values = {name: rng.integers(size, size=20_000) for name, size in sizes.items()}
+    residuals = rng.normal(size=20_000) + sum(values[name] / size for name, size in sizes.items())
+    table = pa.table({"held_out": [0] * 20_000, "trains": [True] * 20_000, "residual": residuals, **values})
+
+    def grown():
+        grower, depths = boosting._Grower(Fit(TreeSetting(0.3, 6, 5)), binning, 0.0), {0: {0: 5}}
+        blocks = pack_blocks(table.to_batches(), binning, depths)
+        for pass_no in range(grower.n_passes):
+            *blocks, tallies = boosting_tasks.advance_blocks(blocks, binning, depths, {0: grower.orders(pass_no)})
+            grower.record(pass_no, boosting_tasks.totals_by_fit([tallies])[0])
+        return grower.grown.trees.to_json(), grower.grown.curve
+
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting_tasks, "_ROWS_TO_COMPARE", 20_000)
+        expected = grown()
+    monkeypatch.delattr(boosting_tasks._Step, "_looked_up")
+    assert grown() == expected
