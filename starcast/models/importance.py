@@ -1,14 +1,15 @@
 """Permutation importance: how much a fitted model's error grows when one feature is scrambled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.models.boosted_trees import MODEL_SCORE, RatingModel
 from starcast.operators.evaluation import rmse
-from starcast.operators.ordering import number_rows
 from starcast.session import task_count
+from starcast.sources.storage import materialize
 
 UNSCRAMBLED = ""
+_RANGES_PER_TASK = 16
 
 
 def with_donors(rows: DataFrame, features: list[str]) -> DataFrame:
@@ -17,12 +18,15 @@ def with_donors(rows: DataFrame, features: list[str]) -> DataFrame:
     Rows are put in the order of their ``row_key`` hash and each takes from the next, the last from
     the first. That is a random permutation of all rows which is the same on every run.
     """
-    numbered, total = number_rows(rows, ["row_key"], "place")
-    receiver = F.pmod(F.col("place") - 1, F.lit(max(total, 1)))
-    donors = numbered.select(receiver.alias("place"), F.struct(*features).alias("donor"))
-    tasks = task_count(rows.sparkSession, total, least=2_000, most=500_000)
-    joined = numbered.repartition(tasks, "place").join(donors.repartition(tasks, "place").hint("merge"), "place")
-    return joined.drop("place")
+    rows, own = materialize(rows), F.struct(*features)
+    tasks = task_count(rows.sparkSession, rows.count(), least=2_000, most=500_000)
+    # The leading bits of a hash cut its order into even ranges. Only a range's last row takes from outside it.
+    ranged = rows.withColumn("range", F.shiftright("row_key", 64 - (_RANGES_PER_TASK * tasks).bit_length()))
+    heads, in_turn = ranged.groupBy("range").agg(F.min_by(own, "row_key").alias("head")), Window.orderBy("range")
+    following = heads.withColumn("head", F.coalesce(F.lead("head").over(in_turn), F.first("head").over(in_turn)))
+    donor = F.lead(own).over(Window.partitionBy("range").orderBy("row_key"))
+    served = ranged.repartition(tasks, "range").withColumn("donor", donor).join(F.broadcast(following), "range")
+    return served.select(*rows.columns, F.coalesce("donor", "head").alias("donor"))
 
 
 def scrambled_errors(model: RatingModel, rows: DataFrame) -> DataFrame:
