@@ -23,3 +23,11 @@ def test_positive_neighbors_are_read_without_a_shuffle(spark, towns_dir):
         assert rows_of(result)
     assert traffic.n_rows == 0
     assert [table["business_a"] for table in left if "business_a" in table] == ["string"]
+
+
+def test_the_held_out_error_is_summed_from_scores_without_ids(spark, towns_dir):
+    result, left = run_in_waves(spark, "cf_holdout_rmse", towns_dir)
+    with shuffled(spark) as traffic:
+        n_scored = {row.branch: row.n for row in result.collect()}["all"]
+    assert traffic.n_rows < n_scored / 10
+    assert ["stars", "item_based_prediction", "branch"] in map(list, left)
