@@ -1,6 +1,7 @@
 """No step of a job in waves shuffles all rows at once, and spent tables go before the next step."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import rows_of
 from tests.test_data_movement import town_ratings
@@ -31,3 +32,33 @@ def test_the_held_out_error_is_summed_from_scores_without_ids(spark, towns_dir):
         n_scored = {row.branch: row.n for row in result.collect()}["all"]
     assert traffic.n_rows < n_scored / 10
     assert ["stars", "item_based_prediction", "branch"] in map(list, left)
+
+
+def shuffles_by_write(spark, job, data_dir):
+    """For each write of a job in waves, its columns and the number of rows that it shuffled."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def counted(writer, *arguments, **options):
+        with shuffled(spark) as traffic:
+            write(writer, *arguments, **options)
+        writes.append((writer._df.columns, traffic.n_rows))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", counted)
+        run_in_waves(spark, job, data_dir)
+    return writes
+
+
+def largest_share(writes, *last_columns):
+    """Of all rows shuffled for the tables that end in these columns, the most that were on disk at once."""
+    counts = [n_rows for columns, n_rows in writes if tuple(columns[-len(last_columns) :]) == last_columns]
+    return max(counts) / sum(counts)
+
+
+@pytest.fixture(scope="module")
+def blend_writes(spark, planted_dir):
+    return shuffles_by_write(spark, "rmse", planted_dir)
+
+
+def test_a_blend_joins_the_means_for_a_share_of_the_users_at_a_time(blend_writes):
+    assert largest_share(blend_writes, "item_based_prediction") < 0.7
