@@ -104,13 +104,20 @@ def fit_model(
     parts = (tables.attach(ratings.where(share)) for share in waves.shares("user_id"))
     featured = waves.gather(part.select("position", "stars", *tables.features) for part in parts)
     try:
-        return fit_featured(featured, tables, setting)
+        return fit_featured(featured, tables, setting, last_use=True)
     finally:
         release(featured)
 
 
-def fit_featured(featured: DataFrame, tables: FeatureTables, setting: TreeSetting = DEFAULT_SETTING) -> RatingModel:
-    """``fit_model`` for ratings that already have the features of ``tables`` attached."""
+def fit_featured(
+    featured: DataFrame, tables: FeatureTables, setting: TreeSetting = DEFAULT_SETTING, last_use: bool = False
+) -> RatingModel:
+    """``fit_model`` for ratings that already have the features of ``tables`` attached.
+
+    With ``last_use``, a scratch table of those ratings is released before the trees are grown.
+    """
     with temporary_folder(featured.sparkSession) as folder:
         training = TrainingSet.of(featured, tables.features, folder)
+        if last_use:
+            release(featured)
         return RatingModel.fit(training, tables.vocabulary, setting, tables.choice)

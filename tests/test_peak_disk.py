@@ -1,8 +1,17 @@
 """No step of a job in waves shuffles all rows at once, and spent tables go before the next step."""
 
+from dataclasses import replace
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starcast.models import boosted_trees
+from starcast.models.settings import SHORT_SETTING
+from starcast.operators.features import FeatureTables
+from starcast.operators.waves import Waves
+from starcast.plans.inputs import Inputs
+from starcast.sources.storage import Location, scratch
 from tests.support import rows_of
 from tests.test_data_movement import town_ratings
 from tests.test_waves import run_in_waves
@@ -62,3 +71,17 @@ def blend_writes(spark, planted_dir):
 
 def test_a_blend_joins_the_means_for_a_share_of_the_users_at_a_time(blend_writes):
     assert largest_share(blend_writes, "item_based_prediction") < 0.7
+
+
+def test_trees_grow_beside_one_copy_of_the_training_rows(spark, planted_dir, monkeypatch):
+    inputs, folder = Inputs(spark, planted_dir), Location(spark, str(Path(scratch(spark).path).parent))
+    tables, grow, stored = FeatureTables.build(inputs.profiles()), boosted_trees.grow, []
+    before = set(folder.names())
+
+    def watched(*arguments):
+        stored.extend(set(folder.names()) - before)
+        return grow(*arguments)
+
+    monkeypatch.setattr(boosted_trees, "grow", watched)
+    boosted_trees.fit_model(inputs.ratings("train"), tables, replace(SHORT_SETTING, n_trees=1), Waves(2))
+    assert len(stored) == 1
