@@ -85,3 +85,7 @@ def test_trees_grow_beside_one_copy_of_the_training_rows(spark, planted_dir, mon
     monkeypatch.setattr(boosted_trees, "grow", watched)
     boosted_trees.fit_model(inputs.ratings("train"), tables, replace(SHORT_SETTING, n_trees=1), Waves(2))
     assert len(stored) == 1
+
+
+def test_a_blend_joins_the_features_to_score_for_a_share_of_the_users_at_a_time(blend_writes):
+    assert largest_share(blend_writes, "model_prediction") < 0.7
