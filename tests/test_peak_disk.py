@@ -89,3 +89,10 @@ def test_trees_grow_beside_one_copy_of_the_training_rows(spark, planted_dir, mon
 
 def test_a_blend_joins_the_features_to_score_for_a_share_of_the_users_at_a_time(blend_writes):
     assert largest_share(blend_writes, "model_prediction") < 0.7
+
+
+def test_joined_predictions_need_no_shuffle_to_drop_repeated_pairs(spark, planted_dir):
+    result, _ = run_in_waves(spark, "join_predictions", planted_dir, replace(SHORT_SETTING, n_trees=1))
+    pairs = [row[:2] for row in result.collect()]
+    assert 0 < len(pairs) == len(set(pairs))
+    assert "first(" not in result._jdf.queryExecution().executedPlan().toString()
