@@ -96,3 +96,12 @@ def test_joined_predictions_need_no_shuffle_to_drop_repeated_pairs(spark, plante
     pairs = [row[:2] for row in result.collect()]
     assert 0 < len(pairs) == len(set(pairs))
     assert "first(" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def scoring_writes(spark, towns_dir):
+    return shuffles_by_write(spark, "cf_error_by_history", towns_dir)
+
+
+def test_histories_meet_their_requests_for_a_share_of_the_users_at_a_time(scoring_writes):
+    assert largest_share(scoring_writes, "rated", "stars") < 0.7
