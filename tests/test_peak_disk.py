@@ -105,3 +105,12 @@ def scoring_writes(spark, towns_dir):
 
 def test_histories_meet_their_requests_for_a_share_of_the_users_at_a_time(scoring_writes):
     assert largest_share(scoring_writes, "rated", "stars") < 0.7
+
+
+def test_requested_pairs_are_numbered_for_a_share_of_the_businesses_at_a_time(scoring_writes):
+    assert largest_share(scoring_writes, "user_id", "business_id") < 0.7
+
+
+def test_the_error_buckets_keep_no_table_of_the_search(spark, towns_dir):
+    _, left = run_in_waves(spark, "cf_error_distribution", towns_dir)
+    assert not any("neighbor_mean" in table for table in left)
