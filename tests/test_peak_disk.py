@@ -114,3 +114,10 @@ def test_requested_pairs_are_numbered_for_a_share_of_the_businesses_at_a_time(sc
 def test_the_error_buckets_keep_no_table_of_the_search(spark, towns_dir):
     _, left = run_in_waves(spark, "cf_error_distribution", towns_dir)
     assert not any("neighbor_mean" in table for table in left)
+
+
+def test_a_rating_reaches_its_cell_in_two_shuffles(spark, towns_dir, scoring_writes):
+    moved = sum(n_rows for columns, n_rows in scoring_writes if "total_stars" in columns)
+    n_ratings, n_businesses = Inputs(spark, towns_dir).ratings("train").count(), 300
+    # Either wave also shuffles about six rows per business, to join its number and mark and to find the hot ones.
+    assert n_ratings < moved - 2 * 6 * n_businesses < 2.5 * n_ratings
