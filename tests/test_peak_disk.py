@@ -121,3 +121,12 @@ def test_a_rating_reaches_its_cell_in_two_shuffles(spark, towns_dir, scoring_wri
     n_ratings, n_businesses = Inputs(spark, towns_dir).ratings("train").count(), 300
     # Either wave also shuffles about six rows per business, to join its number and mark and to find the hot ones.
     assert n_ratings < moved - 2 * 6 * n_businesses < 2.5 * n_ratings
+
+
+def test_long_histories_are_paired_in_more_waves(scoring_writes):
+    assert largest_share(scoring_writes, "n_common", "similarity") < 0.4
+
+
+def test_similar_businesses_keep_no_links_beside_their_lists(spark, towns_dir):
+    result, left = run_in_waves(spark, "similar_businesses", towns_dir)
+    assert rows_of(result) and not any("business_a" in table for table in left)
